@@ -33,7 +33,10 @@ def reference_sql(name: str) -> str:
         for frag in first[len("-- with:"):].split()
     ]
     rest = rest.strip()
-    if rest[:4].upper() == "WITH":
+    head = rest.split(None, 2)
+    if head[0].upper() == "WITH" and head[1].upper() == "RECURSIVE":
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + head[2]
+    if head[0].upper() == "WITH":
         return "WITH " + ",\n".join(ctes) + ",\n" + rest[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + rest
 
