@@ -19,7 +19,7 @@ from fleetlens.plans.weekly import EXPORT_META, ingest_exports, movement_history
 from fleetlens.rules import WEEKLY_REPORT_COLUMNS
 from fleetlens.schemas import WEEKLY_UNITS
 from fleetlens.session import require_checkpoint_dir
-from fleetlens.streaming.common import overwrite_partitions, run_to_completion
+from fleetlens.streaming.common import overwrite_partitions, path_exists, run_to_completion
 
 CLEAN_SCHEMA = T.StructType(
     [f for f in WEEKLY_UNITS.fields if f.name not in ("week_start", "source_file")]
@@ -73,6 +73,9 @@ def start_weekly_stream(
 
 
 def read_weekly_history(spark: SparkSession, output_path: str) -> DataFrame:
-    """The maintained week-over-week comparison, in report column order."""
-    df = spark.read.schema(HISTORY_SCHEMA).parquet(output_path)
+    """The maintained week-over-week comparison, in report column order (empty before any pair of weeks)."""
+    if path_exists(spark, output_path):
+        df = spark.read.schema(HISTORY_SCHEMA).parquet(output_path)
+    else:
+        df = spark.createDataFrame([], HISTORY_SCHEMA)
     return df.select("week_start", *[f.name for f in HISTORY_SCHEMA.fields if f.name != "week_start"])
