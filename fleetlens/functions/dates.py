@@ -11,14 +11,17 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Year first: yyyy, then month and day of one or two digits separated by
-# '-', '.' or '/', optionally followed by a time of day.
-_YEAR_FIRST = (
-    r"^(\d{4})[-./](\d{1,2})[-./](\d{1,2})"
-    r"(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}(?:\.\d{1,6})?))?)?$"
-)
+# Accepted shapes after trimming, each with the rewrite that turns it into
+# ``yyyy-M-d[ time]`` for a single cast: eight digits yyyyMMdd; year first
+# with '-', '.' or '/' and an optional time of day; month first M/d/yyyy.
 _COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
+_YEAR_FIRST = r"^(\d{4})[-./](\d{1,2})[-./](\d{1,2})((?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d{1,6})?)?)?)$"
 _MONTH_FIRST = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_REWRITES = (
+    (_COMPACT, "$1-$2-$3"),
+    (_YEAR_FIRST, "$1-$2-$3$4"),
+    (_MONTH_FIRST, "$3-$1-$2"),
+)
 
 
 def _c(col: Column | str) -> Column:
@@ -34,11 +37,6 @@ def ntz(value: str | dt.date | dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    g = F.regexp_extract(text, pattern, idx)
-    return F.when(g != F.lit(""), g)
-
-
 def parse_contract_date(raw: Column | str) -> Column:
     """Parse a contract date typed in one of the export's mixed formats.
 
@@ -46,34 +44,18 @@ def parse_contract_date(raw: Column | str) -> Column:
     ``yyyy/M/d`` with an optional time of day; or ``M/d/yyyy``.  Dates without
     a time are midnight.  Anything else (six digits, ``nan``, blanks, words,
     impossible dates, null) becomes null instead of failing the job.
+
+    The text is matched against the accepted shapes, rewritten to
+    ``yyyy-M-d[ time]`` and cast once; the cast rejects impossible dates.
     """
     s = F.trim(_c(raw))
-
-    def part(pattern: str, idx: int) -> Column:
-        return _group(s, pattern, idx).cast("int")
-
-    compact = F.try_make_timestamp_ntz(
-        years=part(_COMPACT, 1), months=part(_COMPACT, 2), days=part(_COMPACT, 3),
-        hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
-    )
-    year_first = F.try_make_timestamp_ntz(
-        years=part(_YEAR_FIRST, 1),
-        months=part(_YEAR_FIRST, 2),
-        days=part(_YEAR_FIRST, 3),
-        hours=F.coalesce(part(_YEAR_FIRST, 4), F.lit(0)),
-        mins=F.coalesce(part(_YEAR_FIRST, 5), F.lit(0)),
-        secs=F.coalesce(_group(s, _YEAR_FIRST, 6).cast("decimal(16,6)"), F.lit(0)),
-    )
-    month_first = F.try_make_timestamp_ntz(
-        years=part(_MONTH_FIRST, 3), months=part(_MONTH_FIRST, 1), days=part(_MONTH_FIRST, 2),
-        hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
-    )
-    return (
-        F.when(s.rlike(_COMPACT), compact)
-        .when(s.rlike(_YEAR_FIRST), year_first)
-        .when(s.rlike(_MONTH_FIRST), month_first)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    normalized = None
+    for pattern, replacement in _REWRITES:
+        rewritten = F.regexp_replace(s, pattern, replacement)
+        normalized = (
+            F.when(s.rlike(pattern), rewritten) if normalized is None else normalized.when(s.rlike(pattern), rewritten)
+        )
+    return normalized.try_cast("timestamp_ntz")
 
 
 def month_key(ts: Column | str) -> Column:
