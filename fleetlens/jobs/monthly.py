@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions import clean_plate
 from fleetlens.operators import preview
@@ -24,14 +23,23 @@ START = I.DEFAULT_START
 INTAKE_STARTS_2024 = tuple(dt.date(2024, m, 1) for m in range(1, 8))
 
 
-def _run(spark: SparkSession, path: str, start: dt.date) -> I.MonthlyIntake:
-    return I.monthly_intake(
+def _run(spark: SparkSession, path: str, start: dt.date, materialize: bool = False) -> I.MonthlyIntake:
+    """Build the intake lists; with ``materialize`` the flagged vehicle table is checkpointed.
+
+    Jobs that derive several outputs from one run checkpoint the flagged
+    table (reliable checkpoint in the session's shared checkpoint folder), so
+    deduplication and card joins run once and a lost executor does not send
+    the lists back to the raw registry.
+    """
+    flags = I.fleet_flags(
         tables.fleet_registry(spark, path),
         tables.fuel_card_list(spark, path),
         tables.toll_card_list(spark, path),
-        tables.sales_channels(spark, path),
         start,
     )
+    if materialize:
+        flags = flags.checkpoint()
+    return I.monthly_intake(flags, tables.sales_channels(spark, path), start)
 
 
 def registry_ingest(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
@@ -75,8 +83,8 @@ def card_list_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def vehicle_cards(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
-    vc = _run(spark, path, start).vehicle_cards
-    return vc.select("car_id", "row_no", "plate_clean", "fuel_card", "toll_card")
+    flags = _run(spark, path, start).flags
+    return flags.select("car_id", "row_no", "plate_clean", "fuel_card", "toll_card")
 
 
 def valid_vehicles(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
@@ -109,7 +117,7 @@ def monthly_intake_report(
     spark: SparkSession, path: str, start: dt.date = START, store: str | None = None
 ) -> DataFrame:
     """Run the monthly intake: store the intake list and its audit lists, return the list."""
-    run = _run(spark, path, start)
+    run = _run(spark, path, start, materialize=True)
     out = f"{dataset_store(spark, path, store)}/intake/{start.isoformat()}"
     write_table(run.to_review.select("car_id", "row_no", "company", "biz_no", "created_at"), f"{out}/to_review")
     write_table(run.plate_conflicts.select("car_id", "row_no", "plate", "plate_clean"), f"{out}/plate_conflicts")
@@ -137,30 +145,9 @@ def intake_counts_by_start(
     spark: SparkSession, path: str, starts: tuple[dt.date, ...] = INTAKE_STARTS_2024
 ) -> DataFrame:
     """Anchor id and intake size for each month start (the clean fleet does not depend on it)."""
-    return I.intake_counts_by_start(_run(spark, path, starts[0]).clean, starts)
+    return I.intake_counts_by_start(_run(spark, path, starts[0], materialize=True).clean, starts)
 
 
 def monthly_audit_counts(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
-    """Headline counts of one intake run, as a single row.
-
-    The lists are tagged and unioned, then counted in one aggregation, so
-    their shared lineage (deduplication, card joins) is planned once and the
-    shuffles it needs are reused.
-    """
-    reg = tables.fleet_registry(spark, path)
-    run = _run(spark, path, start)
-    parts = {
-        "registry_rows": reg,
-        "duplicate_ids": I.duplicate_ids(reg),
-        "valid": run.valid,
-        "to_review": run.to_review,
-        "plate_conflicts": run.plate_conflicts,
-        "clean": run.clean,
-        "intake": run.cohort,
-        "missing_channel": run.missing_channel,
-    }
-    tagged = None
-    for name, df in parts.items():
-        t = df.select(F.lit(name).alias("list"))
-        tagged = t if tagged is None else tagged.unionByName(t)
-    return tagged.agg(*[F.count(F.when(F.col("list") == n, 1)).alias(n) for n in parts])
+    """Headline counts of one intake run, as a single row."""
+    return I.audit_counts(tables.fleet_registry(spark, path), _run(spark, path, start, materialize=True))

@@ -121,7 +121,7 @@ def needs_review(
 
 
 def flag_plate_conflicts(valid: DataFrame) -> DataFrame:
-    """Add ``plate_conflict``: the cleaned plate is shared and the raw plate carried a note.
+    """Add ``plate_conflict`` to valid vehicles: the cleaned plate is shared and the raw plate carried a note.
 
     Null cleaned plates count as one shared value; an already clean plate
     (raw equals cleaned) is never flagged.  Counts come from an aggregate
@@ -133,6 +133,29 @@ def flag_plate_conflicts(valid: DataFrame) -> DataFrame:
     return joined.withColumn("plate_conflict", (F.col("_shared") > 1) & ~already_clean).drop("_pc", "_shared")
 
 
+def flag_fleet(vehicle_cards: DataFrame, start: dt.date) -> DataFrame:
+    """One row per latest vehicle with the monthly audit flags.
+
+    Adds ``valid``, ``to_review``, ``plate_conflict`` (valid and clashing)
+    and ``clean`` (valid and not clashing).  Every audit list is a filter of
+    this table, so the deduplication and card joins behind it run once.
+    """
+    v = vehicle_cards.withColumns({"valid": is_valid(), "to_review": needs_review(start)})
+    counts = (
+        v.filter(F.col("valid"))
+        .groupBy(F.col("plate_clean").alias("_pc"))
+        .agg(F.count(F.lit(1)).alias("_shared"))
+    )
+    joined = v.join(counts, v["plate_clean"].eqNullSafe(counts["_pc"]), "left")
+    already_clean = F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False))
+    conflict = F.col("valid") & (F.coalesce(F.col("_shared"), F.lit(0)) > 1) & ~already_clean
+    return (
+        joined.withColumn("plate_conflict", conflict)
+        .withColumn("clean", F.col("valid") & ~F.col("plate_conflict"))
+        .drop("_pc", "_shared")
+    )
+
+
 def cohort_anchor(clean: DataFrame, start: dt.date) -> DataFrame:
     """One row: the lowest clean-fleet id created and installed on or after ``start`` (null if none)."""
     s = ntz(start)
@@ -172,9 +195,9 @@ def intake_report(cohort_with_channel: DataFrame) -> DataFrame:
 
 
 class MonthlyIntake(NamedTuple):
-    """Every intermediate of one monthly intake run, sharing one lineage."""
+    """Every list of one monthly intake run, all derived from one flagged vehicle table."""
 
-    vehicle_cards: DataFrame
+    flags: DataFrame
     valid: DataFrame
     to_review: DataFrame
     plate_conflicts: DataFrame
@@ -186,26 +209,30 @@ class MonthlyIntake(NamedTuple):
     report: DataFrame
 
 
-def monthly_intake(
-    registry: DataFrame,
-    fuel_cards: DataFrame,
-    toll_cards: DataFrame,
-    channels: DataFrame,
-    start: dt.date = DEFAULT_START,
-) -> MonthlyIntake:
-    """Build the monthly intake and its audit lists (see module docstring)."""
-    vc = attach_cards(latest_vehicles(registry), card_index(fuel_cards, toll_cards))
-    valid = vc.filter(is_valid())
-    to_review = vc.filter(needs_review(start))
-    flagged = flag_plate_conflicts(valid)
-    conflicts = flagged.filter(F.col("plate_conflict")).drop("plate_conflict")
-    clean = flagged.filter(~F.col("plate_conflict")).drop("plate_conflict")
+def fleet_flags(
+    registry: DataFrame, fuel_cards: DataFrame, toll_cards: DataFrame, start: dt.date = DEFAULT_START
+) -> DataFrame:
+    """Latest vehicles with cards and audit flags (see :func:`flag_fleet`)."""
+    return flag_fleet(attach_cards(latest_vehicles(registry), card_index(fuel_cards, toll_cards)), start)
+
+
+def monthly_intake(flags: DataFrame, channels: DataFrame, start: dt.date = DEFAULT_START) -> MonthlyIntake:
+    """The intake lists from a flagged vehicle table (see :func:`fleet_flags`).
+
+    ``flags`` must have been built with the same ``start``.  Callers that
+    materialise several lists should checkpoint ``flags`` first.
+    """
+    flag_cols = ["valid", "to_review", "plate_conflict", "clean"]
+    valid = flags.filter(F.col("valid")).drop(*flag_cols)
+    to_review = flags.filter(F.col("to_review")).drop(*flag_cols)
+    conflicts = flags.filter(F.col("plate_conflict")).drop(*flag_cols)
+    clean = flags.filter(F.col("clean")).drop(*flag_cols)
     anchor = cohort_anchor(clean, start)
     cohort = intake_cohort(clean, start)
     with_channel = attach_channel_by_biz_no(cohort, channels)
     missing = with_channel.filter(F.col("channel").isNull())
     return MonthlyIntake(
-        vehicle_cards=vc,
+        flags=flags,
         valid=valid,
         to_review=to_review,
         plate_conflicts=conflicts,
@@ -218,6 +245,36 @@ def monthly_intake(
     )
 
 
+def audit_counts(registry: DataFrame, run: MonthlyIntake) -> DataFrame:
+    """Headline counts of one intake run in a single row.
+
+    One aggregation over the flagged vehicles gives the list sizes; the
+    registry size, the intake size and the missing-channel count join it as
+    scalar subqueries.  Superseded registry rows are the registry rows minus
+    the latest ones (exactly one row per vehicle id is the latest).
+    """
+    registry_rows = registry.agg(F.count(F.lit(1))).scalar()
+    intake = run.cohort.agg(F.count(F.lit(1))).scalar()
+    missing = run.missing_channel.agg(F.count(F.lit(1))).scalar()
+    flag_counts = run.flags.agg(
+        F.count(F.lit(1)).alias("_latest"),
+        F.count(F.when(F.col("valid"), 1)).alias("valid"),
+        F.count(F.when(F.col("to_review"), 1)).alias("to_review"),
+        F.count(F.when(F.col("plate_conflict"), 1)).alias("plate_conflicts"),
+        F.count(F.when(F.col("clean"), 1)).alias("clean"),
+    )
+    return flag_counts.select(
+        registry_rows.alias("registry_rows"),
+        (registry_rows - F.col("_latest")).alias("duplicate_ids"),
+        "valid",
+        "to_review",
+        "plate_conflicts",
+        "clean",
+        intake.alias("intake"),
+        missing.alias("missing_channel"),
+    )
+
+
 def intake_per_channel(report: DataFrame) -> DataFrame:
     """Intake vehicles per sales channel (non-null plates), with a total."""
     return with_total(report, ["channel"], [F.count("plate").alias("vehicles")])
