@@ -1,6 +1,7 @@
 """Reusable DataFrame operators that do not depend on the fleet domain."""
 
 from fleetlens.operators.graph import connected_components
+from fleetlens.operators.joins import join_unique
 from fleetlens.operators.relational import (
     bind_columns,
     fill_defaults,
@@ -15,6 +16,7 @@ __all__ = [
     "bind_columns",
     "connected_components",
     "fill_defaults",
+    "join_unique",
     "keep_last",
     "preview",
     "superseded_rows",

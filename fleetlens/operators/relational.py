@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import join_unique
+
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -30,14 +32,17 @@ def keep_last(df: DataFrame, keys: str | Sequence[str], order_by: str = "row_no"
 def superseded_rows(df: DataFrame, keys: str | Sequence[str], order_by: str = "row_no") -> DataFrame:
     """Rows of a key that a later row (larger ``order_by``) of the same key replaces.
 
-    Together with :func:`keep_last` this partitions ``df``.
+    Together with :func:`keep_last` this partitions ``df``.  The last
+    position per key is a partial (map-side) aggregate joined back on the
+    key (null keys match each other), so a key repeated on a large share of
+    the rows is never buffered whole in one window partition; such a key
+    joins its single aggregate row by broadcast instead.
     """
-    w = Window.partitionBy(*_cols(keys))
-    return (
-        df.withColumn("_last", F.max(order_by).over(w))
-        .filter(F.col(order_by) < F.col("_last"))
-        .drop("_last")
-    )
+    k = _cols(keys)
+    last_keys = [f"_k{i}" for i in range(len(k))]
+    last = df.groupBy(*[F.col(c).alias(n) for c, n in zip(k, last_keys)]).agg(F.max(order_by).alias("_last"))
+    joined = join_unique(df, last, k, last_keys, "inner", spread_by=order_by)
+    return joined.filter(F.col(order_by) < F.col("_last")).select(*df.columns)
 
 
 def with_total(

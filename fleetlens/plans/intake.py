@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clean_plate, grace_cutoff, has_device, ntz
-from fleetlens.operators import keep_last, superseded_rows, with_total
+from fleetlens.operators import join_unique, keep_last, superseded_rows, with_total
 from fleetlens.rules import (
     API_SERVICE_TYPE,
     DEFAULT_CHANNEL,
@@ -78,12 +78,12 @@ def attach_cards(vehicles: DataFrame, cards: DataFrame, tokens: Sequence[str] =
 
     ``cards`` holds one row per plate (see :func:`card_index`), so the left
     join never multiplies vehicles.  Card-side plates are not cleaned; null
-    matches null.  A hot plate key (many null plates) is split across tasks
-    by adaptive skew-join handling rather than landing on one task.
+    matches null.  A hot plate value (many vehicles without a plate) joins its
+    single card row by broadcast instead of landing on one task.
     """
     v = vehicles.withColumn("plate_clean", clean_plate("plate", tokens))
     c = cards.select(F.col("plate").alias("_card_plate"), "fuel_card", "toll_card")
-    return v.join(c, v["plate_clean"].eqNullSafe(c["_card_plate"]), "left").drop("_card_plate")
+    return join_unique(v, c, "plate_clean", "_card_plate", "left", spread_by="row_no").drop("_card_plate")
 
 
 def _is(col: str, values: Sequence[str]):
@@ -125,10 +125,11 @@ def flag_plate_conflicts(valid: DataFrame) -> DataFrame:
 
     Null cleaned plates count as one shared value; an already clean plate
     (raw equals cleaned) is never flagged.  Counts come from an aggregate
-    joined back, not a window, so a hot plate value is pre-aggregated.
+    joined back (hot plate values by broadcast), not a window, so a hot plate
+    value is pre-aggregated and never gathered on one task.
     """
     counts = valid.groupBy(F.col("plate_clean").alias("_pc")).agg(F.count(F.lit(1)).alias("_shared"))
-    joined = valid.join(counts, valid["plate_clean"].eqNullSafe(counts["_pc"]), "inner")
+    joined = join_unique(valid, counts, "plate_clean", "_pc", "inner")
     already_clean = F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False))
     return joined.withColumn("plate_conflict", (F.col("_shared") > 1) & ~already_clean).drop("_pc", "_shared")
 
@@ -146,7 +147,7 @@ def flag_fleet(vehicle_cards: DataFrame, start: dt.date) -> DataFrame:
         .groupBy(F.col("plate_clean").alias("_pc"))
         .agg(F.count(F.lit(1)).alias("_shared"))
     )
-    joined = v.join(counts, v["plate_clean"].eqNullSafe(counts["_pc"]), "left")
+    joined = join_unique(v, counts, "plate_clean", "_pc", "left", spread_by="row_no")
     already_clean = F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False))
     conflict = F.col("valid") & (F.coalesce(F.col("_shared"), F.lit(0)) > 1) & ~already_clean
     return (

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clean_plate
-from fleetlens.operators import bind_columns, connected_components, keep_last, superseded_rows, trim_edge_rows, with_total
+from fleetlens.operators import (
+    bind_columns,
+    connected_components,
+    join_unique,
+    keep_last,
+    superseded_rows,
+    trim_edge_rows,
+    with_total,
+)
 from fleetlens.plans import churn, intake, ledger, weekly
 from fleetlens.plans.customers import identity_groups
 
@@ -206,3 +214,42 @@ def test_identity_groups(spark):
         "Alpha": ("Alpha", 3), "Alpha Co": ("Alpha", 3), "Alpha Ltd": ("Alpha", 3),
         "Beta": ("Beta", 1), "Gamma": ("Gamma", 1), "Delta": ("Delta", 1),
     }
+
+
+def _skewed(spark, n=6000):
+    left = spark.range(n).select(
+        F.col("id").alias("row_no"),
+        F.when(F.col("id") % 3 == 0, F.lit(None))
+        .when(F.col("id") % 3 == 1, F.lit("hot"))
+        .otherwise((F.col("id") % 500).cast("string"))
+        .alias("k"),
+    )
+    right = spark.createDataFrame(
+        [(None, "null-partner"), ("hot", "hot-partner")] + [(str(i), f"p{i}") for i in range(0, 500, 2)],
+        "rk string, val string",
+    )
+    return left, right
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_join_unique_equals_plain_join(spark, how):
+    left, right = _skewed(spark)
+    got = join_unique(left, right, "k", "rk", how, spread_by="row_no")
+    want = left.join(right, left["k"].eqNullSafe(right["rk"]), how)
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_join_unique_spreads_hot_keys(spark):
+    left, right = _skewed(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = join_unique(left, right, "k", "rk", "left", spread_by="row_no")
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # Two keys hold a third of the rows each; no partition may hold anything like that.
+    assert sum(sizes) == 6000
+    assert max(sizes) < 6000 / 4
