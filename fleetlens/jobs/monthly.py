@@ -24,19 +24,19 @@ INTAKE_STARTS_2024 = tuple(dt.date(2024, m, 1) for m in range(1, 8))
 
 
 def _run(spark: SparkSession, path: str, start: dt.date, materialize: bool = False) -> I.MonthlyIntake:
-    """Build the intake lists; with ``materialize`` the flagged vehicle table is checkpointed.
+    """Build the intake lists; with ``materialize`` the intermediate tables are checkpointed.
 
-    Jobs that derive several outputs from one run checkpoint the flagged
-    table (reliable checkpoint in the session's shared checkpoint folder), so
-    deduplication and card joins run once and a lost executor does not send
-    the lists back to the raw registry.
+    Jobs that derive several outputs from one run checkpoint the
+    deduplicated registry (it feeds several joins and their hot-key
+    statistics) and the flagged vehicle table, as reliable checkpoints in the
+    session's shared checkpoint folder: deduplication and card joins run once
+    and a lost executor does not send the lists back to the raw registry.
     """
-    flags = I.fleet_flags(
-        tables.fleet_registry(spark, path),
-        tables.fuel_card_list(spark, path),
-        tables.toll_card_list(spark, path),
-        start,
-    )
+    latest = I.latest_vehicles(tables.fleet_registry(spark, path))
+    if materialize:
+        latest = latest.checkpoint()
+    cards = I.card_index(tables.fuel_card_list(spark, path), tables.toll_card_list(spark, path))
+    flags = I.flag_fleet(latest, cards, start)
     if materialize:
         flags = flags.checkpoint()
     return I.monthly_intake(flags, tables.sales_channels(spark, path), start)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the left rows.  At most
-# 1 / HOT_SHARE keys can qualify, which bounds what is broadcast.
-HOT_SHARE = 0.001
+# At most this many of the most frequent left keys are treated as hot; it
+# bounds what is broadcast (the right side has one row per key).
+MAX_HOT_KEYS = 1000
 
 
 def _cond(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]) -> Column:
@@ -27,7 +27,8 @@ def join_unique(
     right_keys: str | Sequence[str],
     how: str = "left",
     spread_by: str | Sequence[str] | None = None,
-    hot_share: float = HOT_SHARE,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    left_counts: str | None = None,
 ) -> DataFrame:
     """Null-safe equi-join of ``left`` to ``right``, which has at most one row per key.
 
@@ -35,9 +36,9 @@ def join_unique(
     ``left`` / ``inner``, but balanced when a key holds a large share of the
     left rows (many vehicles without a plate, a heavily repeated id):
 
-    1. keys with at least ``hot_share`` of the left rows are found with a
-       map-side-combined count per key; there are at most ``1 / hot_share``
-       of them, so their right rows form a table of proven bounded size;
+    1. the ``max_hot_keys`` most frequent left keys (holding more than one
+       row) are found from a map-side-combined count per key with a top-k,
+       so their right rows form a table of at most ``max_hot_keys`` rows;
     2. that table is broadcast and attached to the hot left rows where they
        are, without moving them to one task;
     3. one shuffle join attaches the other rows; hot rows take part with a
@@ -45,7 +46,10 @@ def join_unique(
        so they are scattered evenly and match nothing there, and right rows
        of hot keys are kept out of it the same way.
 
-    ``right`` must not share column names with ``left``.
+    ``right`` must not share column names with ``left``.  When ``right``
+    already holds, in column ``left_counts``, the number of left rows of its
+    key and has a row for every left key (it was aggregated from ``left``),
+    those counts are used instead of counting again.
     """
     lk = [left_keys] if isinstance(left_keys, str) else list(left_keys)
     rk = [right_keys] if isinstance(right_keys, str) else list(right_keys)
@@ -57,9 +61,18 @@ def join_unique(
     spread_cols = left.columns if spread_by is None else ([spread_by] if isinstance(spread_by, str) else list(spread_by))
 
     hot_keys = [f"_hot{i}" for i in range(len(lk))]
-    counts = left.groupBy(*[F.col(c).alias(n) for c, n in zip(lk, hot_keys)]).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    hot = counts.filter(F.col("_rows") >= total * F.lit(hot_share)).select(*hot_keys, F.lit(True).alias("_is_hot"))
+    if left_counts is None:
+        counts = left.groupBy(*[F.col(c).alias(n) for c, n in zip(lk, hot_keys)]).agg(
+            F.count(F.lit(1)).alias("_rows")
+        )
+    else:
+        counts = right.select(*[F.col(c).alias(n) for c, n in zip(rk, hot_keys)], F.col(left_counts).alias("_rows"))
+    hot = (
+        counts.filter(F.col("_rows") > 1)
+        .orderBy(F.col("_rows").desc())
+        .limit(max_hot_keys)
+        .select(*hot_keys, F.lit(True).alias("_is_hot"))
+    )
 
     hot_right = right.join(F.broadcast(hot), _cond(right, hot, rk, hot_keys), "left_semi").select(
         *[F.col(c).alias(f"_b_{c}") for c in right.columns], F.lit(True).alias("_b_matched")

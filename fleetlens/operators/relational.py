@@ -40,8 +40,10 @@ def superseded_rows(df: DataFrame, keys: str | Sequence[str], order_by: str = "r
     """
     k = _cols(keys)
     last_keys = [f"_k{i}" for i in range(len(k))]
-    last = df.groupBy(*[F.col(c).alias(n) for c, n in zip(k, last_keys)]).agg(F.max(order_by).alias("_last"))
-    joined = join_unique(df, last, k, last_keys, "inner", spread_by=order_by)
+    last = df.groupBy(*[F.col(c).alias(n) for c, n in zip(k, last_keys)]).agg(
+        F.max(order_by).alias("_last"), F.count(F.lit(1)).alias("_rows")
+    )
+    joined = join_unique(df, last, k, last_keys, "inner", spread_by=order_by, left_counts="_rows")
     return joined.filter(F.col(order_by) < F.col("_last")).select(*df.columns)
 
 

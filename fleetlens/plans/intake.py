@@ -129,31 +129,55 @@ def flag_plate_conflicts(valid: DataFrame) -> DataFrame:
     value is pre-aggregated and never gathered on one task.
     """
     counts = valid.groupBy(F.col("plate_clean").alias("_pc")).agg(F.count(F.lit(1)).alias("_shared"))
-    joined = join_unique(valid, counts, "plate_clean", "_pc", "inner")
+    joined = join_unique(valid, counts, "plate_clean", "_pc", "inner", left_counts="_shared")
     already_clean = F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False))
     return joined.withColumn("plate_conflict", (F.col("_shared") > 1) & ~already_clean).drop("_pc", "_shared")
 
 
-def flag_fleet(vehicle_cards: DataFrame, start: dt.date) -> DataFrame:
-    """One row per latest vehicle with the monthly audit flags.
-
-    Adds ``valid``, ``to_review``, ``plate_conflict`` (valid and clashing)
-    and ``clean`` (valid and not clashing).  Every audit list is a filter of
-    this table, so the deduplication and card joins behind it run once.
+def flag_fleet(
+    vehicles: DataFrame,
+    cards: DataFrame,
+    start: dt.date,
+    tokens: Sequence[str] = PLATE_TOKENS_SHORT,
+) -> DataFrame:
+    """One row per latest vehicle with its cards and the monthly audit flags.
+
+    Adds ``plate_clean``, ``fuel_card``, ``toll_card``, ``valid``,
+    ``to_review``, ``plate_conflict`` (valid and clashing) and ``clean``
+    (valid and not clashing).  Every audit list is a filter of this table.
+
+    Cards are found by cleaned plate, so a vehicle's cards, and with them
+    whether its cards make it valid, depend only on its cleaned plate.  The
+    vehicles are therefore aggregated per cleaned plate once (rows, active
+    rows, active rows with a device or API link), that small table is joined
+    to the card index, which gives the number of valid vehicles sharing each
+    plate, and a single join brings cards and that number back to the
+    vehicles.  The per-plate row counts double as the hot-key statistics of
+    that join, so a hot plate value (vehicles without a plate) is spread.
     """
-    v = vehicle_cards.withColumns({"valid": is_valid(), "to_review": needs_review(start)})
-    counts = (
-        v.filter(F.col("valid"))
-        .groupBy(F.col("plate_clean").alias("_pc"))
-        .agg(F.count(F.lit(1)).alias("_shared"))
+    v = vehicles.withColumn("plate_clean", clean_plate("plate", tokens))
+    active = F.coalesce(F.col("in_use") == 1, F.lit(False))
+    self_linked = has_device("device_id") | F.coalesce(F.col("service_type") == API_SERVICE_TYPE, F.lit(False))
+    per_plate = v.groupBy(F.col("plate_clean").alias("_pk")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(active, 1)).alias("_active"),
+        F.count(F.when(active & self_linked, 1)).alias("_active_linked"),
+    )
+    c = cards.select(F.col("plate").alias("_card_plate"), "fuel_card", "toll_card")
+    keyed = per_plate.join(c, per_plate["_pk"].eqNullSafe(c["_card_plate"]), "left")
+    card_ok = _is("fuel_card", VALID_FUEL_CARDS) | _is("toll_card", VALID_TOLL_CARDS)
+    keyed = keyed.select(
+        "_pk", "_rows", "fuel_card", "toll_card",
+        F.when(card_ok, F.col("_active")).otherwise(F.col("_active_linked")).alias("_shared"),
     )
-    joined = join_unique(v, counts, "plate_clean", "_pc", "left", spread_by="row_no")
+    joined = join_unique(v, keyed, "plate_clean", "_pk", "left", spread_by="row_no", left_counts="_rows")
+    with_flags = joined.withColumns({"valid": is_valid(), "to_review": needs_review(start)})
     already_clean = F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False))
-    conflict = F.col("valid") & (F.coalesce(F.col("_shared"), F.lit(0)) > 1) & ~already_clean
+    conflict = F.col("valid") & (F.col("_shared") > 1) & ~already_clean
     return (
-        joined.withColumn("plate_conflict", conflict)
+        with_flags.withColumn("plate_conflict", conflict)
         .withColumn("clean", F.col("valid") & ~F.col("plate_conflict"))
-        .drop("_pc", "_shared")
+        .drop("_pk", "_rows", "_shared")
     )
 
 
@@ -214,7 +238,7 @@ def fleet_flags(
     registry: DataFrame, fuel_cards: DataFrame, toll_cards: DataFrame, start: dt.date = DEFAULT_START
 ) -> DataFrame:
     """Latest vehicles with cards and audit flags (see :func:`flag_fleet`)."""
-    return flag_fleet(attach_cards(latest_vehicles(registry), card_index(fuel_cards, toll_cards)), start)
+    return flag_fleet(latest_vehicles(registry), card_index(fuel_cards, toll_cards), start)
 
 
 def monthly_intake(flags: DataFrame, channels: DataFrame, start: dt.date = DEFAULT_START) -> MonthlyIntake:
