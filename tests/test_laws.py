@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -111,3 +112,35 @@ def test_contract_dates_round_trip(spark, cases):
     df = spark.createDataFrame([(fmt(d, s, p),) for d, s, p in cases], "raw string")
     got = [r[0] for r in df.select(parse_contract_date("raw")).collect()]
     assert got == [dt.datetime(d.year, d.month, d.day) for d, _, _ in cases]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_approximate_distinct_plates_within_three_percent(spark, data_root, dataset):
+    path = f"{data_root}/{dataset}"
+    lc = lifecycle.vehicle_lifecycle(tables.fleet_registry(spark, path))
+    exact = {
+        r.segment: r.n
+        for r in lc.filter("in_use = 1 AND NOT not_installed").groupBy("segment").agg(F.countDistinct("plate_clean").alias("n")).collect()
+    }
+    approx = {r.segment: r.distinct_plates for r in history.approx_distinct_plates(spark, path).collect()}
+    assert set(approx) == set(exact)
+    for seg, n in exact.items():
+        assert abs(approx[seg] - n) <= 0.03 * n
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_lag_quantile_ranks_within_one_percent(spark, data_root, dataset):
+    path = f"{data_root}/{dataset}"
+    lc = lifecycle.vehicle_lifecycle(tables.fleet_registry(spark, path))
+    lag = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("installed_at")) / F.lit(86_400_000_000.0)
+    rows = lc.filter("created_at IS NOT NULL AND installed_at IS NOT NULL").select("segment", lag.alias("lag")).collect()
+    by_segment: dict[str, list[float]] = {}
+    for r in rows:
+        by_segment.setdefault(r.segment, []).append(r.lag)
+    for r in history.install_lag_quantiles(spark, path).collect():
+        values = sorted(by_segment[r.segment])
+        n = len(values)
+        assert r.rows == n
+        for q, got in ((0.5, r.p50_lag_days), (0.9, r.p90_lag_days)):
+            ranks = [i for i, v in enumerate(values) if abs(v - got) < 1e-9]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n
