@@ -103,6 +103,21 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     )
 
 
+def drop_total(df: DataFrame, total_flag: str = "is_total") -> DataFrame:
+    """Remove the grand-total row added by :func:`with_total`."""
+    return df.filter(~F.col(total_flag))
+
+
+def sort_report(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """Final report order: ascending by ``keys`` with nulls last (Spark's default puts them first)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in _cols(keys)])
+
+
+def count_present(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
+    """One row: the number of non-null values of ``column``."""
+    return df.agg(F.count(column).alias(alias or f"{column}_count"))
+
+
 def preview(df: DataFrame, n: int = 5, order_by: str = "row_no") -> DataFrame:
     """First ``n`` rows in file order (a top-k, not a full sort)."""
     return df.orderBy(F.col(order_by)).limit(n)

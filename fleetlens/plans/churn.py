@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators import with_total
+from fleetlens.operators import sort_report, with_total
 from fleetlens.plans.lifecycle import installed_only
 from fleetlens.rules import SEGMENT_EXTERNAL
 
@@ -66,12 +66,13 @@ def churned_customers(lifecycle: DataFrame) -> DataFrame:
     churned = status.filter(
         (F.col("retired_rows") > 0) & (F.col("segment") == SEGMENT_EXTERNAL) & (F.col("active") == 0)
     )
-    return churned.select(
+    rows = churned.select(
         "company",
         F.col("retired").alias("vehicles"),
         "segment",
         F.col("last_end_month").alias("end_month"),
-    ).orderBy(F.col("end_month").asc_nulls_last(), F.col("company").asc())
+    )
+    return sort_report(rows, ["end_month", "company"])
 
 
 def churn_per_month(churned: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import net_change
+from fleetlens.operators import drop_total
 from fleetlens.plans.lifecycle import installed_only
 from fleetlens.rules import LEDGER_SEGMENTS, SEGMENT_ALL
 
@@ -122,7 +123,7 @@ def trend_slice(ledger: DataFrame, from_year: int, to_year: int, metric: str = "
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
     year = F.substring("month", 1, 4).cast("int")
-    return ledger.filter(~F.col("is_total") & year.between(from_year, to_year)).select(
+    return drop_total(ledger).filter(year.between(from_year, to_year)).select(
         "month", F.col(metric).alias("value"), "cumulative"
     )
 
