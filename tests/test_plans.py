@@ -57,3 +57,38 @@ def test_lifecycle_needs_no_shuffle(spark, data_root):
 
     plan = _plan(vehicle_lifecycle(tables.fleet_registry(spark, f"{data_root}/sf0.001")))
     assert "Exchange" not in plan
+
+
+def test_hot_business_number_is_split_by_adaptive_skew_join(spark):
+    from pyspark.sql import functions as F
+
+    from fleetlens.plans import intake
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Business numbers are made up for the test; one of them is on a third of the rows.
+        hot = F.lit("100-00-00001")
+        cohort = spark.range(30000).select(
+            F.col("id").alias("car_id"),
+            F.when(F.col("id") % 3 == 0, hot).otherwise((F.col("id") % 700).cast("string")).alias("biz_no"),
+        ).checkpoint()
+        channels = spark.createDataFrame(
+            [("100-00-00001", "direct", "o1", "l"), ("100-00-00001", "agency", "o2", None)]
+            + [(str(i), "c", "o", "l") for i in range(0, 700, 3)],
+            "biz_no string, channel string, owner string, lead_source string",
+        )
+        out = intake.attach_channel_by_biz_no(cohort, channels)
+        assert out.count() == 40000
+        out.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(out)
+    finally:
+        for k in settings:
+            spark.conf.unset(k)

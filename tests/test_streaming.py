@@ -15,7 +15,10 @@ from fleetlens.streaming.weekly import read_weekly_history, start_weekly_stream
 
 
 def _registry_rows(spark, rows):
-    """Registry lines: (row_no, car_id, company, plate, in_use, device_id, created, installed, updated)."""
+    """Registry lines: (row_no, car_id, company, plate, in_use, device_id, created, installed, updated).
+
+    Companies, plates and the business number are made up for the test.
+    """
     full = []
     for row_no, car_id, company, plate, in_use, device, created, installed, updated in rows:
         full.append(
