@@ -67,9 +67,11 @@ def join_unique(
         )
     else:
         counts = right.select(*[F.col(c).alias(n) for c, n in zip(rk, hot_keys)], F.col(left_counts).alias("_rows"))
+    # A total order (count, then key) makes the chosen keys the same wherever
+    # this set is recomputed, so both sides of the join agree on them.
     hot = (
         counts.filter(F.col("_rows") > 1)
-        .orderBy(F.col("_rows").desc())
+        .orderBy(F.col("_rows").desc(), *[F.col(k).asc_nulls_first() for k in hot_keys])
         .limit(max_hot_keys)
         .select(*hot_keys, F.lit(True).alias("_is_hot"))
     )
