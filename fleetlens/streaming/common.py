@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,3 +37,21 @@ def run_to_completion(writer, checkpoint: str):
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def per_batch(apply: Callable[[DataFrame], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a micro-batch handler so the batch is read from its files once.
+
+    The batch is persisted (memory, spilling to disk) while ``apply`` uses it
+    several times and released afterwards; a lost block is recomputed from
+    the batch's input files.
+    """
+
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply(batch)
+        finally:
+            batch.unpersist()
+
+    return run

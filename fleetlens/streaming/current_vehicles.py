@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import keep_last
 from fleetlens.schemas import FLEET_REGISTRY
 from fleetlens.session import require_checkpoint_dir
-from fleetlens.streaming.common import overwrite_partitions, path_exists, run_to_completion
+from fleetlens.streaming.common import overwrite_partitions, path_exists, per_batch, run_to_completion
 
 BUCKET = "bucket"
 
@@ -59,7 +59,7 @@ def start_current_vehicles(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(lambda df, _batch_id: upsert_batch(df, table, buckets))
+    writer = stream.writeStream.foreachBatch(per_batch(lambda df: upsert_batch(df, table, buckets)))
     return run_to_completion(writer, checkpoint)
 
 

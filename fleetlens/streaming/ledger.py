@@ -23,7 +23,7 @@ from fleetlens.rules import SEGMENT_ALL
 from fleetlens.schemas import FLEET_REGISTRY
 from fleetlens.session import require_checkpoint_dir
 from fleetlens.sources.stored import write_ledger
-from fleetlens.streaming.common import path_exists, run_to_completion
+from fleetlens.streaming.common import path_exists, per_batch, run_to_completion
 
 FLOW_KEYS = ("segment", "month")
 
@@ -63,7 +63,7 @@ def start_ledger_stream(
     writer = (
         flows.select(*FLOW_KEYS, "install_rows", "installs", "removals")
         .writeStream.outputMode("update")
-        .foreachBatch(lambda df, _batch_id: apply_flow_updates(df, counts_path, ledger_path))
+        .foreachBatch(per_batch(lambda df: apply_flow_updates(df, counts_path, ledger_path)))
     )
     return run_to_completion(writer, checkpoint)
 

@@ -19,7 +19,7 @@ from fleetlens.plans.weekly import EXPORT_META, ingest_exports, movement_history
 from fleetlens.rules import WEEKLY_REPORT_COLUMNS
 from fleetlens.schemas import WEEKLY_UNITS
 from fleetlens.session import require_checkpoint_dir
-from fleetlens.streaming.common import overwrite_partitions, path_exists, run_to_completion
+from fleetlens.streaming.common import overwrite_partitions, path_exists, per_batch, run_to_completion
 
 CLEAN_SCHEMA = T.StructType(
     [f for f in WEEKLY_UNITS.fields if f.name not in ("week_start", "source_file")]
@@ -67,7 +67,7 @@ def start_weekly_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = reader.parquet(source).writeStream.foreachBatch(
-        lambda df, _batch_id: apply_export_files(df, lines_path, output_path)
+        per_batch(lambda df: apply_export_files(df, lines_path, output_path))
     )
     return run_to_completion(writer, checkpoint)
 
