@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlens.functions import clean_plate
@@ -261,3 +263,33 @@ def test_join_unique_with_more_tied_hot_keys_than_the_limit(spark):
     got = join_unique(left, right, "k", "rk", "left", spread_by="row_no", max_hot_keys=7)
     want = left.join(right, left["k"].eqNullSafe(right["rk"]), "left")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+KEYS = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "hot", ""]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(KEYS, min_size=1, max_size=60),
+    st.lists(KEYS, max_size=6, unique=True),
+    st.integers(1, 3),
+    st.sampled_from(["left", "inner"]),
+)
+def test_join_unique_matches_plain_join_on_random_keys(spark, left_keys, right_keys, max_hot, how):
+    left = spark.createDataFrame(list(enumerate(left_keys)), "row_no long, k string")
+    right = spark.createDataFrame([(k, f"v{i}") for i, k in enumerate(right_keys)], "rk string, val string")
+    got = join_unique(left, right, "k", "rk", how, spread_by="row_no", max_hot_keys=max_hot)
+    want = left.join(right, left["k"].eqNullSafe(right["rk"]), how)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_attach_cards_agrees_with_flagged_fleet(spark, data_root):
+    from fleetlens.sources import tables
+
+    path = f"{data_root}/odd"
+    latest = intake.latest_vehicles(tables.fleet_registry(spark, path))
+    cards = intake.card_index(tables.fuel_card_list(spark, path), tables.toll_card_list(spark, path))
+    cols = ["car_id", "plate_clean", "fuel_card", "toll_card"]
+    direct = intake.attach_cards(latest, cards).select(*cols)
+    flagged = intake.flag_fleet(latest, cards, dt.date(2024, 7, 1)).select(*cols)
+    assert direct.exceptAll(flagged).count() == 0 and flagged.exceptAll(direct).count() == 0
