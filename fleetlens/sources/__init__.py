@@ -1,13 +1,16 @@
-"""Sources and sinks: Parquet tables, weekly export folders, stored results."""
+"""Sources and sinks: Parquet tables, export workbooks, stored results."""
 
 from fleetlens.sources.stored import read_churned, read_ledger, write_churned, write_ledger, write_table
 from fleetlens.sources.tables import read_table, table_path
+from fleetlens.sources.workbooks import read_workbooks, weekly_export_files
 
 __all__ = [
     "read_churned",
     "read_ledger",
     "read_table",
+    "read_workbooks",
     "table_path",
+    "weekly_export_files",
     "write_churned",
     "write_ledger",
     "write_table",
