@@ -121,3 +121,34 @@ WEEKLY_REPORT_COLUMNS = (
     "toll",
 )
 WEEKLY_SERVICE_COLUMNS = WEEKLY_REPORT_COLUMNS[4:]
+
+# Header texts of the registry export and the names the library gives them.
+REGISTRY_HEADERS = {
+    "carId": "car_id",
+    "고객사": "company",
+    "사업자번호": "biz_no",
+    "RP코드": "rp_code",
+    "계약번호": "contract_no",
+    "차량번호": "plate",
+    "모델": "model",
+    "유종": "fuel_type",
+    "서비스구분": "service_name",
+    "data_server": "data_server",
+    "차량사용여부": "in_use",
+    "DEV_EUI": "device_id",
+    "서비스유형": "service_type",
+    "차량생성일시": "created_at",
+    "현재장착일": "installed_at",
+    "마지막시동on": "last_ignition_at",
+    "차량갱신일시": "updated_at",
+    "탈거완료작업일자": "removed_at",
+    "사용시작작업일자": "activated_at",
+    "계약시작일자": "contract_start_raw",
+    "계약종료일자": "contract_end_raw",
+}
+
+# Sheet names and header texts of the fuel and toll card lists.
+FUEL_CARD_SHEET = "주유"
+FUEL_CARD_HEADERS = {"차량": "plate", "주유": "fuel_card"}
+TOLL_CARD_SHEET = "하이패스"
+TOLL_CARD_HEADERS = {"차량": "plate", "하이패스": "toll_card"}
