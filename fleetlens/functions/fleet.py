@@ -28,6 +28,7 @@ def split_delta(curr: Column | str, prev: Column | str) -> tuple[Column, Column]
 
 
 def net_change(installs: Column | str, removals: Column | str) -> Column:
+    """Installs minus removals; may be negative."""
     return _c(installs) - _c(removals)
 
 

@@ -38,6 +38,7 @@ def _lifecycle(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFr
 
 
 def contract_dates_parsed(spark: SparkSession, path: str) -> DataFrame:
+    """Contract start and end dates parsed from the mixed-format texts, per registry line."""
     reg = tables.fleet_registry(spark, path)
     return reg.select(
         "row_no",
@@ -49,10 +50,12 @@ def contract_dates_parsed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def vehicle_start_month(spark: SparkSession, path: str) -> DataFrame:
+    """Per registry line: whether the vehicle awaits installation, and its start month."""
     return LC.start_months(tables.fleet_registry(spark, path))
 
 
 def vehicle_end_date(spark: SparkSession, path: str) -> DataFrame:
+    """Per registry line: retirement time and month of retired vehicles."""
     return LC.end_dates(tables.fleet_registry(spark, path))
 
 
@@ -64,34 +67,42 @@ def vehicle_lifecycle(spark: SparkSession, path: str, as_of: dt.date = AS_OF, st
 
 
 def customer_segments(spark: SparkSession, path: str, placeholder: str = PLACEHOLDER_COMPANY) -> DataFrame:
+    """Every registry customer name (placeholder applied) with its segment."""
     return LC.customer_segments(tables.fleet_registry(spark, path), placeholder)
 
 
 def not_installed_vehicles(spark: SparkSession, path: str) -> DataFrame:
+    """Recent vehicles without a device or API link, left out of history counts."""
     return LC.not_installed_vehicles(_lifecycle(spark, path))
 
 
 def vehicle_status_split(spark: SparkSession, path: str) -> DataFrame:
+    """Installed lines per segment: active, retired and other status."""
     return LC.status_split(_lifecycle(spark, path))
 
 
 def active_fleet_per_customer(spark: SparkSession, path: str) -> DataFrame:
+    """Active installed vehicles per customer by raw plate, with a total."""
     return LC.fleet_per_customer(_lifecycle(spark, path), active=True)
 
 
 def retired_fleet_per_customer(spark: SparkSession, path: str) -> DataFrame:
+    """Retired installed vehicles per customer by raw plate, with a total."""
     return LC.fleet_per_customer(_lifecycle(spark, path), active=False)
 
 
 def customer_status(spark: SparkSession, path: str) -> DataFrame:
+    """Retired and active counts for every customer that retired a vehicle."""
     return C.customer_status(_lifecycle(spark, path))
 
 
 def last_retirement(spark: SparkSession, path: str) -> DataFrame:
+    """Last retirement month per customer; unknown when a retired vehicle has none."""
     return C.last_retirement(_lifecycle(spark, path))
 
 
 def churned_customers(spark: SparkSession, path: str) -> DataFrame:
+    """External customers whose installed vehicles with a plate are all retired."""
     return C.churned_customers(_lifecycle(spark, path))
 
 
@@ -113,26 +124,32 @@ def churned_list_reload(spark: SparkSession, path: str, store: str | None = None
 
 
 def churn_per_month(spark: SparkSession, path: str) -> DataFrame:
+    """Churned customers per last retirement month, with a total."""
     return C.churn_per_month(C.churned_customers(_lifecycle(spark, path)))
 
 
 def customer_overview(spark: SparkSession, path: str) -> DataFrame:
+    """One row per customer: segment, fleet counts, first start, last retirement, churn."""
     return C.customer_overview(_lifecycle(spark, path))
 
 
 def installs_per_month(spark: SparkSession, path: str, segment: str = SEGMENT_ALL) -> DataFrame:
+    """Vehicles entering service per start month for one segment, with a total."""
     return LC.installs_per_month(_lifecycle(spark, path), segment)
 
 
 def removals_per_month(spark: SparkSession, path: str, segment: str = SEGMENT_ALL) -> DataFrame:
+    """Vehicles leaving service per end month for one segment, with a total."""
     return LC.removals_per_month(_lifecycle(spark, path), segment)
 
 
 def fleet_ledger(spark: SparkSession, path: str, segment: str = SEGMENT_ALL) -> DataFrame:
+    """Monthly ledger of one segment (months with installs), with a total row."""
     return L.fleet_ledger(_lifecycle(spark, path), segment)
 
 
 def fleet_ledger_all_months(spark: SparkSession, path: str, segment: str = SEGMENT_ALL) -> DataFrame:
+    """Monthly ledger of one segment including removal-only months."""
     return L.fleet_ledger(_lifecycle(spark, path), segment, all_months=True)
 
 
@@ -162,14 +179,17 @@ def ledger_trend_slice(
 
 
 def segment_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Per month, whether the three segments add up to the all-customer ledger."""
     return L.segment_reconciliation(L.all_ledgers(_lifecycle(spark, path), all_months=True))
 
 
 def approx_distinct_plates(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct cleaned plates of active installed vehicles per segment."""
     return LC.approx_distinct_plates(_lifecycle(spark, path))
 
 
 def install_lag_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate median and 90th percentile of creation-to-install days per segment."""
     return LC.install_lag_quantiles(_lifecycle(spark, path))
 
 
@@ -185,6 +205,7 @@ def customer_identity_groups(spark: SparkSession, path: str) -> DataFrame:
 
 
 def snapshot_registry_gap(spark: SparkSession, path: str, curr_week: dt.date = GAP_WEEK) -> DataFrame:
+    """Reported weekly units against active installed vehicles with a plate, per customer."""
     week = W.week_rows(W.ingest_exports(tables.weekly_units(spark, path)), curr_week)
     return CU.snapshot_registry_gap(week, _lifecycle(spark, path))
 

@@ -70,10 +70,12 @@ def _plates(spark: SparkSession, path: str, tokens) -> DataFrame:
 
 
 def plate_clean_short(spark: SparkSession, path: str) -> DataFrame:
+    """Plates with one status note removed (monthly token list)."""
     return _plates(spark, path, PLATE_TOKENS_SHORT)
 
 
 def plate_clean_full(spark: SparkSession, path: str) -> DataFrame:
+    """Plates with one status note removed (history token list)."""
     return _plates(spark, path, PLATE_TOKENS_FULL)
 
 
@@ -83,33 +85,40 @@ def card_list_ingest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def vehicle_cards(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Latest vehicles with fuel and toll card found by cleaned plate."""
     flags = _run(spark, path, start).flags
     return flags.select("car_id", "row_no", "plate_clean", "fuel_card", "toll_card")
 
 
 def valid_vehicles(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Active vehicles with a device, a maker API link or a qualifying card."""
     return _run(spark, path, start).valid.select("car_id", "row_no")
 
 
 def vehicles_to_review(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Active vehicles without device, API link or card, created before the cutoff."""
     return _run(spark, path, start).to_review.select("car_id", "row_no", "created_at")
 
 
 def plate_conflicts(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Valid vehicles whose cleaned plate clashes and whose raw plate carried a note."""
     return _run(spark, path, start).plate_conflicts.select("car_id", "row_no", "plate", "plate_clean")
 
 
 def clean_fleet(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Valid vehicles without plate conflicts."""
     return _run(spark, path, start).clean.select(
         "car_id", "row_no", "plate_clean", "company", "biz_no", "created_at", "installed_at"
     )
 
 
 def cohort_anchor(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Lowest clean-fleet id created and installed on or after the start date."""
     return _run(spark, path, start).anchor
 
 
 def intake_cohort(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Clean-fleet vehicles at or above the anchor id."""
     return _run(spark, path, start).cohort.select("car_id", "row_no")
 
 
@@ -126,18 +135,22 @@ def monthly_intake_report(
 
 
 def intake_missing_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Intake vehicles whose customer has no sales channel on record."""
     return _run(spark, path, start).missing_channel.select("car_id", "company", "biz_no")
 
 
 def intake_per_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Intake vehicles per sales channel, with a total."""
     return I.intake_per_channel(_run(spark, path, start).report)
 
 
 def intake_per_customer(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Intake vehicles per customer and channel, with one grand total."""
     return I.intake_per_customer(_run(spark, path, start).report)
 
 
 def review_backlog_by_customer(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
+    """Vehicles awaiting review per customer and business number."""
     return I.review_backlog(_run(spark, path, start).to_review)
 
 

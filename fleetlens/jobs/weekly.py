@@ -88,32 +88,43 @@ def weekly_movement_report(
     return spark.read.parquet(out)
 
 
-def weekly_new_customers(spark: SparkSession, path: str, prev_week=PREV_WEEK, curr_week=CURR_WEEK) -> DataFrame:
+def weekly_new_customers(
+    spark: SparkSession, path: str, prev_week: dt.date = PREV_WEEK, curr_week: dt.date = CURR_WEEK
+) -> DataFrame:
+    """Customers that installed units this week and had none the week before."""
     return W.new_customers(_report(spark, path, prev_week, curr_week))
 
 
-def weekly_expanded_customers(spark: SparkSession, path: str, prev_week=PREV_WEEK, curr_week=CURR_WEEK) -> DataFrame:
+def weekly_expanded_customers(
+    spark: SparkSession, path: str, prev_week: dt.date = PREV_WEEK, curr_week: dt.date = CURR_WEEK
+) -> DataFrame:
+    """Existing customers that installed more units this week."""
     return W.expanded_customers(_report(spark, path, prev_week, curr_week))
 
 
 def weekly_contracted_customers(
-    spark: SparkSession, path: str, prev_week=PREV_WEEK, curr_week=CURR_WEEK
+    spark: SparkSession, path: str, prev_week: dt.date = PREV_WEEK, curr_week: dt.date = CURR_WEEK
 ) -> DataFrame:
+    """Existing customers whose removals exceeded installs this week."""
     return W.contracted_customers(_report(spark, path, prev_week, curr_week))
 
 
-def weekly_list_counts(spark: SparkSession, path: str, prev_week=PREV_WEEK, curr_week=CURR_WEEK) -> DataFrame:
+def weekly_list_counts(
+    spark: SparkSession, path: str, prev_week: dt.date = PREV_WEEK, curr_week: dt.date = CURR_WEEK
+) -> DataFrame:
     """Numbers of new, expanded and contracted customers this week."""
     return W.list_counts(_report(spark, path, prev_week, curr_week))
 
 
-def weekly_channel_movement(spark: SparkSession, path: str, prev_week=PREV_WEEK, curr_week=CURR_WEEK) -> DataFrame:
+def weekly_channel_movement(
+    spark: SparkSession, path: str, prev_week: dt.date = PREV_WEEK, curr_week: dt.date = CURR_WEEK
+) -> DataFrame:
     """Units, installs and removals per sales channel, with a grand total."""
     return W.channel_movement(_report(spark, path, prev_week, curr_week))
 
 
 def weekly_unmatched_customers(
-    spark: SparkSession, path: str, prev_week=PREV_WEEK, curr_week=CURR_WEEK
+    spark: SparkSession, path: str, prev_week: dt.date = PREV_WEEK, curr_week: dt.date = CURR_WEEK
 ) -> DataFrame:
     """Report rows whose channel fell back to the default."""
     return W.unmatched_customers(_adjusted(spark, path, prev_week, curr_week), tables.sales_channels(spark, path))
@@ -125,20 +136,25 @@ def weekly_movement_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def weekly_list_counts_history(spark: SparkSession, path: str) -> DataFrame:
+    """New, expanded and contracted customer counts for every week."""
     return W.list_counts_history(W.movement_history(_ingested(spark, path)))
 
 
 def weekly_channel_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Installs and removals per sales channel for every week."""
     return W.channel_trend(W.movement_history(_ingested(spark, path)), tables.sales_channels(spark, path))
 
 
 def weekly_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Customers listed more than once in one week's exports."""
     return W.duplicate_customers(_ingested(spark, path))
 
 
 def weekly_units_by_service(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly totals of units and of every service column."""
     return W.units_by_service(_ingested(spark, path))
 
 
 def channel_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Customers listed more than once in the sales channel list."""
     return W.channel_duplicates(tables.sales_channels(spark, path))

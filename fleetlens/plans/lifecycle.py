@@ -128,6 +128,7 @@ def customer_segments(registry: DataFrame, placeholder: str = PLACEHOLDER_COMPAN
 
 
 def not_installed_vehicles(lifecycle: DataFrame) -> DataFrame:
+    """Lifecycle rows of vehicles not installed yet."""
     return lifecycle.filter(F.col("not_installed")).select("row_no", "car_id", "company", "created_at")
 
 

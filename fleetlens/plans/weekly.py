@@ -185,14 +185,17 @@ def unmatched_customers(adjusted: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def new_customers(report: DataFrame) -> DataFrame:
+    """Rows with installs this week and no units the week before."""
     return report.filter((F.col("installs") > 0) & (F.col("prev_units") == 0))
 
 
 def expanded_customers(report: DataFrame) -> DataFrame:
+    """Rows with installs this week and units the week before."""
     return report.filter((F.col("installs") > 0) & (F.col("prev_units") > 0))
 
 
 def contracted_customers(report: DataFrame) -> DataFrame:
+    """Rows whose removals exceed installs and that had units the week before."""
     return report.filter((F.col("removals") > F.col("installs")) & (F.col("prev_units") > 0))
 
 

@@ -38,6 +38,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; raises when none is set."""
     found = checkpoint_dir(spark)
     if not found:
         raise RuntimeError(

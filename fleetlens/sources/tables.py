@@ -13,6 +13,7 @@ from fleetlens.schemas import TABLES, conform
 
 
 def table_path(path: str, name: str) -> str:
+    """Location of table ``name`` under ``path``."""
     return f"{path.rstrip('/')}/{name}.parquet"
 
 
@@ -24,24 +25,30 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def fleet_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The vehicle registry export."""
     return read_table(spark, path, "fleet_registry")
 
 
 def weekly_units(spark: SparkSession, path: str) -> DataFrame:
+    """The weekly unit-count export lines."""
     return read_table(spark, path, "weekly_units")
 
 
 def sales_channels(spark: SparkSession, path: str) -> DataFrame:
+    """The sales channel list."""
     return read_table(spark, path, "sales_channels")
 
 
 def fuel_card_list(spark: SparkSession, path: str) -> DataFrame:
+    """The fuel card list."""
     return read_table(spark, path, "fuel_card_list")
 
 
 def toll_card_list(spark: SparkSession, path: str) -> DataFrame:
+    """The toll card list."""
     return read_table(spark, path, "toll_card_list")
 
 
 def manual_units(spark: SparkSession, path: str) -> DataFrame:
+    """Unit counts entered by hand."""
     return read_table(spark, path, "manual_units")

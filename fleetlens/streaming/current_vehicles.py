@@ -47,12 +47,16 @@ def start_current_vehicles(
     source: str,
     table: str,
     checkpoint: str,
-    buckets: int = 64,
+    buckets: int = 1024,
     max_files_per_trigger: int | None = None,
 ):
     """Process every registry file under ``source`` that is not yet in ``table``.
 
-    Returns the finished streaming query.  Call again when new files arrive.
+    ``buckets`` sets how finely the table is split by vehicle id: a batch
+    rewrites only the buckets its vehicles fall into, so more buckets mean
+    less rewriting per small batch (and more, smaller files).  The bucket
+    count must stay the same for the life of the table.  Returns the
+    finished streaming query; call again when new files arrive.
     """
     require_checkpoint_dir(spark)
     reader = spark.readStream.schema(FLEET_REGISTRY)
