@@ -293,3 +293,21 @@ def test_attach_cards_agrees_with_flagged_fleet(spark, data_root):
     direct = intake.attach_cards(latest, cards).select(*cols)
     flagged = intake.flag_fleet(latest, cards, dt.date(2024, 7, 1)).select(*cols)
     assert direct.exceptAll(flagged).count() == 0 and flagged.exceptAll(direct).count() == 0
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.one_of(st.none(), st.sampled_from(["x", "y", "z"]))), min_size=1, max_size=40))
+def test_order_dependent_steps_match_brute_force(spark, rows):
+    data = [(i, f, k) for i, (f, k) in enumerate(rows)]
+    df = spark.createDataFrame(data, "row_no long, source_file string, k string")
+    by_file: dict[str, list[int]] = {}
+    for i, f, _ in data:
+        by_file.setdefault(f, []).append(i)
+    kept = sorted(i for ids in by_file.values() for i in ids if i not in (min(ids), max(ids)))
+    assert sorted(r.row_no for r in trim_edge_rows(df).collect()) == kept
+    last_of: dict[object, int] = {}
+    for i, _, k in data:
+        last_of[k] = i
+    assert sorted(r.row_no for r in keep_last(df, "k").collect()) == sorted(last_of.values())
+    superseded = sorted(i for i, _, k in data if last_of[k] != i)
+    assert sorted(r.row_no for r in superseded_rows(df, "k").collect()) == superseded
