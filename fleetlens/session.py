@@ -2,8 +2,9 @@
 
 Stored results (churn list, ledgers, current-vehicle table) and lineage
 checkpoints go under the folder the cluster names in ``spark.checkpoint.dir``,
-which must be shared storage reachable by every executor.  The library never
-picks a machine-local folder on its own.
+which must be shared storage reachable by every executor.  When it is unset,
+the session's table location (``spark.sql.warehouse.dir``) is used instead;
+the library never picks a temporary folder on its own.
 """
 
 from __future__ import annotations
@@ -26,11 +27,19 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, from the SparkContext or ``spark.checkpoint.dir``."""
+    """The session's checkpoint folder.
+
+    Taken from the SparkContext or ``spark.checkpoint.dir``.  Only when
+    neither is set, a folder under the session's table location
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used.
+    """
     jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jsc_dir.isDefined():
         return jsc_dir.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        configured = f"{warehouse.rstrip('/')}/_fleetlens_checkpoints" if warehouse else None
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext._jsc.sc().getCheckpointDir().get()
