@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import join_unique
 from fleetlens.session import require_checkpoint_dir
 
 
@@ -29,18 +30,22 @@ def connected_components(
     adj = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
+        # Both joins go to a side with one row per vertex; a hub vertex (one
+        # business number shared by many names) or a giant group's common
+        # label is a hot key there, so they use the hot-key-safe join.
+        dst_labels = labels.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
         neighbour_min = (
-            adj.join(labels.withColumnRenamed("v", "dst"), on="dst")
+            join_unique(adj, dst_labels, "dst", "_lv", "inner", spread_by=["src", "dst"])
             .groupBy("src")
-            .agg(F.min("label").alias("m"))
+            .agg(F.min("_ll").alias("m"))
         )
         stepped = labels.join(neighbour_min.withColumnRenamed("src", "v"), on="v", how="left").select(
             "v", F.least("label", F.coalesce("m", "label")).alias("label")
         )
+        of_label = stepped.select(F.col("v").alias("_bv"), F.col("label").alias("_bl"))
         jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.v"))
-            .select(F.col("a.v").alias("v"), F.least("a.label", "b.label").alias("label"))
+            join_unique(stepped, of_label, "label", "_bv", "inner", spread_by="v")
+            .select("v", F.least("label", "_bl").alias("label"))
         ).checkpoint()
         unchanged = (
             jumped.join(labels.withColumnRenamed("label", "old"), on="v")
