@@ -311,3 +311,16 @@ def test_order_dependent_steps_match_brute_force(spark, rows):
     assert sorted(r.row_no for r in keep_last(df, "k").collect()) == sorted(last_of.values())
     superseded = sorted(i for i, _, k in data if last_of[k] != i)
     assert sorted(r.row_no for r in superseded_rows(df, "k").collect()) == superseded
+
+
+def test_report_helpers(spark):
+    from fleetlens.operators import count_present, drop_total, sort_report
+
+    df = spark.createDataFrame(
+        [("b", "202302"), ("a", None), ("c", "202301"), (None, "202301")], "company string, end_month string"
+    )
+    assert count_present(df, "company").first()[0] == 3
+    ordered = [(r.end_month, r.company) for r in sort_report(df, ["end_month", "company"]).collect()]
+    assert ordered == [("202301", "c"), ("202301", None), ("202302", "b"), (None, "a")]
+    totals = with_total(df, ["end_month"], [F.count("company").alias("n")])
+    assert sorted((r.end_month or "", r.n) for r in drop_total(totals).collect()) == [("", 1), ("202301", 1), ("202302", 1)]
