@@ -68,6 +68,9 @@ def test_ledger_stream_equals_batch_ledger(spark, tmp_path):
     batch_rows = _registry_rows(spark, WAVE_1 + WAVE_2)
     expected = sorted((tuple(r) for r in L.all_ledgers(vehicle_lifecycle(batch_rows)).collect()), key=repr)
     assert streamed == expected
+    # A restart with no new files counts nothing twice.
+    start_ledger_stream(spark, landing, out, counts, ckpt)
+    assert sorted((tuple(r) for r in read_ledger(spark, out).collect()), key=repr) == expected
 
 
 def _export(spark, name, week, exported, lines, first_row):
