@@ -104,4 +104,7 @@ def test_weekly_stream_with_a_late_file(spark, tmp_path):
     expected = sorted((tuple(r) for r in W.movement_history(W.ingest_exports(everything)).collect()), key=repr)
     assert streamed == expected
     assert len(streamed) == 5
+    # A restart with no new files replaces nothing and duplicates nothing.
+    start_weekly_stream(spark, landing, lines, out, ckpt)
+    assert sorted((tuple(r) for r in read_weekly_history(spark, out).collect()), key=repr) == expected
     assert {r[1] for r in streamed} == {"A", "B", "C"}
