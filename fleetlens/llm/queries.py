@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import corpus_table, tokenizer_file
 from fleetlens.llm.exact_dedup import exact_copies
+from fleetlens.llm.near_dedup import near_copies
 from fleetlens.llm.packing import pack
+from fleetlens.llm.private_data import KINDS, private_spans
+from fleetlens.llm.quality_classifier import quality_scores
 from fleetlens.llm.quality_rules import judge
 from fleetlens.llm.word_bpe import encode_and_decode
 
@@ -37,3 +40,31 @@ def exact_copy_groups(spark: SparkSession, path: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, path: str) -> DataFrame:
     """Text measures and quality verdict of every document."""
     return judge(corpus_table(spark, path, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of documents whose two-word shingles overlap by 80 % or more."""
+    return near_copies(corpus_table(spark, path, "documents"), size=2)
+
+
+def personal_data(spark: SparkSession, path: str) -> DataFrame:
+    """Personal data of every document: counts per kind, the spans, and a digest of those found by form."""
+    found = private_spans(corpus_table(spark, path, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(of, KINDS),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """Quality score of every document from the two-view classifier."""
+    return quality_scores(corpus_table(spark, path, "documents"), corpus_table(spark, path, "labels"))
