@@ -5,54 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import join_unique
 from fleetlens.session import require_checkpoint_dir
 
 
-def connected_components(
-    vertices: DataFrame,
-    edges: DataFrame,
-    max_iterations: int = 64,
-) -> DataFrame:
+def _to_smallest(edges: DataFrame, larger_ends: bool) -> DataFrame:
+    """Tie ends of every vertex's edges to the smallest end around that vertex.
+
+    ``edges`` has columns ``hi`` > ``lo``.  With ``larger_ends`` the
+    neighbours above a vertex move to the smallest of its neighbours and
+    itself; otherwise the vertex and its neighbours below do.  The smallest
+    end is a map-side combined aggregate joined back, so a vertex with a large
+    share of all edges is never gathered in one task.
+    """
+    if larger_ends:
+        around = edges.select(F.col("hi").alias("at"), F.col("lo").alias("end")).union(
+            edges.select(F.col("lo").alias("at"), F.col("hi").alias("end"))
+        )
+    else:
+        around = edges.select(F.col("hi").alias("at"), F.col("lo").alias("end"))
+    smallest = around.groupBy(F.col("at").alias("centre")).agg(F.min("end").alias("least"))
+    joined = around.join(smallest, F.col("at") == F.col("centre")).withColumn("least", F.least("least", "centre"))
+    if larger_ends:
+        moved = joined.filter(F.col("end") > F.col("at")).select(F.col("end").alias("hi"), F.col("least").alias("lo"))
+    else:
+        moved = joined.select(F.col("end").alias("hi"), F.col("least").alias("lo")).union(
+            smallest.select(F.col("centre").alias("hi"), F.col("least").alias("lo"))
+        )
+    return moved.filter(F.col("hi") > F.col("lo")).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has one column ``v``; ``edges`` has columns ``src`` and
-    ``dst`` (undirected, both ends should be vertices).  Min-label propagation
-    with pointer jumping: each round takes the smallest label among a
-    vertex's neighbours, then replaces every label by the label of that
-    label, which roughly halves long chains per round.  Labels are
-    checkpointed each round (reliable checkpoint in the session's checkpoint
-    folder) so the plan does not grow with the number of rounds and a lost
-    executor recomputes one round only.  Returns columns ``v`` and ``label``.
+    ``dst`` (undirected, both ends should be vertices).  Each round ties the
+    larger neighbours of every vertex, then the smaller ones, to the smallest
+    vertex around it, until every component is a star around its smallest
+    vertex.  The number of rounds grows with the logarithm of the longest
+    chain, whatever the order of its ids; there is no limit on it.  Edges are
+    checkpointed each round (session's checkpoint folder), so the plan does
+    not grow and a lost executor recomputes one round only.  Null ends are
+    ignored.  Returns columns ``v`` and ``label``.
     """
     require_checkpoint_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        # Both joins go to a side with one row per vertex; a hub vertex (one
-        # business number shared by many names) or a giant group's common
-        # label is a hot key there, so they use the hot-key-safe join.
-        dst_labels = labels.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        neighbour_min = (
-            join_unique(adj, dst_labels, "dst", "_lv", "inner", spread_by=["src", "dst"])
-            .groupBy("src")
-            .agg(F.min("_ll").alias("m"))
-        )
-        stepped = labels.join(neighbour_min.withColumnRenamed("src", "v"), on="v", how="left").select(
-            "v", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        of_label = stepped.select(F.col("v").alias("_bv"), F.col("label").alias("_bl"))
-        jumped = (
-            join_unique(stepped, of_label, "label", "_bv", "inner", spread_by="v")
-            .select("v", F.least("label", "_bl").alias("label"))
-        ).checkpoint()
-        unchanged = (
-            jumped.join(labels.withColumnRenamed("label", "old"), on="v")
-            .filter(F.col("label") != F.col("old"))
-            .isEmpty()
-        )
-        labels = jumped
-        if unchanged:
-            return labels
-    raise RuntimeError(f"connected_components did not converge in {max_iterations} rounds")
+    links = (
+        edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("hi") > F.col("lo")))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        # A graph that a round leaves as it was is made of stars only.
+        seen = links.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("lo", "hi"))
+        ).first()
+        if seen == state or not seen[0]:
+            break
+        state = seen
+        links = _to_smallest(_to_smallest(links, True), False).checkpoint()
+    return vertices.select("v").distinct().join(links, F.col("v") == F.col("hi"), "left").select(
+        "v", F.coalesce("lo", "v").alias("label")
+    )
