@@ -14,16 +14,25 @@ from pyspark.sql.types import StructType
 
 from fleetlens.session import require_checkpoint_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 
     Cuts the lineage and computes an expensive scan once for several uses.
-    The files survive the loss of any executor.
+    The files survive the loss of any executor.  Shuffle files that only this
+    write needed are freed with it.
     """
-    path = f"{require_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{require_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES) if before is None else spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def corpus_table(spark: SparkSession, path: str, name: str) -> DataFrame:

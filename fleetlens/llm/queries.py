@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import corpus_table, tokenizer_file
 from fleetlens.llm.exact_dedup import exact_copies
+from fleetlens.llm.masked_lm import score, train
 from fleetlens.llm.near_dedup import near_copies
 from fleetlens.llm.packing import pack
 from fleetlens.llm.private_data import KINDS, private_spans
 from fleetlens.llm.quality_classifier import quality_scores
 from fleetlens.llm.quality_rules import judge
+from fleetlens.llm.repeated_text import without_repeats
 from fleetlens.llm.word_bpe import encode_and_decode
 
 
@@ -68,3 +70,15 @@ def personal_data(spark: SparkSession, path: str) -> DataFrame:
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Quality score of every document from the two-view classifier."""
     return quality_scores(corpus_table(spark, path, "documents"), corpus_table(spark, path, "labels"))
+
+
+def likelihoods(spark: SparkSession, path: str) -> DataFrame:
+    """Score of every document from a masked language model trained on all of them."""
+    docs = corpus_table(spark, path, "documents")
+    return score(docs, train(docs))
+
+
+def repeated_strings(spark: SparkSession, path: str) -> DataFrame:
+    """What stays of every document when strings of 100 bytes that occur earlier are removed."""
+    cut = without_repeats(corpus_table(spark, path, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
