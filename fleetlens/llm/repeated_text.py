@@ -135,7 +135,12 @@ def _strings(doc_ids: list, texts: list, places: list) -> list:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge sorted rows by their neighbours; the outer groups of a batch stay open."""
+    """Judge sorted rows by their neighbours.
+
+    A row with an equal one before it is settled.  In the outer groups of a
+    batch the first row of each surroundings stays open, as others may lie in
+    the next batch.
+    """
     for batch in batches:
         key, around = (batch.column(i).to_numpy() for i in range(2))
         if not len(key):
@@ -145,7 +150,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = np.cumsum(new_key) - 1
         open_ = (group == 0) | (group == group[-1])
         mixed = np.bincount(group, first)[group] > 1
-        state = np.where(open_, "open", np.where(~first, "repeated", np.where(mixed, "mixed", "")))
+        state = np.where(~first, "repeated", np.where(open_, "open", np.where(mixed, "mixed", "")))
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(state)], names=[*batch.schema.names, "state"]).filter(
             pa.array(state != "")
         )
