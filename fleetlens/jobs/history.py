@@ -9,16 +9,21 @@ session's shared store.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.plans import churn as C
 from fleetlens.plans import customers as CU
 from fleetlens.plans import ledger as L
 from fleetlens.plans import lifecycle as LC
 from fleetlens.plans import weekly as W
-from fleetlens.functions import parse_contract_date
+from fleetlens.functions import customer_segment, parse_contract_date
 from fleetlens.rules import PLACEHOLDER_COMPANY, SEGMENT_ALL
+from fleetlens.plans.renewals import ending_soon
+from fleetlens.rules import INTERNAL_KEYWORDS, TEMPORARY_KEYWORDS, TEMPORARY_NAMES
 from fleetlens.session import dataset_store
 from fleetlens.sources import tables
 from fleetlens.sources.stored import (
@@ -37,6 +42,38 @@ def _lifecycle(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFr
     return LC.vehicle_lifecycle(tables.fleet_registry(spark, path), as_of)
 
 
+def own_brand_history(
+    spark: SparkSession,
+    path: str,
+    internal_brands: tuple[str, ...] = ("렌터카",),
+    temporary_brands: tuple[str, ...] = ("에너지",),
+    temporary_names: tuple[str, ...] = ("태솔물류(주)",),
+    store: str | None = None,
+) -> DataFrame:
+    """Ledgers of all segments, and the stored churn list, with an operator's own brand names in the segment rules."""
+    rule = partial(
+        customer_segment,
+        internal_keywords=(*INTERNAL_KEYWORDS, *internal_brands),
+        temporary_keywords=(*TEMPORARY_KEYWORDS, *temporary_brands),
+        temporary_names=(*TEMPORARY_NAMES, *temporary_names),
+    )
+    lifecycle = LC.vehicle_lifecycle(tables.fleet_registry(spark, path), AS_OF, segment_of=rule)
+    out = f"{dataset_store(spark, path, store)}/own-brands"
+    write_churned(C.churned_customers(lifecycle), f"{out}/churned")
+    write_ledger(L.all_ledgers(lifecycle), f"{out}/ledger")
+    return read_ledger(spark, f"{out}/ledger")
+
+
+def fleet_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Vehicles of each segment and start month still in service after every further month."""
+    return LC.retention(_lifecycle(spark, path))
+
+
+def contracts_ending_soon(spark: SparkSession, path: str, as_of: dt.date = AS_OF, days: int = 90) -> DataFrame:
+    """Customers whose active vehicles have contracts ending soon, with the account owner."""
+    return ending_soon(tables.fleet_registry(spark, path), tables.sales_channels(spark, path), as_of, days)
+
+
 def contract_dates_parsed(spark: SparkSession, path: str) -> DataFrame:
     """Contract start and end dates parsed from the mixed-format texts, per registry line."""
     reg = tables.fleet_registry(spark, path)
@@ -118,9 +155,11 @@ def churned_customers_build(spark: SparkSession, path: str, store: str | None =
 
 
 def churned_list_reload(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
-    """Reload the stored churned-customer list (building it first for this input)."""
-    churned_customers_build(spark, path, store)
-    return read_churned(spark, _churned_path(spark, path, store))
+    """Reload the stored churned-customer list; it is built only when this input has none yet."""
+    try:
+        return read_churned(spark, _churned_path(spark, path, store))
+    except AnalysisException:
+        return churned_customers_build(spark, path, store)
 
 
 def churn_per_month(spark: SparkSession, path: str) -> DataFrame:
@@ -173,9 +212,14 @@ def ledger_trend_slice(
     metric: str = "installs",
     store: str | None = None,
 ) -> DataFrame:
-    """Year slice of one stored segment ledger (building the ledgers first for this input)."""
-    fleet_ledger_build(spark, path, store)
-    return L.trend_slice(read_ledger(spark, _ledger_path(spark, path, store), segment), from_year, to_year, metric)
+    """Year slice of one stored segment ledger; ledgers are built only when this input has none yet."""
+    out = _ledger_path(spark, path, store)
+    try:
+        ledger = read_ledger(spark, out, segment)
+    except AnalysisException:
+        fleet_ledger_build(spark, path, store)
+        ledger = read_ledger(spark, out, segment)
+    return L.trend_slice(ledger, from_year, to_year, metric)
 
 
 def segment_reconciliation(spark: SparkSession, path: str) -> DataFrame:
@@ -206,6 +250,7 @@ def customer_identity_groups(spark: SparkSession, path: str) -> DataFrame:
 
 def snapshot_registry_gap(spark: SparkSession, path: str, curr_week: dt.date = GAP_WEEK) -> DataFrame:
     """Reported weekly units against active installed vehicles with a plate, per customer."""
-    week = W.week_rows(W.ingest_exports(tables.weekly_units(spark, path)), curr_week)
+    lines = tables.weekly_units(spark, path).filter(F.col("week_start") == curr_week)
+    week = W.week_rows(W.ingest_exports(lines), curr_week)
     return CU.snapshot_registry_gap(week, _lifecycle(spark, path))
 

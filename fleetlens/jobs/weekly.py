@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.plans import weekly as W
 from fleetlens.session import dataset_store
@@ -25,7 +26,9 @@ def _ingested(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _two_weeks(spark: SparkSession, path: str, prev_week: dt.date, curr_week: dt.date):
-    ing = _ingested(spark, path)
+    # A file reports one week, so other weeks can go before its edge lines are looked for.
+    lines = tables.weekly_units(spark, path).filter(F.col("week_start").isin(prev_week, curr_week))
+    ing = W.ingest_exports(lines)
     return W.week_rows(ing, curr_week), W.week_rows(ing, prev_week)
 
 

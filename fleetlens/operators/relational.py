@@ -55,15 +55,22 @@ def with_total(
 ) -> DataFrame:
     """Aggregate per ``keys`` and add one grand-total row, without subtotals.
 
-    One pass with grouping sets ``(keys)`` and ``()``; the total row carries
-    null keys and ``is_total = true``, so a null group is never confused with
-    it.  Null keys should be filtered out first when they must not count.
+    ``aggs`` are counts and sums.  The total is summed from the grouped rows
+    and is there for an empty input too, with counts of 0 and null sums.  It
+    carries null keys and ``is_total = true``, so a null group is never
+    confused with it.  Null keys should be filtered out first when they must
+    not count.
     """
     k = _cols(keys)
-    out = df.groupingSets([[F.col(c) for c in k], []], *k).agg(
-        *aggs, F.grouping_id().alias("_gid")
+    groups = df.groupBy(*k).agg(*aggs)
+    measures = [f for f in groups.schema.fields if f.name not in k]
+    # Only counts can't be null.
+    sums = [F.sum(f.name) if f.nullable else F.coalesce(F.sum(f.name), F.lit(0)) for f in measures]
+    total = groups.agg(*[s.cast(f.dataType).alias(f.name) for s, f in zip(sums, measures)])
+    names = [f.name for f in measures]
+    return groups.select(*k, F.lit(False).alias(total_flag), *names).union(
+        total.select(*[F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in k], F.lit(True).alias(total_flag), *names)
     )
-    return out.select(*k, (F.col("_gid") != 0).alias(total_flag), *[a for a in out.columns if a not in k and a != "_gid"])
 
 
 def trim_edge_rows(df: DataFrame, by: str = "source_file", order_by: str = "row_no") -> DataFrame:

@@ -82,7 +82,8 @@ def ledger_from_flows(flows: DataFrame, segments: Sequence[str], all_months: boo
 
     Months are those with an install row; with ``all_months`` months with
     only removals are kept too.  The total row counts every install and
-    removal (removal-only months included) and has no running size.
+    removal (removal-only months included) and has no running size; a segment
+    without any rows has one too.
     """
     seg = _segment_flows(flows, segments)
     months = seg if all_months else seg.filter(F.col("install_rows") > 0)
@@ -93,8 +94,10 @@ def ledger_from_flows(flows: DataFrame, segments: Sequence[str], all_months: boo
         F.sum(net).over(running).cast("long").alias("cumulative"),
         F.lit(False).alias("is_total"),
     )
-    totals = seg.groupBy("segment").agg(
-        F.sum("installs").cast("long").alias("installs"), F.sum("removals").cast("long").alias("removals")
+    asked = flows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, segments))).alias("segment"))
+    sums = seg.groupBy("segment").agg(F.sum("installs").alias("installs"), F.sum("removals").alias("removals"))
+    totals = asked.join(sums, "segment", "left").select(
+        "segment", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("installs", "removals")]
     )
     total_rows = totals.select(
         "segment", F.lit(None).cast("string").alias("month"), "installs", "removals",

@@ -10,8 +10,9 @@ and excluded from history counts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import (
@@ -77,9 +78,13 @@ def vehicle_lifecycle(
     as_of: dt.date = DEFAULT_AS_OF,
     placeholder: str = PLACEHOLDER_COMPANY,
     plate_tokens: tuple[str, ...] = PLATE_TOKENS_FULL,
+    segment_of: Callable[[Column], Column] = customer_segment,
 ) -> DataFrame:
     """The vehicle history table (see module docstring).
 
+    ``segment_of`` gives a customer name's segment; pass other rules to take
+    an operator's own brand names into account.
+
     ``as_of`` is the extraction date, carried as a label; it filters nothing.
     """
     dated = with_contract_dates(registry)
@@ -90,7 +95,7 @@ def vehicle_lifecycle(
         "row_no",
         company.alias("company"),
         "biz_no",
-        customer_segment(company).alias("segment"),
+        segment_of(company).alias("segment"),
         "car_id",
         clean_plate("plate", plate_tokens).alias("plate_clean"),
         "in_use",
@@ -187,3 +192,28 @@ def install_lag_quantiles(lifecycle: DataFrame, accuracy: int = 10000) -> DataFr
         F.col("_q")[0].alias("p50_lag_days"),
         F.col("_q")[1].alias("p90_lag_days"),
     )
+
+
+def retention(lifecycle: DataFrame, until: str = "202408") -> DataFrame:
+    """Vehicles of each segment and start month still in service after every further month.
+
+    A cohort has one row per whole month from its start to ``until``, also
+    where nothing was retired.  Retired vehicles count until the month before
+    their end month; rows without the months or status this needs are left out.
+    """
+    def months(c: str | Column) -> Column:
+        return F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 5, 2).cast("int")
+
+    known = installed_only(lifecycle).filter(
+        F.col("start_month").isNotNull() & ((F.col("in_use") == 1) | ((F.col("in_use") == 0) & F.col("end_month").isNotNull()))
+    )
+    stay = F.when(F.col("in_use") == 0, F.greatest(months("end_month") - months("start_month"), F.lit(0)))
+    counts = known.groupBy("segment", "start_month", stay.alias("age")).agg(F.count(F.lit(1)).alias("gone"))
+    cohorts = counts.groupBy("segment", "start_month").agg(F.sum("gone").alias("vehicles"))
+    span = months(F.lit(until)) - months("start_month")
+    ages = cohorts.filter(span >= 0).withColumn("age", F.explode(F.sequence(F.lit(0), span)))
+    so_far = Window.partitionBy("segment", "start_month").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    in_service = F.col("vehicles") - F.sum(F.coalesce("gone", F.lit(0))).over(so_far)
+    return ages.join(counts, ["segment", "start_month", "age"], "left").select(
+        "segment", "start_month", "age", "vehicles", in_service.alias("in_service")
+    ).withColumn("retention", F.col("in_service") / F.col("vehicles"))

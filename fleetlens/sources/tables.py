@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.schemas import TABLES, conform
+from fleetlens.schemas import TABLES, SchemaMismatch, conform
 
 
 def table_path(path: str, name: str) -> str:
@@ -31,7 +31,11 @@ def fleet_registry(spark: SparkSession, path: str) -> DataFrame:
 
 def weekly_units(spark: SparkSession, path: str) -> DataFrame:
     """The weekly unit-count export lines."""
-    return read_table(spark, path, "weekly_units")
+    found = spark.read.parquet(table_path(path, "weekly_units"))
+    extra = set(found.columns) - set(TABLES["weekly_units"].fieldNames())
+    if extra:
+        raise SchemaMismatch(f"weekly_units: exports are wider than the fifteen report columns: {sorted(extra)}")
+    return conform(found, TABLES["weekly_units"], "weekly_units")
 
 
 def sales_channels(spark: SparkSession, path: str) -> DataFrame:

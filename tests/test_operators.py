@@ -324,3 +324,20 @@ def test_report_helpers(spark):
     assert ordered == [("202301", "c"), ("202301", None), ("202302", "b"), (None, "a")]
     totals = with_total(df, ["end_month"], [F.count("company").alias("n")])
     assert sorted((r.end_month or "", r.n) for r in drop_total(totals).collect()) == [("", 1), ("202301", 1), ("202302", 1)]
+
+
+def test_connected_components_follow_long_chains_in_any_order(spark):
+    import random
+
+    falling = [1, *range(200, 1, -1)]
+    shuffled = random.Random(3).sample(range(1, 201), 200)
+    for chain in (falling, shuffled):
+        vertices = spark.createDataFrame([(v,) for v in chain], "v long")
+        edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+        assert {r.label for r in connected_components(vertices, edges).collect()} == {1}
+
+
+def test_with_total_has_a_total_for_empty_input(spark):
+    empty = spark.createDataFrame([], "k string, x long")
+    got = with_total(empty, "k", [F.count("x").alias("n"), F.sum("x").alias("s")]).collect()
+    assert [tuple(r) for r in got] == [(None, True, 0, None)]
