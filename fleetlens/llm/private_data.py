@@ -199,13 +199,14 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where present, follows the new text.
     """
-    spans = private_spans(docs).filter(F.size("spans") > 0).toDF("_span_id", "_spans")
-    joined = docs.join(spans, docs["doc_id"] == F.col("_span_id"), "left").drop("_span_id")
+    spans = private_spans(docs).filter(F.size("spans") > 0)
 
     @F.pandas_udf("string")
     def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_without(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(replace("text", "_spans"))
-    out = joined.withColumn("text", text).drop("_spans")
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+    text = F.when(spans["spans"].isNull(), docs["text"]).otherwise(replace(docs["text"], spans["spans"]))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.join(spans, docs["doc_id"] == spans["doc_id"], "left").select(
+        *[new[c].alias(c) if c in new else docs[c] for c in docs.columns]
+    )
