@@ -144,15 +144,22 @@ def _matrix(rows: list) -> np.ndarray:
     return np.array(rows, float).reshape(len(rows), -1)
 
 
+def _sample(rows: DataFrame, size: int) -> pd.DataFrame:
+    """Up to ``size`` rows, those whose id has the lowest hash."""
+    # A little more than needed passes the filter, so no task sends its own ``size`` rows.
+    part = min(1.0, (1.2 * size + 1000) / max(rows.count(), 1))
+    low = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    return rows.filter(low < int(part * (1 << 30))).orderBy(low, "doc_id").limit(size).toPandas()
+
+
 def train(views: DataFrame, labels: DataFrame) -> CoTrained | None:
     """Fit on a bounded sample, chosen by a hash of the id; None without labels of both kinds."""
     known = labels.filter("quality is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("quality").alias("quality"))
     pool = views.join(known, F.col("doc_id") == F.col("_id"), "left")
-    order = F.xxhash64("doc_id")
-    sample = pool.filter("quality is not null").orderBy(order, "doc_id").limit(LABELLED).toPandas()
+    sample = _sample(pool.filter("quality is not null"), LABELLED)
     if sample.quality.nunique() < 2:
         return None
-    others = pool.filter("quality is null").orderBy(order, "doc_id").limit(UNLABELLED).toPandas()
+    others = _sample(pool.filter("quality is null"), UNLABELLED)
     width = [len(sample.content[0]), len(sample.page[0])]
     free = [np.array(others[c].tolist(), float).reshape(len(others), w) for c, w in zip(("content", "page"), width)]
     return CoTrained.fit([_matrix(sample.content.tolist()), _matrix(sample.page.tolist())], sample.quality.to_numpy(float), free)

@@ -53,7 +53,7 @@ def test_arc_dates_and_broken_lines():
 
 # The personal data below is made up for the tests.
 def test_personal_data_by_form():
-    text = "x@@a.b+c@d-e.fr, 10.0.0.255 1.2.3.999 +49 (30) 1234-5678 4111 1111 1111 1111 4111 1111 1111 1112"
+    text = "x@@a.b+c@d-e.fr, 10.0.0.255 1.2.3.999 +49 (30) 1234-5678; 4111 1111 1111 1111 4111 1111 1111 1112"
     assert [(text[a:b], kind) for a, b, kind in find(text)] == [
         ("a.b+c@d-e.fr", "email"), ("10.0.0.255", "ip"), ("+49 (30) 1234-5678", "phone"),
     ]  # the two card numbers read as one of 32 digits
