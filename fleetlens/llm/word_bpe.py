@@ -13,6 +13,7 @@ Decoding looks every id up in one table of token texts with their offsets.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from fleetlens.llm.common import byte_alphabet, map_documents
 
 _END = "Ā"  # marks the end of a word; no byte maps to it
-_REMEMBERED = 400_000  # words kept with their ids, per task process
+_REMEMBERED = 500_000  # entries of each half of the memory of encoded pieces, per task process
 # White space to Python's split(), but not to the vocabulary's own rules.
 _ODD_SPACES = "\x1c\x1d\x1e\x1f"
 
@@ -51,7 +52,7 @@ class WordBpe:
         for token, number in self.vocab.items():
             word_end = token.endswith("</w>")
             key = (token[:-4] if word_end else token).translate(alphabet) + _END * word_end
-            self.automaton.add_word(key, (len(key), number))
+            self.automaton.add_word(key, (len(key) - 1, number))
         self.automaton.make_automaton()
 
         self.merged: dict[tuple[int, int], int] = {}
@@ -62,7 +63,6 @@ class WordBpe:
             self.merged[pair] = whole
             self.parts.setdefault(whole, pair)
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.seen: dict[str, list[int]] = {}
 
         names = sorted([*self.vocab.items(), *self.special.items()], key=lambda x: x[1])
         texts = [(name + " ").encode() for name, _ in names]
@@ -102,55 +102,48 @@ class WordBpe:
         """Ids of one word, given as lower-case text."""
         key = word.encode().decode("latin-1") + _END
         starts: list[list[tuple[int, int]]] = [[] for _ in key]
-        for last, (length, number) in self.automaton.iter(key):
-            starts[last + 1 - length].append((number, last + 1))
+        for last, match in self.automaton.iter(key):
+            starts[last - match[0]].append(match)
+        fitting = self.compatible.get
         ids: list[int] = []
         back: list[tuple[int, int]] = []
         dead = set()
-        at, choice = 0, len(starts[0]) - 1
-        while at < len(key):
+        at, end, before = 0, len(key), None
+        choice = len(starts[0])
+        while at < end:
             options = starts[at]
-            while choice >= 0:
-                number, end = options[choice]
-                if end not in dead and (not ids or self.fits(ids[-1], number)):
-                    break
+            while choice:
                 choice -= 1
-            if choice >= 0:
-                ids.append(number)
-                back.append((at, choice))
-                at = end
-                choice = len(starts[at]) - 1 if at < len(key) else 0
+                longer, number = options[choice]
+                following = at + longer + 1
+                if following in dead:
+                    continue
+                if before is None:
+                    break
+                fits = fitting((before, number))
+                if fits or fits is None and self.fits(before, number):
+                    break
             else:
                 dead.add(at)
                 at, choice = back.pop()
                 ids.pop()
-                choice -= 1
+                before = ids[-1] if ids else None
+                continue
+            ids.append(number)
+            back.append((at, choice))
+            at, before = following, number
+            if at < end:
+                choice = len(starts[at])
         return ids
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        # Character by character: lower-casing a whole text would treat a final sigma differently.
-        lowered = "".join([c.lower() for c in unicodedata.normalize("NFC", piece)])
-        ids: list[int] = []
-        for word in self.words.findall(lowered):
-            known = self.seen.get(word)
-            if known is None:
-                known = self.encode_word(word)
-                if len(word) <= 64:
-                    if len(self.seen) >= _REMEMBERED:
-                        self.seen.clear()
-                    self.seen[word] = known
-            ids += known
-        return ids
-
-    def encode_piece(self, piece: str) -> bytes:
-        """Ids, as 32-bit numbers, of a text without plain white space inside."""
-        ids: list[int] = []
-        for part in self.specials.split(piece) if self.specials and "<" in piece else [piece]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                ids += self._encode_piece(part)
-        return np.array(ids, np.int32).tobytes()
+    def split_words(self, piece: str) -> list[str]:
+        """Lower-case words of a text without special tokens."""
+        if piece.isascii():
+            lowered = piece.lower()
+        else:
+            # Character by character: lower-casing a whole text would treat a final sigma differently.
+            lowered = "".join([c.lower() for c in unicodedata.normalize("NFC", piece)])
+        return [lowered] if lowered.isalpha() else self.words.findall(lowered)
 
     def decode(self, ids: np.ndarray) -> str:
         """Token texts of ``ids`` joined by one space."""
@@ -164,30 +157,48 @@ class WordBpe:
 
 
 class _Pieces(dict):
-    """Ids of every piece between white space met so far, up to a limit."""
+    """Ids, as the bytes of 32-bit numbers, of the pieces between white space met so far.
+
+    When it is full, its entries move to ``older`` and those used again come
+    back from there, so frequent pieces are never encoded anew.
+    """
 
     def __init__(self, bpe: WordBpe) -> None:
         super().__init__()
         self.bpe = bpe
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.bpe.encode_piece(piece)
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
         if len(piece) <= 64:
             if len(self) >= _REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
+    def encode(self, piece: str) -> bytes:
+        bpe = self.bpe
+        if "<" in piece and bpe.specials and bpe.specials.search(piece):
+            return b"".join(
+                array("i", [bpe.special[part]]).tobytes() if part in bpe.special else self[part]
+                for part in bpe.specials.split(piece)
+                if part
+            )
+        words = bpe.split_words(piece)
+        if len(words) == 1:
+            return array("i", bpe.encode_word(words[0])).tobytes()
+        return b"".join(map(self.__getitem__, words))
+
 
 @lru_cache(maxsize=2)
-def _loaded(definition: str) -> tuple[WordBpe, _Pieces]:
-    bpe = WordBpe(definition)
-    return bpe, _Pieces(bpe)
+def _loaded(definition: str) -> _Pieces:
+    return _Pieces(WordBpe(definition))
 
 
-def encode(text: str | None, definition: str) -> np.ndarray:
-    """Ids of a whole text; null counts as empty."""
-    _, pieces = _loaded(definition)
+def _encode(text: str | None, pieces: _Pieces) -> np.ndarray:
     text = text or ""
     if any(c in text for c in _ODD_SPACES):
         split = regex.split(r"[^\S\x1c-\x1f]+", text)
@@ -196,6 +207,11 @@ def encode(text: str | None, definition: str) -> np.ndarray:
     return np.frombuffer(b"".join(map(pieces.__getitem__, split)), np.int32)
 
 
+def encode(text: str | None, definition: str) -> np.ndarray:
+    """Ids of a whole text; null counts as empty."""
+    return _encode(text, _loaded(definition))
+
+
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     """Token ids of every text and the text they decode to.
 
@@ -206,8 +222,8 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def work(doc_ids: list, texts: list) -> list:
-        bpe, _ = _loaded(shared.value)
-        ids = [encode(text, shared.value) for text in texts]
-        return [doc_ids, ids, [bpe.decode(x) for x in ids]]
+        pieces = _loaded(shared.value)
+        ids = [_encode(text, pieces) for text in texts]
+        return [doc_ids, ids, [pieces.bpe.decode(x) for x in ids]]
 
     return map_documents(docs, ["doc_id", "text"], work, "doc_id long, ids array<int>, decoded string")
