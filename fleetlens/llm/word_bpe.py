@@ -93,7 +93,7 @@ class WordBpe:
                     built, left = left, self.parts[left][1]
                 else:
                     built, right = right + 1, self.parts[right][0]
-            if len(self.compatible) > 4_000_000:
+            if len(self.compatible) > 1_000_000:
                 self.compatible.clear()
             self.compatible[pair] = known
         return known
