@@ -32,7 +32,7 @@ def _run(spark: SparkSession, path: str, start: dt.date, materialize: bool = Fal
     session's shared checkpoint folder: deduplication and card joins run once
     and a lost executor does not send the lists back to the raw registry.
     """
-    latest = I.latest_vehicles(tables.fleet_registry(spark, path))
+    latest = I.latest_vehicles(tables.fleet_registry(spark, path).select(*I.INTAKE_COLUMNS))
     if materialize:
         latest = latest.checkpoint()
     cards = I.card_index(tables.fuel_card_list(spark, path), tables.toll_card_list(spark, path))
@@ -127,11 +127,15 @@ def monthly_intake_report(
 ) -> DataFrame:
     """Run the monthly intake: store the intake list and its audit lists, return the list."""
     run = _run(spark, path, start, materialize=True)
-    out = f"{dataset_store(spark, path, store)}/intake/{start.isoformat()}"
+    return store_intake(run, f"{dataset_store(spark, path, store)}/intake/{start.isoformat()}")
+
+
+def store_intake(run: I.MonthlyIntake, out: str) -> DataFrame:
+    """Store the intake list and its two audit lists under ``out``; returns the stored intake list."""
     write_table(run.to_review.select("car_id", "row_no", "company", "biz_no", "created_at"), f"{out}/to_review")
     write_table(run.plate_conflicts.select("car_id", "row_no", "plate", "plate_clean"), f"{out}/plate_conflicts")
     write_table(run.report, f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return run.report.sparkSession.read.parquet(f"{out}/report")
 
 
 def intake_missing_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:

@@ -36,6 +36,12 @@ from fleetlens.rules import (
 
 DEFAULT_START = dt.date(2024, 7, 1)
 
+# The registry columns that the intake and its audits use.
+INTAKE_COLUMNS = (
+    "row_no", "car_id", "company", "biz_no", "rp_code", "contract_no", "plate", "model", "fuel_type",
+    "service_name", "data_server", "in_use", "device_id", "service_type", "created_at", "installed_at",
+)
+
 REPORT_COLUMNS = (
     "company", "biz_no", "rp_code", "contract_no", "car_id", "plate", "model", "fuel_type",
     "created_at", "installed_at", "device_id", "service_name", "data_server", "channel", "owner", "lead_source",
@@ -139,12 +145,15 @@ def flag_fleet(
     cards: DataFrame,
     start: dt.date,
     tokens: Sequence[str] = PLATE_TOKENS_SHORT,
+    fuel_values: Sequence[str] = VALID_FUEL_CARDS,
+    toll_values: Sequence[str] = VALID_TOLL_CARDS,
 ) -> DataFrame:
     """One row per latest vehicle with its cards and the monthly audit flags.
 
     Adds ``plate_clean``, ``fuel_card``, ``toll_card``, ``valid``,
     ``to_review``, ``plate_conflict`` (valid and clashing) and ``clean``
     (valid and not clashing).  Every audit list is a filter of this table.
+    ``fuel_values`` and ``toll_values`` are the card kinds that make a vehicle valid.
 
     Cards are found by cleaned plate, so a vehicle's cards, and with them
     whether its cards make it valid, depend only on its cleaned plate.  The
@@ -165,13 +174,13 @@ def flag_fleet(
     )
     c = cards.select(F.col("plate").alias("_card_plate"), "fuel_card", "toll_card")
     keyed = per_plate.join(c, per_plate["_pk"].eqNullSafe(c["_card_plate"]), "left")
-    card_ok = _is("fuel_card", VALID_FUEL_CARDS) | _is("toll_card", VALID_TOLL_CARDS)
+    card_ok = _is("fuel_card", fuel_values) | _is("toll_card", toll_values)
     keyed = keyed.select(
         "_pk", "_rows", "fuel_card", "toll_card",
         F.when(card_ok, F.col("_active")).otherwise(F.col("_active_linked")).alias("_shared"),
     )
     joined = join_unique(v, keyed, "plate_clean", "_pk", "left", spread_by="row_no", left_counts="_rows")
-    with_flags = joined.withColumns({"valid": is_valid(), "to_review": needs_review(start)})
+    with_flags = joined.withColumns({"valid": is_valid(fuel_values, toll_values), "to_review": needs_review(start)})
     already_clean = F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False))
     conflict = F.col("valid") & (F.col("_shared") > 1) & ~already_clean
     return (

@@ -70,9 +70,13 @@ SALES_CHANNELS = _struct(
 FUEL_CARD_LIST = _struct(("row_no", _L), ("card_no", _S), ("plate", _S), ("fuel_card", _S))
 TOLL_CARD_LIST = _struct(("row_no", _L), ("card_no", _S), ("plate", _S), ("toll_card", _S))
 MANUAL_UNITS = _struct(("row_no", _L), ("company", _S), ("units", _L))
+EXPORT_WORKBOOKS = _struct(
+    ("file_no", _L), ("kind", _S), ("source_file", _S), ("exported_at", _TS), ("content", T.BinaryType())
+)
 
 TABLES: dict[str, T.StructType] = {
     "fleet_registry": FLEET_REGISTRY,
+    "export_workbooks": EXPORT_WORKBOOKS,
     "weekly_units": WEEKLY_UNITS,
     "sales_channels": SALES_CHANNELS,
     "fuel_card_list": FUEL_CARD_LIST,

@@ -8,6 +8,7 @@ filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.schemas import TABLES, SchemaMismatch, conform
 
@@ -56,3 +57,8 @@ def toll_card_list(spark: SparkSession, path: str) -> DataFrame:
 def manual_units(spark: SparkSession, path: str) -> DataFrame:
     """Unit counts entered by hand."""
     return read_table(spark, path, "manual_units")
+
+
+def export_workbooks(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Uploaded workbooks of one kind: ``weekly``, ``registry``, ``fuel_card`` or ``toll_card``."""
+    return read_table(spark, path, "export_workbooks").filter(F.col("kind") == kind)

@@ -43,7 +43,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 def test_week_filter_reaches_the_scan(spark, data_root):
     plan = _plan(weekly.weekly_compare(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(week_start), EqualTo(week_start" in plan
+    scans = [line for line in plan.splitlines() if line.startswith("PushedFilters:") or " PushedFilters:" in line]
+    assert len(scans) == plan.count("ReadSchema:") > 0
+    assert all("In(week_start, [2024-07-22,2024-07-29])" in scan for scan in scans)
+    for week in ("2024-07-22", "2024-07-29"):
+        assert any(f"EqualTo(week_start,{week})" in scan for scan in scans)
 
 
 def test_keep_last_is_a_partial_top1(spark, data_root):
