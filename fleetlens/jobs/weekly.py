@@ -25,6 +25,10 @@ def _ingested(spark: SparkSession, path: str) -> DataFrame:
     return W.ingest_exports(tables.weekly_units(spark, path))
 
 
+def _history(spark: SparkSession, path: str) -> DataFrame:
+    return W.movement_history(_ingested(spark, path), tables.weekly_units(spark, path))
+
+
 def _two_weeks(spark: SparkSession, path: str, prev_week: dt.date, curr_week: dt.date):
     # A file reports one week, so other weeks can go before its edge lines are looked for.
     lines = tables.weekly_units(spark, path).filter(F.col("week_start").isin(prev_week, curr_week))
@@ -135,17 +139,17 @@ def weekly_unmatched_customers(
 
 def weekly_movement_history(spark: SparkSession, path: str) -> DataFrame:
     """Week-over-week comparison for every consecutive pair of weeks."""
-    return W.movement_history(_ingested(spark, path))
+    return _history(spark, path)
 
 
 def weekly_list_counts_history(spark: SparkSession, path: str) -> DataFrame:
     """New, expanded and contracted customer counts for every week."""
-    return W.list_counts_history(W.movement_history(_ingested(spark, path)))
+    return W.list_counts_history(_history(spark, path))
 
 
 def weekly_channel_trend(spark: SparkSession, path: str) -> DataFrame:
     """Installs and removals per sales channel for every week."""
-    return W.channel_trend(W.movement_history(_ingested(spark, path)), tables.sales_channels(spark, path))
+    return W.channel_trend(_history(spark, path), tables.sales_channels(spark, path))
 
 
 def weekly_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:

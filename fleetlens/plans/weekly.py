@@ -224,13 +224,17 @@ def channel_movement(report: DataFrame) -> DataFrame:
     return with_total(report, ["channel"], sums)
 
 
-def movement_history(ingested: DataFrame) -> DataFrame:
+def movement_history(ingested: DataFrame, exported: DataFrame | None = None) -> DataFrame:
     """Week-over-week comparison for every week whose previous week is present.
 
+    A week is present when ``exported``, the lines before cleaning, has any
+    line of it, even if no line is left in ``ingested``.  Without
+    ``exported``, the cleaned lines decide.
+
     One equi-join on (previous week, company) compares all consecutive weeks
     at once; weeks are never looped over on the driver.
     """
-    weeks = ingested.select(F.col("week_start").alias("_w")).distinct()
+    weeks = (ingested if exported is None else exported).select(F.col("week_start").alias("_w")).distinct()
     curr = ingested.join(weeks, F.date_sub(ingested["week_start"], 7) == weeks["_w"], "left_semi")
     prev = ingested.select("company", "units", F.col("week_start").alias("_prev_week"))
     c = curr.select("week_start", "company", "rp_code", "biz_no", "units")

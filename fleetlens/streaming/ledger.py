@@ -3,11 +3,10 @@
 Every arriving registry row is one lifecycle row (a repeated ``car_id`` is a
 further row, not a replacement).  A streaming aggregation keeps installs and
 removals per (segment, month) in the state store, which makes the counts
-exactly-once across restarts.  In update mode each micro-batch emits the new
-totals of the (segment, month) keys it touched; they replace those keys in a
-small counts table (segments x calendar months), and the ledgers of the
-touched segments and of ``all`` are recomputed from it and stored, replacing
-only those segments.
+exactly-once across restarts.  Each micro-batch emits all totals (segments
+times calendar months, however many rows arrived) and rewrites the stored
+ledgers from them alone.  Nothing stored is read back, so a batch repeated
+after a crash gives the same ledgers.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.plans.ledger import ledger_from_flows, monthly_flows
 from fleetlens.plans.lifecycle import DEFAULT_AS_OF, vehicle_lifecycle
@@ -23,33 +21,20 @@ from fleetlens.rules import SEGMENT_ALL
 from fleetlens.schemas import FLEET_REGISTRY
 from fleetlens.session import require_checkpoint_dir
 from fleetlens.sources.stored import write_ledger
-from fleetlens.streaming.common import path_exists, per_batch, run_to_completion
+from fleetlens.streaming.common import per_batch, run_to_completion
 
-FLOW_KEYS = ("segment", "month")
+SEGMENTS = (SEGMENT_ALL, "external", "internal", "temporary")
 
 
-def apply_flow_updates(updates: DataFrame, counts_path: str, ledger_path: str) -> None:
-    """Replace updated (segment, month) totals and rewrite the touched segment ledgers."""
-    spark = updates.sparkSession
-    if path_exists(spark, counts_path):
-        stored = spark.read.schema(updates.schema).parquet(counts_path)
-        counts = stored.join(updates.select(*FLOW_KEYS), list(FLOW_KEYS), "left_anti").unionByName(updates)
-    else:
-        counts = updates
-    # Reliable checkpoint: the counts table is replaced below while it is read here.
-    counts = counts.checkpoint()
-    counts.write.mode("overwrite").parquet(counts_path)
-    touched = updates.select("segment").distinct()
-    segments = touched.unionByName(spark.createDataFrame([(SEGMENT_ALL,)], "segment string"))
-    ledgers = ledger_from_flows(counts, [SEGMENT_ALL, "external", "internal", "temporary"])
-    write_ledger(ledgers.join(segments, "segment", "left_semi"), ledger_path)
+def store_ledgers(flows: DataFrame, ledger_path: str) -> None:
+    """Replace every segment's ledger with the one that the totals ``flows`` give."""
+    write_ledger(ledger_from_flows(flows, SEGMENTS), ledger_path)
 
 
 def start_ledger_stream(
     spark: SparkSession,
     source: str,
     ledger_path: str,
-    counts_path: str,
     checkpoint: str,
     as_of: dt.date = DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
@@ -61,13 +46,8 @@ def start_ledger_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     flows = monthly_flows(vehicle_lifecycle(reader.parquet(source), as_of))
     writer = (
-        flows.select(*FLOW_KEYS, "install_rows", "installs", "removals")
-        .writeStream.outputMode("update")
-        .foreachBatch(per_batch(lambda df: apply_flow_updates(df, counts_path, ledger_path)))
+        flows.select("segment", "month", "install_rows", "installs", "removals")
+        .writeStream.outputMode("complete")
+        .foreachBatch(per_batch(lambda df: store_ledgers(df, ledger_path)))
     )
     return run_to_completion(writer, checkpoint)
-
-
-def stored_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """The (segment, month) counts behind the stored ledgers."""
-    return spark.read.parquet(counts_path).orderBy(*[F.col(k) for k in FLOW_KEYS])

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from fleetlens.plans import ledger as L
 from fleetlens.plans import weekly as W
 from fleetlens.plans.lifecycle import vehicle_lifecycle
 from fleetlens.schemas import FLEET_REGISTRY, WEEKLY_UNITS
 from fleetlens.sources import read_ledger
+from fleetlens.streaming import ledger as ledger_stream
 from fleetlens.streaming.current_vehicles import read_current_vehicles, start_current_vehicles
 from fleetlens.streaming.ledger import start_ledger_stream
 from fleetlens.streaming.weekly import read_weekly_history, start_weekly_stream
@@ -59,20 +62,44 @@ def test_current_vehicles_upsert_across_restarts(spark, tmp_path):
 
 def test_ledger_stream_equals_batch_ledger(spark, tmp_path):
     landing = str(tmp_path / "landing")
-    out, counts, ckpt = (str(tmp_path / n) for n in ("ledger", "counts", "ckpt"))
+    out, ckpt = (str(tmp_path / n) for n in ("ledger", "ckpt"))
     _registry_rows(spark, WAVE_1).coalesce(1).write.parquet(landing, mode="append")
-    start_ledger_stream(spark, landing, out, counts, ckpt)
+    start_ledger_stream(spark, landing, out, ckpt)
     _registry_rows(spark, WAVE_2).coalesce(1).write.parquet(landing, mode="append")
-    start_ledger_stream(spark, landing, out, counts, ckpt)
+    start_ledger_stream(spark, landing, out, ckpt)
     streamed = sorted((tuple(r) for r in read_ledger(spark, out).collect()), key=repr)
     batch_rows = _registry_rows(spark, WAVE_1 + WAVE_2)
     expected = sorted((tuple(r) for r in L.all_ledgers(vehicle_lifecycle(batch_rows)).collect()), key=repr)
     assert streamed == expected
     # A restart with no new files counts nothing twice.
-    start_ledger_stream(spark, landing, out, counts, ckpt)
+    start_ledger_stream(spark, landing, out, ckpt)
     assert sorted((tuple(r) for r in read_ledger(spark, out).collect()), key=repr) == expected
 
 
+def test_ledger_stream_survives_a_crash_around_its_write(spark, tmp_path, monkeypatch):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "ledger", "ckpt"))
+    _registry_rows(spark, WAVE_1).coalesce(1).write.parquet(landing, mode="append")
+    start_ledger_stream(spark, landing, out, ckpt)
+    _registry_rows(spark, WAVE_2).coalesce(1).write.parquet(landing, mode="append")
+    write = ledger_stream.write_ledger
+
+    def crash_before(ledger, path):
+        raise RuntimeError("made-up crash before the write")
+
+    def crash_after(ledger, path):
+        write(ledger, path)
+        raise RuntimeError("made-up crash after the write")
+
+    for crash in (crash_before, crash_after):
+        monkeypatch.setattr(ledger_stream, "write_ledger", crash)
+        with pytest.raises(Exception, match="made-up crash"):
+            start_ledger_stream(spark, landing, out, ckpt)
+    monkeypatch.setattr(ledger_stream, "write_ledger", write)
+    start_ledger_stream(spark, landing, out, ckpt)
+    expected = L.all_ledgers(vehicle_lifecycle(_registry_rows(spark, WAVE_1 + WAVE_2))).collect()
+    assert sorted(map(repr, map(tuple, read_ledger(spark, out).collect()))) == sorted(map(repr, map(tuple, expected)))
+
+
 def _export(spark, name, week, exported, lines, first_row):
     rows = [(None,) * 3 + (None,) * 12]  # blank first line
     rows += [(c, "RP", "100-00-00001", u) + (None,) * 11 for c, u in lines]
