@@ -76,6 +76,16 @@ def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(wanted, docs["doc_id"] == wanted["_keep_id"], "left_semi")
 
 
+def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` without the documents that ``verdicts`` (``doc_id``, ``kept``) rejects, all columns unchanged.
+
+    A doc_id with several verdicts goes only if all of them reject it.  Rows
+    without a doc_id cannot be matched to a verdict and stay.
+    """
+    rejected = verdicts.groupBy(F.col("doc_id").alias("_rejected_id")).agg(F.bool_or("kept").alias("_kept")).filter("not _kept")
+    return docs.join(rejected, docs["doc_id"] == rejected["_rejected_id"], "left_anti")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Text of the tokenizer file ``name`` in ``folder`` (default: the folder in ``TOKENIZER_DIR``)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

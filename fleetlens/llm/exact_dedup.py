@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import keep_ids, stored
+from fleetlens.llm.common import drop_rejected, stored
 
 BUCKET_CAPACITY = 1_000_000
 MAX_DEPTH = 12  # at most 2**12 directory slots; deeper buckets only grow
@@ -88,8 +88,9 @@ def exact_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
 
     Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``.  Null and empty texts are equal.  Rows that repeat a
-    doc_id get one verdict each, the same for equal texts; other columns are
-    ignored; an empty table gives an empty result.
+    doc_id get one verdict each, the same for equal texts.  Rows without a
+    doc_id count in ``group_size`` but never stand for a text.  Other columns
+    are ignored; an empty table gives an empty result.
     """
     index = build_index(docs, capacity)
     rows = docs.select("doc_id", normalised("text").alias("norm")).select(
@@ -105,5 +106,5 @@ def exact_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a document with a smaller doc_id already has."""
-    return keep_ids(docs, exact_copies(docs).filter("kept"))
+    """``docs`` without the documents whose text a smaller doc_id already has; rows without a doc_id stay."""
+    return drop_rejected(docs, exact_copies(docs))

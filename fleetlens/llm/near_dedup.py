@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import keep_ids, map_documents, stored
+from fleetlens.llm.common import drop_rejected, keep_ids, map_documents, stored
 from fleetlens.operators import connected_components
 
 BINS = 128
@@ -186,8 +186,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id``
     (smallest doc_id of the group) and ``kept`` (whether it is the document's
     own).  Texts without words, null ones included, are linked with nothing.
-    Rows that repeat a doc_id with equal text are one document.  An empty
-    table gives an empty result.
+    Rows that repeat a doc_id with equal text are one document.  Rows without
+    a doc_id join no links.  An empty table gives an empty result.
     """
     signed = stored(
         map_documents(
@@ -199,7 +199,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         "signatures",
     )
     sets = stored(
-        signed.filter("n_shingles > 0")
+        signed.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")),
         "shingle-sets",
@@ -244,5 +244,5 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the smallest doc_id of every group of near duplicates only."""
-    return keep_ids(docs, near_copies(docs, size, percent).filter("kept"))
+    """``docs`` with the smallest doc_id of every group of near duplicates only; rows without a doc_id stay."""
+    return drop_rejected(docs, near_copies(docs, size, percent))

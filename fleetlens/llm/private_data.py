@@ -153,23 +153,30 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     )
 
 
-def private_spans(docs: DataFrame) -> DataFrame:
-    """All spans to remove from every document: ``doc_id`` and ``spans`` (start, end, kind).
-
-    Positions count code points, ends are exclusive, and spans are ordered by
-    start, then kind.  Null texts are empty.  Rows that repeat a doc_id must
-    repeat its text.  An empty table gives an empty result.
-    """
+def _found(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans found by form for every row, and the revealing words of the documents that have some."""
     found = stored(
         map_documents(docs, ["doc_id", "text"], _located, f"doc_id long, spans {SPANS}, near {NEAR}"), "private-spans"
     )
     near = found.select("doc_id", F.explode("near").alias("x")).select("doc_id", "x.*")
     terms = near.join(revealing_terms(docs, near), ["entity", "term"]).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms")
+        F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("_terms")
     )
+    return found, terms
+
+
+def private_spans(docs: DataFrame) -> DataFrame:
+    """All spans to remove from every document: ``doc_id`` and ``spans`` (start, end, kind).
+
+    Positions count code points, ends are exclusive, and spans are ordered by
+    start, then kind.  Null texts are empty.  Rows that repeat a doc_id must
+    repeat its text.  Rows without a doc_id get only the spans found by form.
+    An empty table gives an empty result.
+    """
+    found, terms = _found(docs)
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return found.join(terms, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", in_order(F.concat(base, F.coalesce("terms", F.array()))).alias("spans")
+        "doc_id", in_order(F.concat(base, F.coalesce("_terms", F.array()))).alias("spans")
     )
 
 
@@ -182,31 +189,34 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
 
 
-def _without(text: str | None, spans: Sequence[dict] | None) -> str | None:
-    """``text`` with every span replaced by the name of its kind; the first of overlapping spans names them."""
-    if not text or spans is None:
+def _without(text: str | None, terms: Sequence[dict] | None) -> str | None:
+    """``text`` with personal data and ``terms`` replaced by their kinds; the first of overlapping spans names them."""
+    if not text:
         return text
-    out, at, last = [], 0, 0
-    for s in spans:
-        if s["start"] >= last:
-            out += [text[at : s["start"]], f"[{s['kind'].upper()}]"]
-        at = last = max(last, s["end"])
+    spans = find(text) + [(t["start"], t["end"], t["kind"]) for t in (terms if terms is not None else ())]
+    out, at = [], 0
+    for start, end, kind in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))):
+        if start >= at:
+            out += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
     return "".join([*out, text[at:]])
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and revealing words replaced in ``text``; other columns stay.
 
-    ``n_chars``, where present, follows the new text.
+    ``n_chars``, where present, follows the new text.  Only the revealing
+    words travel to the documents; what is found by form is found again where
+    the text is.  Every row stays one row, repeated or without a doc_id.
     """
-    spans = private_spans(docs).filter(F.size("spans") > 0)
+    _, terms = _found(docs)
 
     @F.pandas_udf("string")
-    def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([_without(t, s) for t, s in zip(texts, spans)], dtype=object)
+    def replace(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([_without(t, found) for t, found in zip(texts, terms)], dtype=object)
 
-    text = F.when(spans["spans"].isNull(), docs["text"]).otherwise(replace(docs["text"], spans["spans"]))
+    text = replace(docs["text"], terms["_terms"])
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return docs.join(spans, docs["doc_id"] == spans["doc_id"], "left").select(
+    return docs.join(terms, docs["doc_id"] == terms["_id"], "left").select(
         *[new[c].alias(c) if c in new else docs[c] for c in docs.columns]
     )

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import keep_ids, map_documents, stored
+from fleetlens.llm.common import drop_rejected, map_documents, stored
 from fleetlens.llm.quality_rules import measure
 
 #: Labelled and unlabelled documents used for training, at most.
@@ -187,5 +187,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
 
 
 def drop_bad(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier rejects."""
-    return keep_ids(docs, quality_scores(docs, labels).filter("kept"))
+    """``docs`` without those that the classifier rejects; rows without a doc_id stay."""
+    return drop_rejected(docs, quality_scores(docs, labels))

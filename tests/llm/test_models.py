@@ -73,6 +73,14 @@ def test_words_that_reveal_an_entity_go_too(documents):
     assert clean[5].text == filler[5] and clean[1003].n_chars == len(clean[1003].text)
 
 
+def test_sanitised_rows_stay_one_row_each(documents):
+    rows = [(None, "write to jo@ex.org"), (1, "call +49 30 1234 5678"), (1, "call +49 30 1234 5678"), (2, None), (3, "")]
+    got = [(r.doc_id, r.text) for r in sanitised(documents(rows)).collect()]
+    assert sorted(got, key=repr) == sorted(
+        [(None, "write to [EMAIL]"), (1, "call [PHONE]"), (1, "call [PHONE]"), (2, None), (3, "")], key=repr
+    )
+
+
 def test_ordered_text_is_likelier_than_shuffled(documents):
     rng = np.random.default_rng(2)
     cycle = [f"c{i}" for i in range(40)]
@@ -102,3 +110,5 @@ def test_classifier_on_held_out_documents(spark, documents):
     assert quality_scores(documents(ODD), labels.limit(0)).filter("kept").count() == len(ODD)
     assert quality_scores(documents([]), labels).count() == 0
     assert drop_bad(documents(ODD), labels).columns == documents(ODD).columns
+    # Without an id no verdict can be matched, so the row stays.
+    assert [r.text for r in drop_bad(documents([(None, text(False)), *rows]), labels).filter("doc_id is null").collect()]

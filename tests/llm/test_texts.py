@@ -87,6 +87,15 @@ def test_near_copies_follow_links_between_any_members(documents):
     assert drop_near_copies(docs).collect() == docs.filter("doc_id = 1").collect()
 
 
+def test_rows_without_an_id_stay_and_hide_no_copies(documents):
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join([*words[:-1], "end"])
+    docs = documents([(None, " ".join(words)), (1, " ".join(words)), (2, near), (3, near)])
+    for drop, left in ((drop_exact_copies, [1, 2]), (drop_near_copies, [1])):
+        ids = [r.doc_id for r in drop(docs).collect()]
+        assert ids.count(None) == 1 and sorted(i for i in ids if i is not None) == left
+
+
 def test_repeated_strings_byte_by_byte(documents):
     rng = np.random.default_rng(5)
     shared = ["".join(rng.choice(list("abé "), 150)) for _ in range(3)]
