@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At most this many of the most frequent left keys are treated as hot; it
-# bounds what is broadcast (the right side has one row per key).
+# A left key is hot when it holds more than one in this many rows.  So there
+# are never more hot keys than this, which bounds what is broadcast (the right
+# side has one row per key).
 MAX_HOT_KEYS = 1000
 
 
@@ -36,9 +37,9 @@ def join_unique(
     ``left`` / ``inner``, but balanced when a key holds a large share of the
     left rows (many vehicles without a plate, a heavily repeated id):
 
-    1. the ``max_hot_keys`` most frequent left keys (holding more than one
-       row) are found from a map-side-combined count per key with a top-k,
-       so their right rows form a table of at most ``max_hot_keys`` rows;
+    1. the left keys that hold more than one in ``max_hot_keys`` of the rows
+       are found from a map-side-combined count per key, so their right rows
+       form a table of less than ``max_hot_keys`` rows;
     2. that table is broadcast and attached to the hot left rows where they
        are, without moving them to one task;
     3. one shuffle join attaches the other rows; hot rows take part with a
@@ -67,13 +68,9 @@ def join_unique(
         )
     else:
         counts = right.select(*[F.col(c).alias(n) for c, n in zip(rk, hot_keys)], F.col(left_counts).alias("_rows"))
-    # A total order (count, then key) makes the chosen keys the same wherever
-    # this set is recomputed, so both sides of the join agree on them.
-    hot = (
-        counts.filter(F.col("_rows") > 1)
-        .orderBy(F.col("_rows").desc(), *[F.col(k).asc_nulls_first() for k in hot_keys])
-        .limit(max_hot_keys)
-        .select(*hot_keys, F.lit(True).alias("_is_hot"))
+    all_rows = counts.agg(F.sum("_rows")).scalar()
+    hot = counts.filter((F.col("_rows") > 1) & (F.col("_rows") * max_hot_keys > all_rows)).select(
+        *hot_keys, F.lit(True).alias("_is_hot")
     )
 
     hot_right = right.join(F.broadcast(hot), _cond(right, hot, rk, hot_keys), "left_semi").select(

@@ -257,7 +257,7 @@ def test_join_unique_spreads_hot_keys(spark):
     assert max(sizes) < 6000 / 4
 
 
-def test_join_unique_with_more_tied_hot_keys_than_the_limit(spark):
+def test_join_unique_with_tied_keys_below_the_hot_share(spark):
     left = spark.range(4000).select(F.col("id").alias("row_no"), (F.col("id") % 40).cast("string").alias("k"))
     right = spark.createDataFrame([(str(i), f"p{i}") for i in range(0, 40, 3)], "rk string, val string")
     got = join_unique(left, right, "k", "rk", "left", spread_by="row_no", max_hot_keys=7)

@@ -11,6 +11,7 @@ from fleetlens.plans import weekly as W
 from fleetlens.plans.lifecycle import vehicle_lifecycle
 from fleetlens.schemas import FLEET_REGISTRY, WEEKLY_UNITS
 from fleetlens.sources import read_ledger
+from fleetlens.streaming import current_vehicles
 from fleetlens.streaming import ledger as ledger_stream
 from fleetlens.streaming.current_vehicles import read_current_vehicles, start_current_vehicles
 from fleetlens.streaming.ledger import start_ledger_stream
@@ -49,17 +50,39 @@ WAVE_2 = [
 def test_current_vehicles_upsert_across_restarts(spark, tmp_path):
     landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "table", "ckpt"))
     _registry_rows(spark, WAVE_1).coalesce(1).write.parquet(landing, mode="append")
-    start_current_vehicles(spark, landing, table, ckpt, buckets=4, max_files_per_trigger=1)
+    start_current_vehicles(spark, landing, table, ckpt, merge_every=2, max_files_per_trigger=1)
     first = {r.car_id: r.row_no for r in read_current_vehicles(spark, table).collect()}
     assert first == {10: 4, 11: 2, 12: 3}
     _registry_rows(spark, WAVE_2).coalesce(1).write.parquet(landing, mode="append")
-    start_current_vehicles(spark, landing, table, ckpt, buckets=4, max_files_per_trigger=1)
+    start_current_vehicles(spark, landing, table, ckpt, merge_every=2, max_files_per_trigger=1)
     # A restart with nothing new changes nothing.
-    start_current_vehicles(spark, landing, table, ckpt, buckets=4, max_files_per_trigger=1)
+    start_current_vehicles(spark, landing, table, ckpt, merge_every=2, max_files_per_trigger=1)
     final = {r.car_id: r.row_no for r in read_current_vehicles(spark, table).collect()}
     assert final == {10: 4, 11: 6, 12: 3, 13: 5, 14: 7}
 
 
+def test_current_vehicles_survive_a_crash_around_any_write(spark, tmp_path, monkeypatch):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "table", "ckpt"))
+    write = current_vehicles.overwrite_partitions
+
+    def crash_before(*args):
+        raise RuntimeError("made-up crash before the write")
+
+    def crash_after(*args):
+        write(*args)
+        raise RuntimeError("made-up crash after the write")
+
+    for wave in (WAVE_1, WAVE_2):  # the second batch merges the table
+        _registry_rows(spark, wave).coalesce(1).write.parquet(landing, mode="append")
+        for crash in (crash_before, crash_after):
+            monkeypatch.setattr(current_vehicles, "overwrite_partitions", crash)
+            with pytest.raises(Exception, match="made-up crash"):
+                start_current_vehicles(spark, landing, table, ckpt, merge_every=2)
+        monkeypatch.setattr(current_vehicles, "overwrite_partitions", write)
+        start_current_vehicles(spark, landing, table, ckpt, merge_every=2)
+    assert {r.car_id: r.row_no for r in read_current_vehicles(spark, table).collect()} == {10: 4, 11: 6, 12: 3, 13: 5, 14: 7}
+
+
 def test_ledger_stream_equals_batch_ledger(spark, tmp_path):
     landing = str(tmp_path / "landing")
     out, ckpt = (str(tmp_path / n) for n in ("ledger", "ckpt"))
