@@ -26,7 +26,8 @@ INTAKE_STARTS_2024 = tuple(dt.date(2024, m, 1) for m in range(1, 8))
 def _run(spark: SparkSession, path: str, start: dt.date, materialize: bool = False) -> I.MonthlyIntake:
     """Build the intake lists; with ``materialize`` the intermediate tables are checkpointed.
 
-    Jobs that derive several outputs from one run checkpoint the
+    Jobs that use the flagged vehicles more than once (several outputs, or
+    the anchor and the vehicles from it on) checkpoint the
     deduplicated registry (it feeds several joins and their hot-key
     statistics) and the flagged vehicle table, as reliable checkpoints in the
     session's shared checkpoint folder: deduplication and card joins run once
@@ -119,7 +120,7 @@ def cohort_anchor(spark: SparkSession, path: str, start: dt.date = START) -> Dat
 
 def intake_cohort(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Clean-fleet vehicles at or above the anchor id."""
-    return _run(spark, path, start).cohort.select("car_id", "row_no")
+    return _run(spark, path, start, materialize=True).cohort.select("car_id", "row_no")
 
 
 def monthly_intake_report(
@@ -140,17 +141,17 @@ def store_intake(run: I.MonthlyIntake, out: str) -> DataFrame:
 
 def intake_missing_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Intake vehicles whose customer has no sales channel on record."""
-    return _run(spark, path, start).missing_channel.select("car_id", "company", "biz_no")
+    return _run(spark, path, start, materialize=True).missing_channel.select("car_id", "company", "biz_no")
 
 
 def intake_per_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Intake vehicles per sales channel, with a total."""
-    return I.intake_per_channel(_run(spark, path, start).report)
+    return I.intake_per_channel(_run(spark, path, start, materialize=True).report)
 
 
 def intake_per_customer(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Intake vehicles per customer and channel, with one grand total."""
-    return I.intake_per_customer(_run(spark, path, start).report)
+    return I.intake_per_customer(_run(spark, path, start, materialize=True).report)
 
 
 def review_backlog_by_customer(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
