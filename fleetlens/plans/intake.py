@@ -243,15 +243,8 @@ class MonthlyIntake(NamedTuple):
     report: DataFrame
 
 
-def fleet_flags(
-    registry: DataFrame, fuel_cards: DataFrame, toll_cards: DataFrame, start: dt.date = DEFAULT_START
-) -> DataFrame:
-    """Latest vehicles with cards and audit flags (see :func:`flag_fleet`)."""
-    return flag_fleet(latest_vehicles(registry), card_index(fuel_cards, toll_cards), start)
-
-
 def monthly_intake(flags: DataFrame, channels: DataFrame, start: dt.date = DEFAULT_START) -> MonthlyIntake:
-    """The intake lists from a flagged vehicle table (see :func:`fleet_flags`).
+    """The intake lists from a flagged vehicle table (see :func:`flag_fleet`).
 
     ``flags`` must have been built with the same ``start``.  Callers that
     materialise several lists should checkpoint ``flags`` first.
