@@ -5,7 +5,8 @@ their form.  Removing them is not enough when the words around them point to
 the same person: a nickname that only ever stands beside one address reveals
 it.  Co-occurrence over the whole corpus tells how much a word discloses about
 an entity: the information the two share, as a part of what the entity itself
-carries.  Words over the threshold are removed where they stand near it.
+carries.  Words over the threshold are removed from all texts, wherever they
+stand.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ REACH = 5
 DISCLOSURE = 0.9
 #: ... when they stand together in so many different passages.
 LEAST_PASSAGES = 3
+#: Numbers of 64 bits in the filter that spares most words the join with the revealing ones.
+FILTER = 2**20
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,7 +44,7 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 SPANS = "array<struct<start:int,end:int,kind:string,entity:long>>"
-NEAR = "array<struct<entity:long,term:string,start:int,end:int,passage:long>>"
+NEAR = "array<struct<entity:long,term:long,start:int,passage:long>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,30 +83,38 @@ def find(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def _blanked(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """``text`` with spaces in place of ``spans``, so that positions stay and only other words are left."""
+    out, at = [], 0
+    for start, end, _ in spans:
+        if end > at:
+            out += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    return "".join([*out, text[at:]])
+
+
+def _term(word: str) -> int | None:
+    """Key of a word without its case and the punctuation around it; None if nothing is left."""
+    bare = word.strip(".,;:!?()[]\"'").lower()
+    return xxhash.xxh3_64_intdigest(bare) - 2**63 if bare else None
+
+
 def _nearby(text: str, spans: list[tuple[int, int, str]]) -> tuple[list[dict], list[dict]]:
     """The spans with the key of their entity, and the words near them."""
     own, near = [], []
-    starts = [s for s, _, _ in spans]
-    ends = list(accumulate((e for _, e, _ in spans), max))
-
-    def free(m: re.Match) -> bool:
-        before = bisect_left(starts, m.end())
-        return not before or ends[before - 1] <= m.start()
-
+    words = [m.span() for m in _WORD.finditer(_blanked(text, spans))]
+    starts = [a for a, _ in words]
     for start, end, kind in spans:
         value = text[start:end].lower() if kind == "email" else _NOT_DIGIT.sub("." if kind == "ip" else "", text[start:end])
         entity = xxhash.xxh3_64_intdigest(f"{kind}:{value}") - 2**63
         own.append({"start": start, "end": end, "kind": kind, "entity": entity})
-        # REACH words of ordinary length fit in this many characters on either side.
-        left = max(0, start - 16 * REACH)
-        before = [m for m in _WORD.finditer(text, left, start) if m.start() > left or left == 0][-REACH:]
-        after = [m for m in _WORD.finditer(text, end, end + 16 * REACH) if m.end() < end + 16 * REACH][:REACH]
-        words = list(filter(free, before + after))
-        passage = xxhash.xxh3_64_intdigest(" ".join(m[0] for m in words)) - 2**63
-        for m in words:
-            term = m[0].strip(".,;:!?()[]\"'").lower()
-            if term:
-                near.append({"entity": entity, "term": term, "start": m.start(), "end": m.end(), "passage": passage})
+        before, after = bisect_left(starts, start), bisect_left(starts, end)
+        around = words[max(0, before - REACH) : before] + words[after : after + REACH]
+        around = [(a, b) for a, b in around if a >= start - 16 * REACH and b < end + 16 * REACH]
+        passage = xxhash.xxh3_64_intdigest(" ".join(text[a:b] for a, b in around)) - 2**63
+        for a, b in around:
+            if (term := _term(text[a:b])) is not None:
+                near.append({"entity": entity, "term": term, "start": a, "passage": passage})
     return own, near
 
 
@@ -112,18 +123,62 @@ def _located(doc_ids: list, texts: list) -> list:
     return [doc_ids, [own for own, _ in pairs], [near for _, near in pairs]]
 
 
+def _words(text: str | None) -> list[bytes]:
+    """The words of a text that are not personal data, split where ``_WORD`` splits."""
+    return _blanked(text, find(text)).encode().split() if text else []
+
+
 def _word_counts(texts: list) -> list:
-    """Words of a batch with their counts, and the number of all words under null."""
-    raw: Counter[str] = Counter()
+    """Terms of a batch with their counts, and the number of all words under null."""
+    raw: Counter[bytes] = Counter()
     for text in texts:
-        raw.update((text or "").split())
-    counts: Counter[str | None] = Counter()
+        raw.update(_words(text))
+    counts: Counter[int | None] = Counter()
     for word, n in raw.items():
-        counts[word.strip(".,;:!?()[]\"'").lower()] += n
+        if (term := _term(word.decode())) is not None:
+            counts[term] += n
     counts[None] = sum(raw.values())
     return [list(counts), list(counts.values())]
 
 
+class _Passing(dict):
+    """Whether a word's term passes the filter, for every word met so far."""
+
+    def __init__(self, bits: np.ndarray) -> None:
+        self.bits = bits
+
+    def __missing__(self, word: bytes) -> bool:
+        term = _term(word.decode())
+        self[word] = passes = term is not None and bool(int(self.bits[term % FILTER]) >> (term >> 58 & 63) & 1)
+        return passes
+
+
+def _uses(terms: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every place in ``docs`` where one of ``terms`` (one column ``term``, distinct) stands: ``doc_id``, ``start``, ``end``.
+
+    A filter of fixed size goes to the tasks.  The few other words that pass
+    it are dropped by the join.
+    """
+    place = F.pmod("term", F.lit(FILTER)).alias("place")
+    found = terms.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(term, 58) as int)))").alias("bits")).toPandas()
+    bits = np.zeros(FILTER, np.int64)
+    bits[found.place.to_numpy(np.int64)] = found.bits
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def work(doc_ids: list, texts: list) -> list:
+        passing = _Passing(shared.value)
+        out: list[tuple] = []
+        for doc_id, text in zip(doc_ids, texts):
+            if any(map(passing.__getitem__, set(_words(text)))):
+                for m in _WORD.finditer(_blanked(text, find(text))):
+                    if passing[m[0].encode()]:
+                        out.append((doc_id, _term(m[0]), *m.span()))
+        return list(zip(*out)) if out else [[]] * 4
+
+    known = docs.filter("doc_id is not null")
+    return map_documents(known, ["doc_id", "text"], work, "doc_id long, term long, start int, end int").join(terms, "term").drop("term")
+
+
 def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     """Pairs (``entity``, ``term``) over the disclosure threshold.
 
@@ -137,7 +192,7 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     )
     uses = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
     mentions = near.groupBy("entity").agg(F.count_distinct("start", "doc_id").alias("near_entity"))
-    counts = map_documents(docs, ["text"], _word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = map_documents(docs, ["text"], _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "word-counts")
     total = counts.filter("word is null").select(F.col("n").alias("total"))
     words = counts.filter("word is not null").toDF("term", "everywhere")
@@ -154,12 +209,13 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
 
 
 def _found(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spans found by form for every row, and the revealing words of the documents that have some."""
+    """Spans found by form for every row, and the places of revealing words in the documents that have some."""
     found = stored(
         map_documents(docs, ["doc_id", "text"], _located, f"doc_id long, spans {SPANS}, near {NEAR}"), "private-spans"
     )
     near = found.select("doc_id", F.explode("near").alias("x")).select("doc_id", "x.*")
-    terms = near.join(revealing_terms(docs, near), ["entity", "term"]).groupBy(F.col("doc_id").alias("_id")).agg(
+    revealing = stored(revealing_terms(docs, near).select("term").distinct(), "revealing-terms")
+    terms = _uses(revealing, docs).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("_terms")
     )
     return found, terms

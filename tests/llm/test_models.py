@@ -73,6 +73,16 @@ def test_words_that_reveal_an_entity_go_too(documents):
     assert clean[5].text == filler[5] and clean[1003].n_chars == len(clean[1003].text)
 
 
+def test_revealing_words_go_wherever_they_stand(documents):
+    rng = np.random.default_rng(4)  # the address and the nickname are made up for the test
+    filler = [" ".join(rng.choice([f"w{i}" for i in range(300)], 60)) for _ in range(300)]
+    rows = [(i, f"{filler[i]} ask zorro at jo@ex.org today {filler[i + 1]}" + " Zorro, again" * (i < 4)) for i in range(20)]
+    rows += [(100 + i, f"{t} zorro {t}" if i < 4 else t) for i, t in enumerate(filler)]
+    clean = {r.doc_id: r.text for r in sanitised(documents(rows)).collect()}
+    assert not [i for i, text in clean.items() if "zorro" in text.lower()]
+    assert clean[100] == f"{filler[0]} [TERM] {filler[0]}" and clean[110] == filler[10]
+
+
 def test_sanitised_rows_stay_one_row_each(documents):
     rows = [(None, "write to jo@ex.org"), (1, "call +49 30 1234 5678"), (1, "call +49 30 1234 5678"), (2, None), (3, "")]
     got = [(r.doc_id, r.text) for r in sanitised(documents(rows)).collect()]
