@@ -110,7 +110,6 @@ def _nearby(text: str, spans: list[tuple[int, int, str]]) -> tuple[list[dict], l
         own.append({"start": start, "end": end, "kind": kind, "entity": entity})
         before, after = bisect_left(starts, start), bisect_left(starts, end)
         around = words[max(0, before - REACH) : before] + words[after : after + REACH]
-        around = [(a, b) for a, b in around if a >= start - 16 * REACH and b < end + 16 * REACH]
         passage = xxhash.xxh3_64_intdigest(" ".join(text[a:b] for a, b in around)) - 2**63
         for a, b in around:
             if (term := _term(text[a:b])) is not None:

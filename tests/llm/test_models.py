@@ -83,6 +83,15 @@ def test_revealing_words_go_wherever_they_stand(documents):
     assert clean[100] == f"{filler[0]} [TERM] {filler[0]}" and clean[110] == filler[10]
 
 
+def test_long_and_joined_words_reveal_an_entity_too(documents):
+    rng = np.random.default_rng(6)  # the people below are made up for the test
+    filler = [" ".join(rng.choice([f"w{i}" for i in range(300)], 60)) for _ in range(300)]
+    url = "https://people.example/" + "profile/" * 12 + "jo"
+    rows = [(i, f"{filler[i]} zorro {url} jo@ex.org M.\u00a0Dupont {filler[i + 1]}") for i in range(20)]
+    clean = {r.doc_id: r.text for r in sanitised(documents([*rows, *[(100 + i, t) for i, t in enumerate(filler)]])).collect()}
+    assert all(clean[i] == f"{filler[i]} [TERM] [TERM] [EMAIL] [TERM] {filler[i + 1]}" for i in range(20))
+
+
 def test_sanitised_rows_stay_one_row_each(documents):
     rows = [(None, "write to jo@ex.org"), (1, "call +49 30 1234 5678"), (1, "call +49 30 1234 5678"), (2, None), (3, "")]
     got = [(r.doc_id, r.text) for r in sanitised(documents(rows)).collect()]
