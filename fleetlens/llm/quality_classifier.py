@@ -1,8 +1,8 @@
 """A quality classifier trained from two views of each document.
 
 One model sees only what the text looks like, the other only what is known
-about the page: language, source and length.  Both start from the labelled
-documents.  In every round each model labels the unlabelled documents that it
+about the page: its length, and how documents of its language and of its source
+were labelled.  Both start from the labelled documents.  In every round each model labels the unlabelled documents that it
 is sure of, and the other model learns from them.  At the end both are
 calibrated on labels they were not trained on, and a third, tiny model weighs
 the two calibrated views into one score.
@@ -28,9 +28,14 @@ LABELLED = 20_000
 UNLABELLED = 20_000
 ROUNDS = 3
 SURE = 0.97
-BUCKETS = 32  # for sources and languages together
+#: A labelled document is described by the labels of the other folds, never by its own.
+FOLDS = 4
+#: The overall share of good labels counts as so many labels of every language and source.
+PRIOR = 4.0
+#: Least scale of the features of each view; odds that differ by less say nothing.
+LEAST_SCALE = (1e-6, 0.2)
 
-VIEWS = "doc_id long, content array<float>, page array<float>"
+VIEWS = "doc_id long, lang string, source string, content array<float>, size double"
 
 
 def content_view(text: str | None) -> list[float]:
@@ -53,21 +58,41 @@ def content_view(text: str | None) -> list[float]:
     ]
 
 
-def page_view(lang: str | None, source: str | None, chars: int) -> list[float]:
-    """What is known about a page: its length, and its language and source as hashed flags."""
-    flags = [0.0] * BUCKETS
-    for name in (f"lang:{lang}", f"source:{source}"):
-        flags[sum(name.encode()) % BUCKETS] = 1.0
-    size = np.log1p(chars)
-    return [size, size * size / 10, *flags]
+def _views(doc_ids: list, langs: list, sources: list, texts: list) -> list:
+    return [doc_ids, langs, sources, [content_view(t) for t in texts], [np.log1p(len(t or "")) for t in texts]]
 
 
-def _views(doc_ids: list, langs: list, sources: list, texts: list) -> list:
-    return [
-        doc_ids,
-        [content_view(t) for t in texts],
-        [page_view(lang, source, len(t or "")) for lang, source, t in zip(langs, sources, texts)],
-    ]
+def _odds(pool: DataFrame, name: str, good: float) -> DataFrame:
+    """``pool`` with ``{name}_odds``: log-odds of a good label among the documents with the same ``name``.
+
+    ``good`` is the overall share of good labels, which also stands for names
+    without labels.
+    """
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
+    # One count without each fold, then the count of all.
+    counts = pool.filter("quality is not null").groupBy(F.col(name).alias("_name")).agg(
+        *[
+            F.array(*[F.count_if((fold != k) & (F.col("quality") == kind)) for k in range(FOLDS + 1)]).alias(f"_{kind}")
+            for kind in (0, 1)
+        ]
+    )
+    place = F.when(F.col("quality").isNotNull(), fold).otherwise(FOLDS)
+    n_bad, n_good = (F.coalesce(F.get(F.col(f"_{kind}"), place), F.lit(0)) for kind in (0, 1))
+    odds = F.log((n_good + PRIOR * good) / (n_bad + PRIOR * (1 - good)))
+    return pool.join(counts, F.col(name).eqNullSafe(F.col("_name")), "left").select(*pool.columns, odds.alias(f"{name}_odds"))
+
+
+def _described(views: DataFrame, labels: DataFrame) -> DataFrame | None:
+    """``doc_id``, both views and the label of every document; None without labels of both kinds."""
+    known = labels.filter("quality is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("quality").alias("quality"))
+    pool = views.join(known, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    good = pool.agg(F.avg("quality")).first()[0]
+    if good is None or not 0 < good < 1:
+        return None
+    for name in ("lang", "source"):
+        pool = _odds(pool, name, good)
+    page = F.array("size", F.col("size") * F.col("size") / 10, "lang_odds", "source_odds").cast("array<float>")
+    return stored(pool.select("doc_id", "content", page.alias("page"), "quality"), "described-documents")
 
 
 @dataclass
@@ -84,8 +109,8 @@ class Logistic:
         return np.hstack([np.ones((len(x), 1)), x, x * x])
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
-        mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
+    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0, least_scale: float = 1e-6) -> Logistic:
+        mean, scale = x.mean(axis=0), x.std(axis=0) + least_scale
         full = cls._expand((x - mean) / scale)
         weights = np.zeros(full.shape[1])
         for _ in range(25):  # Newton steps
@@ -122,8 +147,8 @@ class CoTrained:
         extra: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, int), np.empty(0))] * 2
         for _ in range(rounds + 1):
             views = [
-                Logistic.fit(np.vstack([x[~held], u[rows]]), np.concatenate([y[~held], given]))
-                for x, u, (rows, given) in zip(labelled, unlabelled, extra)
+                Logistic.fit(np.vstack([x[~held], u[rows]]), np.concatenate([y[~held], given]), least_scale=least)
+                for x, u, (rows, given), least in zip(labelled, unlabelled, extra, LEAST_SCALE)
             ]
             # Sure is what the calibrated probability says, not the raw one.
             odds = [
@@ -152,10 +177,8 @@ def _sample(rows: DataFrame, size: int) -> pd.DataFrame:
     return rows.filter(low < int(part * (1 << 30))).orderBy(low, "doc_id").limit(size).toPandas()
 
 
-def train(views: DataFrame, labels: DataFrame) -> CoTrained | None:
-    """Fit on a bounded sample, chosen by a hash of the id; None without labels of both kinds."""
-    known = labels.filter("quality is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("quality").alias("quality"))
-    pool = views.join(known, F.col("doc_id") == F.col("_id"), "left")
+def train(pool: DataFrame) -> CoTrained | None:
+    """Fit on a bounded sample, chosen by a hash of the id; None if it lacks labels of a kind."""
     sample = _sample(pool.filter("quality is not null"), LABELLED)
     if sample.quality.nunique() < 2:
         return None
@@ -175,7 +198,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
     each; an empty table gives an empty result.
     """
     views = stored(map_documents(docs, ["doc_id", "lang", "source", "text"], _views, VIEWS), "document-views")
-    model = train(views, labels)
+    described = _described(views, labels)
+    model = None if described is None else train(described)
     if model is None:
         return views.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("kept"))
 
@@ -183,7 +207,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> Da
     def score(content: pd.Series, page: pd.Series) -> pd.Series:
         return pd.Series(model.score([_matrix(content.tolist()), _matrix(page.tolist())]) if len(content) else [], dtype=float)
 
-    return views.select("doc_id", score("content", "page").alias("score")).withColumn("kept", F.col("score") >= least)
+    return described.select("doc_id", score("content", "page").alias("score")).withColumn("kept", F.col("score") >= least)
 
 
 def drop_bad(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -131,3 +131,14 @@ def test_classifier_on_held_out_documents(spark, documents):
     assert drop_bad(documents(ODD), labels).columns == documents(ODD).columns
     # Without an id no verdict can be matched, so the row stays.
     assert [r.text for r in drop_bad(documents([(None, text(False)), *rows]), labels).filter("doc_id is null").collect()]
+
+
+def test_sources_with_similar_names_are_told_apart(spark, documents):
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(f"word{rng.integers(3000)}" for _ in range(50))) for i in range(800)]
+    docs = documents(rows).withColumn("source", F.when(F.col("doc_id") % 2 == 0, "src12").otherwise("src21"))
+    docs = docs.withColumn("source", F.when(F.col("doc_id") < 790, F.col("source")).otherwise("unseen"))
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(300)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality_scores(docs, labels).collect()}
+    assert np.mean([(scores[i] > 0.5) == (i % 2 == 0) for i in range(300, 790)]) > 0.97
+    assert all(scores[1] < scores[i] < scores[0] for i in range(790, 800))
