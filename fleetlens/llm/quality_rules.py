@@ -43,8 +43,8 @@ RULES = (
     Rule("capitals", "n_upper / greatest(word_chars, 1)", 0.04),
     Rule("word_length", "word_chars / greatest(n_words, 1)", 1.0),
 )
-#: Groups with fewer documents use the thresholds of their whole language.
-LEAST_GROUP = 200
+#: With so many documents a group's own quartiles weigh as much as those of its whole language.
+EVEN_GROUP = 200
 
 MEASURES = (
     "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, "
@@ -112,7 +112,9 @@ def thresholds(measured: DataFrame) -> DataFrame:
     """Upper limit of every rule per ``lang`` and ``source``, from mergeable sketches.
 
     The sketches leave out documents that fail the base rules.  Those of one
-    language merge into the language's own, which serves its small groups.
+    language merge into the language's own.  Every limit blends the quartiles
+    of both, and the group's weigh more the more documents it has, so no
+    single document moves a limit by a jump.
     """
     groups = measured.filter(~base_failed()).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"),
@@ -124,8 +126,13 @@ def thresholds(measured: DataFrame) -> DataFrame:
     both = groups.join(languages, F.col("lang").eqNullSafe(F.col("_lang")))
 
     def limit(rule: Rule) -> Column:
-        sketch = F.when(F.col("n") < LEAST_GROUP, F.col(f"_{rule.name}")).otherwise(F.col(rule.name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own = F.col("n") / (F.col("n") + EVEN_GROUP)
+
+        def quartile(q: float) -> Column:
+            group, language = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (rule.name, f"_{rule.name}"))
+            return own * group + (1 - own) * language
+
+        low, high = quartile(0.25), quartile(0.75)
         return high + rule.reach * F.greatest(high - low, F.lit(rule.least_spread))
 
     return both.select(

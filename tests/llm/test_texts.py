@@ -13,7 +13,7 @@ from fleetlens.llm.common import tokenizer_file
 from fleetlens.llm.exact_dedup import directory, drop_exact_copies, exact_copies
 from fleetlens.llm.near_dedup import drop_near_copies, near_copies
 from fleetlens.llm.packing import pack
-from fleetlens.llm.quality_rules import judge, measure
+from fleetlens.llm.quality_rules import MEASURES, judge, measure, thresholds
 from fleetlens.llm.repeated_text import without_repeats
 from fleetlens.llm.word_bpe import encode_and_decode
 from tests.llm.conftest import ODD
@@ -125,6 +125,15 @@ def test_quality_rules(documents):
     assert all(verdict[i] == (True, False) for i in range(1, 11))
 
 
+def test_limits_follow_a_growing_group_without_a_jump(spark):
+    def limit(n: int) -> float:
+        rows = [(i, "en", "small" if i < n else "large", 100, 500, 50 if i < n else 0, 0, 0, 5, 0) for i in range(n + 2000)]
+        return thresholds(spark.createDataFrame(rows, MEASURES)).filter("_source = 'small'").first().max_symbols
+
+    few, below, above = limit(20), limit(199), limit(200)
+    assert few < below < above < below + 0.001
+
+
 def test_empty_tables(documents):
     nothing = documents([])
     for result in (
