@@ -1,4 +1,4 @@
-"""Exact duplicates through an extendible-hash index kept on shared files.
+"""Exact duplicates, and an extendible-hash index of them kept on shared files.
 
 Every text, with runs of white space made one space, gets a 64-bit hash.  The
 index holds one entry per distinct text.  Entries lie in buckets named by the
