@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import corpus_table, tokenizer_file
 from fleetlens.llm.exact_dedup import exact_copies
+from fleetlens.llm.license_scan import license_labels
 from fleetlens.llm.masked_lm import score, train
 from fleetlens.llm.near_dedup import near_copies
 from fleetlens.llm.packing import pack
@@ -14,6 +15,7 @@ from fleetlens.llm.private_data import KINDS, private_spans
 from fleetlens.llm.quality_classifier import quality_scores
 from fleetlens.llm.quality_rules import judge
 from fleetlens.llm.repeated_text import without_repeats
+from fleetlens.llm.target_sampling import target_sample
 from fleetlens.llm.word_bpe import encode_and_decode
 
 
@@ -82,3 +84,23 @@ def repeated_strings(spark: SparkSession, path: str) -> DataFrame:
     """What stays of every document when strings of 100 bytes that occur earlier are removed."""
     cut = without_repeats(corpus_table(spark, path, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
+def licenses(spark: SparkSession, path: str) -> DataFrame:
+    """Licenses that every document names by phrase or notice, and where the phrases stand."""
+    found = license_labels(corpus_table(spark, path, "documents"))
+    at = F.col("base_places")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(at).cast("long").alias("n_base"),
+        F.array_min(at).cast("long").alias("first_word"),
+        F.array_max(at).cast("long").alias("last_word"),
+        *[F.array_join(labels, ",").alias(labels) for labels in ("base_labels", "labels")],
+        "score",
+    )
+
+
+def benchmark_like(spark: SparkSession, path: str) -> DataFrame:
+    """The tenth of the documents drawn for sharing words with the benchmark texts."""
+    return target_sample(corpus_table(spark, path, "documents"), corpus_table(spark, path, "benchmark"), longest=1)
