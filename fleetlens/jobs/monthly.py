@@ -7,6 +7,7 @@ first day of the intake month.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,24 +24,23 @@ START = I.DEFAULT_START
 INTAKE_STARTS_2024 = tuple(dt.date(2024, m, 1) for m in range(1, 8))
 
 
-def _run(spark: SparkSession, path: str, start: dt.date, materialize: bool = False) -> I.MonthlyIntake:
-    """Build the intake lists; with ``materialize`` the intermediate tables are checkpointed.
+# Columns that tell which vehicles are the month's intake.
+_COHORT = ("car_id", "row_no", "created_at", "installed_at")
 
-    Jobs that use the flagged vehicles more than once (several outputs, or
-    the anchor and the vehicles from it on) checkpoint the
-    deduplicated registry (it feeds several joins and their hot-key
-    statistics) and the flagged vehicle table, as reliable checkpoints in the
-    session's shared checkpoint folder: deduplication and card joins run once
-    and a lost executor does not send the lists back to the raw registry.
+
+def _run(spark: SparkSession, path: str, start: dt.date, keep: Sequence[str] = ()) -> I.MonthlyIntake:
+    """The lists of one intake run.
+
+    Jobs that read the flagged vehicles more than once name the columns they
+    ``keep``: the vehicles are then flagged once, and only those columns go to
+    a reliable checkpoint in the session's shared folder.
     """
     latest = I.latest_vehicles(tables.fleet_registry(spark, path).select(*I.INTAKE_COLUMNS))
-    if materialize:
-        latest = latest.checkpoint()
     cards = I.card_index(tables.fuel_card_list(spark, path), tables.toll_card_list(spark, path))
     flags = I.flag_fleet(latest, cards, start)
-    if materialize:
-        flags = flags.checkpoint()
-    return I.monthly_intake(flags, tables.sales_channels(spark, path), start)
+    if keep:
+        flags = flags.select(*keep, *I.FLAG_COLUMNS).checkpoint()
+    return I.MonthlyIntake(flags, tables.sales_channels(spark, path), start)
 
 
 def registry_ingest(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
@@ -120,14 +120,14 @@ def cohort_anchor(spark: SparkSession, path: str, start: dt.date = START) -> Dat
 
 def intake_cohort(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Clean-fleet vehicles at or above the anchor id."""
-    return _run(spark, path, start, materialize=True).cohort.select("car_id", "row_no")
+    return _run(spark, path, start, _COHORT).cohort.select("car_id", "row_no")
 
 
 def monthly_intake_report(
     spark: SparkSession, path: str, start: dt.date = START, store: str | None = None
 ) -> DataFrame:
     """Run the monthly intake: store the intake list and its audit lists, return the list."""
-    run = _run(spark, path, start, materialize=True)
+    run = _run(spark, path, start, (*I.INTAKE_COLUMNS, "plate_clean"))
     return store_intake(run, f"{dataset_store(spark, path, store)}/intake/{start.isoformat()}")
 
 
@@ -141,17 +141,19 @@ def store_intake(run: I.MonthlyIntake, out: str) -> DataFrame:
 
 def intake_missing_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Intake vehicles whose customer has no sales channel on record."""
-    return _run(spark, path, start, materialize=True).missing_channel.select("car_id", "company", "biz_no")
+    return _run(spark, path, start, (*_COHORT, "company", "biz_no")).missing_channel.select("car_id", "company", "biz_no")
 
 
 def intake_per_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Intake vehicles per sales channel, with a total."""
-    return I.intake_per_channel(_run(spark, path, start, materialize=True).report)
+    run = _run(spark, path, start, (*_COHORT, "biz_no", "plate_clean"))
+    return I.intake_per_channel(run.cohort, run.channels)
 
 
 def intake_per_customer(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Intake vehicles per customer and channel, with one grand total."""
-    return I.intake_per_customer(_run(spark, path, start, materialize=True).report)
+    run = _run(spark, path, start, (*_COHORT, "company", "biz_no", "plate_clean"))
+    return I.intake_per_customer(run.cohort, run.channels)
 
 
 def review_backlog_by_customer(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
@@ -163,9 +165,10 @@ def intake_counts_by_start(
     spark: SparkSession, path: str, starts: tuple[dt.date, ...] = INTAKE_STARTS_2024
 ) -> DataFrame:
     """Anchor id and intake size for each month start (the clean fleet does not depend on it)."""
-    return I.intake_counts_by_start(_run(spark, path, starts[0], materialize=True).clean, starts)
+    return I.intake_counts_by_start(_run(spark, path, starts[0], _COHORT).clean, starts)
 
 
 def monthly_audit_counts(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Headline counts of one intake run, as a single row."""
-    return I.audit_counts(tables.fleet_registry(spark, path), _run(spark, path, start, materialize=True))
+    run = _run(spark, path, start, (*_COHORT, "biz_no", "plate_clean"))
+    return I.audit_counts(tables.fleet_registry(spark, path), run)

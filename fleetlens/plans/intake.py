@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,8 @@ INTAKE_COLUMNS = (
     "service_name", "data_server", "in_use", "device_id", "service_type", "created_at", "installed_at",
 )
 
+FLAG_COLUMNS = ("valid", "to_review", "plate_conflict", "clean")
+
 REPORT_COLUMNS = (
     "company", "biz_no", "rp_code", "contract_no", "car_id", "plate", "model", "fuel_type",
     "created_at", "installed_at", "device_id", "service_name", "data_server", "channel", "owner", "lead_source",
@@ -79,19 +81,6 @@ def card_index(fuel_cards: DataFrame, toll_cards: DataFrame) -> DataFrame:
     )
 
 
-def attach_cards(vehicles: DataFrame, cards: DataFrame, tokens: Sequence[str] = PLATE_TOKENS_SHORT) -> DataFrame:
-    """Add ``plate_clean`` and the vehicle's fuel and toll card, found by cleaned plate.
-
-    ``cards`` holds one row per plate (see :func:`card_index`), so the left
-    join never multiplies vehicles.  Card-side plates are not cleaned; null
-    matches null.  A hot plate value (many vehicles without a plate) joins its
-    single card row by broadcast instead of landing on one task.
-    """
-    v = vehicles.withColumn("plate_clean", clean_plate("plate", tokens))
-    c = cards.select(F.col("plate").alias("_card_plate"), "fuel_card", "toll_card")
-    return join_unique(v, c, "plate_clean", "_card_plate", "left", spread_by="row_no").drop("_card_plate")
-
-
 def _is(col: str, values: Sequence[str]):
     return F.coalesce(F.col(col).isin(*values), F.lit(False)) if values else F.lit(False)
 
@@ -126,20 +115,6 @@ def needs_review(
     )
 
 
-def flag_plate_conflicts(valid: DataFrame) -> DataFrame:
-    """Add ``plate_conflict`` to valid vehicles: the cleaned plate is shared and the raw plate carried a note.
-
-    Null cleaned plates count as one shared value; an already clean plate
-    (raw equals cleaned) is never flagged.  Counts come from an aggregate
-    joined back (hot plate values by broadcast), not a window, so a hot plate
-    value is pre-aggregated and never gathered on one task.
-    """
-    counts = valid.groupBy(F.col("plate_clean").alias("_pc")).agg(F.count(F.lit(1)).alias("_shared"))
-    joined = join_unique(valid, counts, "plate_clean", "_pc", "inner", left_counts="_shared")
-    already_clean = F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False))
-    return joined.withColumn("plate_conflict", (F.col("_shared") > 1) & ~already_clean).drop("_pc", "_shared")
-
-
 def flag_fleet(
     vehicles: DataFrame,
     cards: DataFrame,
@@ -213,6 +188,22 @@ def attach_channel_by_biz_no(rows: DataFrame, channels: DataFrame) -> DataFrame:
     return rows.join(ch, rows["biz_no"].eqNullSafe(ch["_ch_biz_no"]), "left").drop("_ch_biz_no")
 
 
+def channel_counts(vehicles: DataFrame, channels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """What :func:`attach_channel_by_biz_no` would give, counted per ``by`` and channel without building its rows.
+
+    Vehicles and channel rows are each counted per business number first
+    (null is one too), and the counts are multiplied where they meet.  The
+    many vehicles and channel rows without a business number are therefore
+    two counts, not all their pairs.  ``rows`` counts report rows and
+    ``vehicles`` those with a plate; ``channel`` is null where none is on record.
+    """
+    fleet = vehicles.groupBy("biz_no", *by).agg(F.count(F.lit(1)).alias("_rows"), F.count("plate_clean").alias("_plates"))
+    entries = channels.groupBy(F.col("biz_no").alias("_ch_biz_no"), "channel").agg(F.count(F.lit(1)).alias("_entries"))
+    met = fleet.join(entries, fleet["biz_no"].eqNullSafe(entries["_ch_biz_no"]), "left")
+    times = F.coalesce("_entries", F.lit(1))
+    return met.groupBy(*by, "channel").agg(F.sum(F.col("_rows") * times).alias("rows"), F.sum(F.col("_plates") * times).alias("vehicles"))
+
+
 def intake_report(cohort_with_channel: DataFrame) -> DataFrame:
     """Report columns with defaults: device "0", service "-", channel "일반", lead "-"."""
     return cohort_with_channel.select(
@@ -228,48 +219,58 @@ def intake_report(cohort_with_channel: DataFrame) -> DataFrame:
     )
 
 
-class MonthlyIntake(NamedTuple):
-    """Every list of one monthly intake run, all derived from one flagged vehicle table."""
+@dataclass(frozen=True)
+class MonthlyIntake:
+    """Every list of one monthly intake run, derived on use from one flagged vehicle table.
 
-    flags: DataFrame
-    valid: DataFrame
-    to_review: DataFrame
-    plate_conflicts: DataFrame
-    clean: DataFrame
-    anchor: DataFrame
-    cohort: DataFrame
-    with_channel: DataFrame
-    missing_channel: DataFrame
-    report: DataFrame
-
-
-def monthly_intake(flags: DataFrame, channels: DataFrame, start: dt.date = DEFAULT_START) -> MonthlyIntake:
-    """The intake lists from a flagged vehicle table (see :func:`flag_fleet`).
-
-    ``flags`` must have been built with the same ``start``.  Callers that
-    materialise several lists should checkpoint ``flags`` first.
+    ``flags`` comes from :func:`flag_fleet` with the same ``start``.  It needs
+    only the columns of the lists that are used.  Callers that read it more
+    than once (several lists, or the anchor and the vehicles from it on)
+    checkpoint it first.
     """
-    flag_cols = ["valid", "to_review", "plate_conflict", "clean"]
-    valid = flags.filter(F.col("valid")).drop(*flag_cols)
-    to_review = flags.filter(F.col("to_review")).drop(*flag_cols)
-    conflicts = flags.filter(F.col("plate_conflict")).drop(*flag_cols)
-    clean = flags.filter(F.col("clean")).drop(*flag_cols)
-    anchor = cohort_anchor(clean, start)
-    cohort = intake_cohort(clean, start)
-    with_channel = attach_channel_by_biz_no(cohort, channels)
-    missing = with_channel.filter(F.col("channel").isNull())
-    return MonthlyIntake(
-        flags=flags,
-        valid=valid,
-        to_review=to_review,
-        plate_conflicts=conflicts,
-        clean=clean,
-        anchor=anchor,
-        cohort=cohort,
-        with_channel=with_channel,
-        missing_channel=missing,
-        report=intake_report(with_channel),
-    )
+
+    flags: DataFrame
+    channels: DataFrame
+    start: dt.date = DEFAULT_START
+
+    def _flagged(self, flag: str) -> DataFrame:
+        return self.flags.filter(F.col(flag)).drop(*FLAG_COLUMNS)
+
+    @property
+    def valid(self) -> DataFrame:
+        return self._flagged("valid")
+
+    @property
+    def to_review(self) -> DataFrame:
+        return self._flagged("to_review")
+
+    @property
+    def plate_conflicts(self) -> DataFrame:
+        return self._flagged("plate_conflict")
+
+    @property
+    def clean(self) -> DataFrame:
+        return self._flagged("clean")
+
+    @property
+    def anchor(self) -> DataFrame:
+        return cohort_anchor(self.clean, self.start)
+
+    @property
+    def cohort(self) -> DataFrame:
+        return intake_cohort(self.clean, self.start)
+
+    @property
+    def with_channel(self) -> DataFrame:
+        return attach_channel_by_biz_no(self.cohort, self.channels)
+
+    @property
+    def missing_channel(self) -> DataFrame:
+        return self.with_channel.filter(F.col("channel").isNull())
+
+    @property
+    def report(self) -> DataFrame:
+        return intake_report(self.with_channel)
 
 
 def audit_counts(registry: DataFrame, run: MonthlyIntake) -> DataFrame:
@@ -281,8 +282,10 @@ def audit_counts(registry: DataFrame, run: MonthlyIntake) -> DataFrame:
     the latest ones (exactly one row per vehicle id is the latest).
     """
     registry_rows = registry.agg(F.count(F.lit(1))).scalar()
-    intake = run.cohort.agg(F.count(F.lit(1))).scalar()
-    missing = run.missing_channel.agg(F.count(F.lit(1))).scalar()
+    cohort = run.cohort
+    intake = cohort.agg(F.count(F.lit(1))).scalar()
+    unmatched = channel_counts(cohort, run.channels).filter(F.col("channel").isNull())
+    missing = unmatched.agg(F.coalesce(F.sum("rows"), F.lit(0))).scalar()
     flag_counts = run.flags.agg(
         F.count(F.lit(1)).alias("_latest"),
         F.count(F.when(F.col("valid"), 1)).alias("valid"),
@@ -302,15 +305,20 @@ def audit_counts(registry: DataFrame, run: MonthlyIntake) -> DataFrame:
     )
 
 
-def intake_per_channel(report: DataFrame) -> DataFrame:
-    """Intake vehicles per sales channel (non-null plates), with a total."""
-    return with_total(report, ["channel"], [F.count("plate").alias("vehicles")])
+def _vehicles_with_total(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    named = counts.withColumn("channel", F.coalesce("channel", F.lit(DEFAULT_CHANNEL)))
+    return with_total(named, keys, [F.coalesce(F.sum("vehicles"), F.lit(0)).alias("vehicles")])
+
+
+def intake_per_channel(cohort: DataFrame, channels: DataFrame) -> DataFrame:
+    """Intake vehicles with a plate per sales channel, with a total."""
+    return _vehicles_with_total(channel_counts(cohort, channels), ["channel"])
 
 
-def intake_per_customer(report: DataFrame) -> DataFrame:
-    """Intake vehicles per (customer, channel) with one grand total and no subtotals."""
-    rows = report.filter(F.col("company").isNotNull())
-    return with_total(rows, ["company", "channel"], [F.count("plate").alias("vehicles")])
+def intake_per_customer(cohort: DataFrame, channels: DataFrame) -> DataFrame:
+    """Intake vehicles with a plate per (customer, channel), with one grand total and no subtotals."""
+    named = cohort.filter(F.col("company").isNotNull())
+    return _vehicles_with_total(channel_counts(named, channels, ["company"]), ["company", "channel"])
 
 
 def review_backlog(to_review: DataFrame) -> DataFrame:
