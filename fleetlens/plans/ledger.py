@@ -2,8 +2,8 @@
 
 The ledger is built in one pass: every installed lifecycle row becomes an
 install event in its start month and a removal event in its end month, the
-events are aggregated per (segment, month) with map-side combining, and the
-all-customer ledger is derived from that small result.  The running sum is
+events are aggregated per (segment, month) with map-side combining, and one
+aggregate over that small result gives all months and totals.  The running sum is
 a window over months (a few hundred rows per segment), never over vehicles.
 """
 
@@ -57,26 +57,6 @@ def monthly_flows(lifecycle: DataFrame) -> DataFrame:
     )
 
 
-def _segment_flows(flows: DataFrame, segments: Sequence[str]) -> DataFrame:
-    for s in segments:
-        if s not in LEDGER_SEGMENTS:
-            raise ValueError(f"segment must be one of {LEDGER_SEGMENTS}, got {s!r}")
-    parts = []
-    named = [s for s in segments if s != SEGMENT_ALL]
-    if named:
-        parts.append(flows.filter(F.col("segment").isin(*named)))
-    if SEGMENT_ALL in segments:
-        parts.append(
-            flows.groupBy("month")
-            .agg(*[F.sum(c).cast("long").alias(c) for c in ("install_rows", "installs", "removals")])
-            .select(F.lit(SEGMENT_ALL).alias("segment"), "month", "install_rows", "installs", "removals")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def ledger_from_flows(flows: DataFrame, segments: Sequence[str], all_months: bool = False) -> DataFrame:
     """Ledger rows plus one total row per segment.
 
@@ -84,27 +64,43 @@ def ledger_from_flows(flows: DataFrame, segments: Sequence[str], all_months: boo
     only removals are kept too.  The total row counts every install and
     removal (removal-only months included) and has no running size; a segment
     without any rows has one too.
+
+    One aggregate with grouping sets gives the months and totals of every
+    segment and of all customers, so the flows are computed once.
     """
-    seg = _segment_flows(flows, segments)
-    months = seg if all_months else seg.filter(F.col("install_rows") > 0)
-    running = Window.partitionBy("segment").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    net = net_change("installs", "removals")
-    rows = months.select(
-        "segment", "month", "installs", "removals", net.alias("net"),
-        F.sum(net).over(running).cast("long").alias("cumulative"),
-        F.lit(False).alias("is_total"),
+    for s in segments:
+        if s not in LEDGER_SEGMENTS:
+            raise ValueError(f"segment must be one of {LEDGER_SEGMENTS}, got {s!r}")
+    columns = ("install_rows", "installs", "removals")
+    named = [s for s in segments if s != SEGMENT_ALL]
+    if SEGMENT_ALL not in segments:
+        flows = flows.filter(F.col("segment").isin(*named))
+    # A row without a month for every segment asked for, which only counts in its total.
+    asked = flows.sparkSession.createDataFrame(
+        [(s, None, 0, 0, 0) for s in segments], f"segment string, month string, {' long, '.join(columns)} long"
     )
-    asked = flows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, segments))).alias("segment"))
-    sums = seg.groupBy("segment").agg(F.sum("installs").alias("installs"), F.sum("removals").alias("removals"))
-    totals = asked.join(sums, "segment", "left").select(
-        "segment", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("installs", "removals")]
+    sets = [["segment", "month"], ["segment"]] if named else []
+    sets += [["month"], []] if SEGMENT_ALL in segments else []
+    groups = (
+        flows.select("segment", "month", *columns)
+        .unionByName(asked)
+        .groupingSets(sets, "segment", "month")
+        .agg(
+            *[F.sum(c).cast("long").alias(c) for c in columns],
+            (F.grouping("month") == 1).alias("is_total"),
+            (F.grouping("segment") == 1).alias("_everyone"),
+        )
+        .withColumn("segment", F.when(F.col("_everyone"), SEGMENT_ALL).otherwise(F.col("segment")))
     )
-    total_rows = totals.select(
-        "segment", F.lit(None).cast("string").alias("month"), "installs", "removals",
-        net_change("installs", "removals").alias("net"),
-        F.lit(None).cast("long").alias("cumulative"), F.lit(True).alias("is_total"),
+    wanted = F.col("month").isNotNull() if all_months else F.col("month").isNotNull() & (F.col("install_rows") > 0)
+    own_rows = F.col("_everyone") | F.col("segment").isin(*named)
+    running = Window.partitionBy("segment", "is_total").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = net_change("installs", "removals")
+    return groups.filter(own_rows & (F.col("is_total") | wanted)).select(
+        "segment", "month", "installs", "removals", net.alias("net"),
+        F.when(~F.col("is_total"), F.sum(net).over(running)).cast("long").alias("cumulative"),
+        "is_total",
     )
-    return rows.unionByName(total_rows)
 
 
 def fleet_ledger(lifecycle: DataFrame, segment: str = SEGMENT_ALL, all_months: bool = False) -> DataFrame:
