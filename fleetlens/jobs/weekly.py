@@ -26,7 +26,7 @@ def _ingested(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, path: str) -> DataFrame:
-    return W.movement_history(_ingested(spark, path), tables.weekly_units(spark, path))
+    return W.movement_history(tables.weekly_units(spark, path))
 
 
 def _two_weeks(spark: SparkSession, path: str, prev_week: dt.date, curr_week: dt.date):

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import split_delta
@@ -48,20 +48,6 @@ def week_rows(ingested: DataFrame, week: dt.date) -> DataFrame:
     return ingested.filter(F.col("week_start") == F.lit(week))
 
 
-def _compare(
-    curr: DataFrame, prev: DataFrame, extra_keys: tuple[tuple[Column, Column], ...] = ()
-) -> tuple[DataFrame, Column, Column, Column]:
-    """Left-join current rows (alias ``c``) to previous rows (alias ``p``) by name."""
-    c, p = curr.alias("c"), prev.alias("p")
-    cond = F.col("c.company").eqNullSafe(F.col("p.company"))
-    for left, right in extra_keys:
-        cond = cond & (left == right)
-    joined = c.join(p, cond, "left")
-    prev_units = F.coalesce(F.col("p.units"), F.lit(0)).cast("long")
-    installs, removals = split_delta(F.col("c.units"), prev_units)
-    return joined, prev_units, installs, removals
-
-
 def compare_weeks(curr: DataFrame, prev: DataFrame) -> DataFrame:
     """Each current-week row with its previous count, installs and removals.
 
@@ -69,10 +55,10 @@ def compare_weeks(curr: DataFrame, prev: DataFrame) -> DataFrame:
     null); unmatched rows get ``prev_units = 0``.  Customers present only in
     the previous week do not appear (see :func:`vanished_customers`).
     """
-    joined, prev_units, installs, removals = _compare(
-        curr.select("company", "rp_code", "biz_no", "units"),
-        prev.select("company", "units"),
-    )
+    c, p = curr.select("company", "rp_code", "biz_no", "units").alias("c"), prev.select("company", "units").alias("p")
+    joined = c.join(p, F.col("c.company").eqNullSafe(F.col("p.company")), "left")
+    prev_units = F.coalesce(F.col("p.units"), F.lit(0)).cast("long")
+    installs, removals = split_delta(F.col("c.units"), prev_units)
     return joined.select(
         F.col("c.company").alias("company"),
         F.col("c.rp_code").alias("rp_code"),
@@ -224,32 +210,56 @@ def channel_movement(report: DataFrame) -> DataFrame:
     return with_total(report, ["channel"], sums)
 
 
-def movement_history(ingested: DataFrame, exported: DataFrame | None = None) -> DataFrame:
-    """Week-over-week comparison for every week whose previous week is present.
-
-    A week is present when ``exported``, the lines before cleaning, has any
-    line of it, even if no line is left in ``ingested``.  Without
-    ``exported``, the cleaned lines decide.
-
-    One equi-join on (previous week, company) compares all consecutive weeks
-    at once; weeks are never looped over on the driver.
+def _weeks_of_files(lines: DataFrame) -> DataFrame:
+    """Per export file and week: first and last line, and whether any file has the week before."""
+    files = lines.groupBy("source_file").agg(
+        F.min("row_no").alias("first"), F.max("row_no").alias("last"), F.collect_set("week_start").alias("weeks")
+    )
+    dated = files.select("source_file", "first", "last", F.explode("weeks").alias("week"))
+    # Each file tells its own week about itself, and the next week that it is there.
+    told = dated.select(
+        F.explode(
+            F.array(
+                F.struct("week", F.struct("source_file", "first", "last").alias("file")),
+                F.struct(F.date_add("week", 7).alias("week"), F.lit(None).alias("file")),
+            )
+        ).alias("t")
+    ).select("t.*")
+    weeks = told.groupBy("week").agg(F.collect_list("file").alias("files"), F.bool_or(F.col("file").isNull()).alias("has_previous"))
+    return weeks.select("week", "has_previous", F.inline("files"))
+
+
+def movement_history(exported: DataFrame) -> DataFrame:
+    """Week-over-week comparison for every week whose previous week is present, from export lines as read.
+
+    A week is present when any line of it was exported, even if only the
+    blank first or the total line.
+
+    Every line is sent once to its own week and once, with its count only, to
+    the next.  Both meet in one shuffle by week and customer, so the lines are
+    read twice: for the edges of each file and for their counts.
     """
-    weeks = (ingested if exported is None else exported).select(F.col("week_start").alias("_w")).distinct()
-    curr = ingested.join(weeks, F.date_sub(ingested["week_start"], 7) == weeks["_w"], "left_semi")
-    prev = ingested.select("company", "units", F.col("week_start").alias("_prev_week"))
-    c = curr.select("week_start", "company", "rp_code", "biz_no", "units")
-    joined, prev_units, installs, removals = _compare(
-        c, prev, extra_keys=((F.col("p._prev_week"), F.date_sub(F.col("c.week_start"), 7)),)
+    lines = bind_columns(exported, WEEKLY_REPORT_COLUMNS, keep=EXPORT_META)
+    files = _weeks_of_files(lines).select(F.col("source_file").alias("_file"), F.col("week").alias("_week"), "first", "last", "has_previous")
+    inner = lines.join(files, (F.col("source_file") == F.col("_file")) & (F.col("week_start") == F.col("_week"))).filter(
+        (F.col("row_no") != F.col("first")) & (F.col("row_no") != F.col("last"))
     )
-    return joined.select(
-        F.col("c.week_start").alias("week_start"),
-        F.col("c.company").alias("company"),
-        F.col("c.rp_code").alias("rp_code"),
-        F.col("c.biz_no").alias("biz_no"),
-        F.col("c.units").alias("curr_units"),
-        prev_units.alias("prev_units"),
-        installs.alias("installs"),
-        removals.alias("removals"),
+    sides = F.array(
+        F.struct("week_start", F.lit(True).alias("current"), "rp_code", "biz_no", "units"),
+        F.struct(
+            F.date_add("week_start", 7).alias("week_start"), F.lit(False).alias("current"),
+            F.lit(None).cast("string").alias("rp_code"), F.lit(None).cast("string").alias("biz_no"),
+            F.coalesce("units", F.lit(0)).alias("units"),
+        ),
+    )
+    sent = inner.select("company", "has_previous", F.explode(sides).alias("s")).filter(~F.col("s.current") | F.col("has_previous"))
+    before = F.collect_list(F.when(~F.col("current"), F.col("units"))).over(Window.partitionBy("week_start", "company"))
+    met = sent.select("company", "s.*").withColumn("_before", before).filter("current")
+    paired = met.select("*", F.explode_outer("_before").alias("_prev")).withColumn("prev_units", F.coalesce("_prev", F.lit(0)).cast("long"))
+    installs, removals = split_delta("units", "prev_units")
+    return paired.select(
+        "week_start", "company", "rp_code", "biz_no", F.col("units").alias("curr_units"), "prev_units",
+        installs.alias("installs"), removals.alias("removals"),
     )
 
 

@@ -1,9 +1,9 @@
 """Week-over-week comparison kept current while export files keep arriving.
 
-Each weekly export file is read whole within one micro-batch, so its first
-and last line can be dropped there.  Cleaned lines are stored per
-(week, file) with dynamic partition overwrite, which makes a replayed batch
-harmless.  A file changes the comparison of its own week and of the week
+Each weekly export file is read whole within one micro-batch.  Its lines are
+stored as read, per (week, file), with dynamic partition overwrite, which
+makes a replayed batch harmless; the first and last line stay, since a week is
+there even if its file holds nothing else.  A file changes the comparison of its own week and of the week
 after, so those weeks are recomputed from the stored lines (partition-pruned
 to the weeks involved) and replace their rows in the output; files that
 arrive late simply touch older weeks.
@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.plans.weekly import EXPORT_META, ingest_exports, movement_history
+from fleetlens.plans.weekly import EXPORT_META, movement_history
 from fleetlens.rules import WEEKLY_REPORT_COLUMNS
 from fleetlens.schemas import WEEKLY_UNITS
 from fleetlens.session import require_checkpoint_dir
 from fleetlens.streaming.common import overwrite_partitions, path_exists, per_batch, run_to_completion
 
-CLEAN_SCHEMA = T.StructType(
+LINES_SCHEMA = T.StructType(
     [f for f in WEEKLY_UNITS.fields if f.name not in ("week_start", "source_file")]
     + [T.StructField("week_start", T.DateType()), T.StructField("source_file", T.StringType())]
 )
@@ -41,14 +41,13 @@ HISTORY_SCHEMA = T.StructType(
 
 
 def apply_export_files(batch: DataFrame, lines_path: str, output_path: str) -> None:
-    """Store the batch's cleaned lines and replace the comparison of every week they affect."""
+    """Store the batch's lines and replace the comparison of every week they affect."""
     spark = batch.sparkSession
-    cleaned = ingest_exports(batch)
-    overwrite_partitions(cleaned.select(*[f.name for f in CLEAN_SCHEMA.fields]), lines_path, ["week_start", "source_file"])
-    weeks = cleaned.select("week_start").distinct()
+    overwrite_partitions(batch.select(*[f.name for f in LINES_SCHEMA.fields]), lines_path, ["week_start", "source_file"])
+    weeks = batch.select("week_start").distinct()
     affected = weeks.unionByName(weeks.select(F.date_add("week_start", 7).alias("week_start"))).distinct()
     needed = affected.unionByName(affected.select(F.date_sub("week_start", 7).alias("week_start"))).distinct()
-    lines = spark.read.schema(CLEAN_SCHEMA).parquet(lines_path).join(needed, "week_start", "left_semi")
+    lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path).join(needed, "week_start", "left_semi")
     history = movement_history(lines.select(*EXPORT_META, *WEEKLY_REPORT_COLUMNS)).join(affected, "week_start", "left_semi")
     overwrite_partitions(history.select(*[f.name for f in HISTORY_SCHEMA.fields]), output_path, ["week_start"])
 

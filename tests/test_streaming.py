@@ -151,10 +151,20 @@ def test_weekly_stream_with_a_late_file(spark, tmp_path):
     start_weekly_stream(spark, landing, lines, out, ckpt)
     streamed = sorted((tuple(r) for r in read_weekly_history(spark, out).collect()), key=repr)
     everything = files[0].unionByName(files[1]).unionByName(late)
-    expected = sorted((tuple(r) for r in W.movement_history(W.ingest_exports(everything)).collect()), key=repr)
+    expected = sorted((tuple(r) for r in W.movement_history(everything).collect()), key=repr)
     assert streamed == expected
     assert len(streamed) == 5
     # A restart with no new files replaces nothing and duplicates nothing.
     start_weekly_stream(spark, landing, lines, out, ckpt)
     assert sorted((tuple(r) for r in read_weekly_history(spark, out).collect()), key=repr) == expected
     assert {r[1] for r in streamed} == {"A", "B", "C"}
+
+
+def test_weekly_stream_counts_a_week_with_only_edge_lines(spark, tmp_path):
+    landing, lines, out, ckpt = (str(tmp_path / n) for n in ("landing", "lines", "out", "ckpt"))
+    t = dt.datetime(2024, 7, 20)
+    _export(spark, "w1.xlsx", dt.date(2024, 7, 1), t, [], 100).coalesce(1).write.parquet(landing)
+    start_weekly_stream(spark, landing, lines, out, ckpt)
+    _export(spark, "w2.xlsx", dt.date(2024, 7, 8), t, [("A", 4)], 200).coalesce(1).write.parquet(landing, mode="append")
+    start_weekly_stream(spark, landing, lines, out, ckpt)
+    assert [(r.company, r.curr_units, r.prev_units) for r in read_weekly_history(spark, out).collect()] == [("A", 4, 0)]
