@@ -2,15 +2,17 @@
 
 from fleetlens.sources.stored import read_churned, read_ledger, write_churned, write_ledger, write_table
 from fleetlens.sources.tables import read_table, table_path
-from fleetlens.sources.workbooks import read_workbooks, weekly_export_files
+from fleetlens.sources.uploads import bound_lines, sheet_lines, weekly_export_files, workbook_folder
 
 __all__ = [
+    "bound_lines",
     "read_churned",
     "read_ledger",
     "read_table",
-    "read_workbooks",
+    "sheet_lines",
     "table_path",
     "weekly_export_files",
+    "workbook_folder",
     "write_churned",
     "write_ledger",
     "write_table",

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetlens.functions import clean_plate
 from fleetlens.operators import (
     bind_columns,
     connected_components,
@@ -21,6 +21,7 @@ from fleetlens.operators import (
 )
 from fleetlens.plans import churn, intake, ledger, weekly
 from fleetlens.plans.customers import identity_groups
+from fleetlens.schemas import WEEKLY_UNITS
 
 
 def test_compare_weeks_and_lists(spark):
@@ -125,14 +126,6 @@ def test_with_total_has_no_subtotals(spark):
     assert got == [("", "", True, 2), ("c1", "a", False, 1), ("c1", "b", False, 0), ("c2", "a", False, 1)]
 
 
-def test_plate_conflicts(spark):
-    rows = [(1, "X"), (2, "X(삭제)"), (3, "Y(삭제)"), (4, "Y(반납)"), (5, "Z"), (6, "Z"), (7, "V(삭제)"), (8, None), (9, None)]
-    valid = spark.createDataFrame(rows, "car_id long, plate string").withColumn("plate_clean", clean_plate("plate"))
-    flagged = intake.flag_plate_conflicts(valid).collect()
-    assert sorted(r.car_id for r in flagged if r.plate_conflict) == [2, 3, 4, 8, 9]
-    assert sorted(r.car_id for r in flagged if not r.plate_conflict) == [1, 5, 6, 7]
-
-
 def _ts(s):
     return None if s is None else dt.datetime.fromisoformat(s)
 
@@ -190,10 +183,85 @@ def test_ledger_running_size_and_total(spark):
     assert [r.cumulative for r in full.orderBy("month").collect()] == [3, 2, 3]
 
 
-def test_intake_per_channel_counts_plates(spark):
-    report = spark.createDataFrame([("a", "X"), ("a", None), ("b", None)], "channel string, plate string")
-    got = sorted((r.channel or "", r.is_total, r.vehicles) for r in intake.intake_per_channel(report).collect())
-    assert got == [("", True, 1), ("a", False, 1), ("b", False, 0)]
+def test_intake_counts_equal_the_joined_rows(spark):
+    # Business numbers are made up for the test; null is on both sides.
+    cohort = [("A", "1", "p"), ("A", "1", None), ("B", None, "q"), ("B", "9", "r"), (None, None, "s"), ("C", "2", None), ("A", "2", "t")]
+    channels = [("1", "direct"), ("1", "direct"), ("1", None), (None, "web"), (None, "web"), (None, None), ("2", "direct"), ("7", "web")]
+    joined = [
+        (company, channel, plate)
+        for company, number, plate in cohort
+        for channel in ([c for n, c in channels if n == number] or [None])
+    ]
+    fleet = spark.createDataFrame(cohort, "company string, biz_no string, plate_clean string")
+    entries = spark.createDataFrame(channels, "biz_no string, channel string")
+    counts = {r.channel: (r.rows, r.vehicles) for r in intake.channel_counts(fleet, entries).collect()}
+    assert counts == {
+        c: (sum(x[1] == c for x in joined), sum(x[1] == c and x[2] is not None for x in joined)) for c in {x[1] for x in joined}
+    }
+
+    def expected(rows, keys):
+        found = Counter({(*k, False): 0 for k in {keys(r) for r in rows}})
+        for row in rows:
+            found[(*keys(row), False)] += row[2] is not None
+        found[(*[None] * len(keys(joined[0])), True)] = sum(r[2] is not None for r in rows)
+        return dict(found)
+
+    per_channel = {(r.channel, r.is_total): r.vehicles for r in intake.intake_per_channel(fleet, entries).collect()}
+    assert per_channel == expected(joined, lambda r: (r[1] or "일반",))
+    named = [r for r in joined if r[0] is not None]
+    per_customer = {(r.company, r.channel, r.is_total): r.vehicles for r in intake.intake_per_customer(fleet, entries).collect()}
+    assert per_customer == expected(named, lambda r: (r[0], r[1] or "일반"))
+    assert [tuple(r) for r in intake.intake_per_channel(fleet.limit(0), entries).collect()] == [(None, True, 0)]
+
+
+def test_ledgers_of_all_segments_in_one_aggregate(spark):
+    rows = [("external", "202301", 2, 2, 0), ("internal", "202301", 1, 0, 0), ("internal", "202302", 0, 0, 1), ("external", "202303", 1, 1, 3)]
+    flows = spark.createDataFrame(rows, "segment string, month string, install_rows long, installs long, removals long")
+    segments = ["all", "external", "internal", "temporary"]
+    for all_months in (False, True):
+        want = set()
+        for segment in segments:
+            own = [r for r in rows if segment in ("all", r[0])]
+            size = 0
+            for month in sorted({r[1] for r in own}):
+                started, ins, out = (sum(r[i] for r in own if r[1] == month) for i in (2, 3, 4))
+                if started or all_months:
+                    size += ins - out
+                    want.add((segment, month, ins, out, ins - out, size, False))
+            ins, out = (sum(r[i] for r in own) for i in (3, 4))
+            want.add((segment, None, ins, out, ins - out, None, True))
+        assert {tuple(r) for r in ledger.ledger_from_flows(flows, segments, all_months).collect()} == want
+        for segment in segments:
+            got = {tuple(r) for r in ledger.ledger_from_flows(flows, [segment], all_months).collect()}
+            assert got == {r for r in want if r[0] == segment}
+
+
+WEEK = dt.date(2024, 7, 1)
+LINES = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 1), st.sampled_from(["A", "B", "A ", None]), st.one_of(st.none(), st.integers(0, 9))), max_size=25)
+
+
+@settings(max_examples=12, deadline=None)
+@given(LINES)
+def test_movement_history_matches_plain_python(spark, lines):
+    # One file per (week, part) with made-up lines, edge lines included.
+    files: dict[tuple[int, int], list] = {}
+    for week, part, company, units in lines:
+        files.setdefault((week, part), []).append((company, units))
+    rows, weeks = [], {}
+    for (week, part), found in files.items():
+        day = WEEK + dt.timedelta(days=7 * week)
+        weeks.setdefault(week, []).extend(found[1:-1])
+        for company, units in found:
+            rows.append((len(rows), f"{week}-{part}", day, dt.datetime(2024, 8, 1), company, "RP", "1", units, *[None] * 11))
+    want = []
+    for week in weeks:
+        if week - 1 in weeks:
+            for company, units in weeks[week]:
+                for before in [u or 0 for c, u in weeks[week - 1] if c == company] or [0]:
+                    change = 0 if units is None else units - before
+                    want.append((WEEK + dt.timedelta(days=7 * week), company, "RP", "1", units, before, max(change, 0), max(-change, 0)))
+    got = weekly.movement_history(spark.createDataFrame(rows, WEEKLY_UNITS)).collect()
+    assert Counter(map(tuple, got)) == Counter(want)
 
 
 def test_connected_components_chains(spark):
@@ -283,18 +351,6 @@ def test_join_unique_matches_plain_join_on_random_keys(spark, left_keys, right_k
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
-def test_attach_cards_agrees_with_flagged_fleet(spark, data_root):
-    from fleetlens.sources import tables
-
-    path = f"{data_root}/odd"
-    latest = intake.latest_vehicles(tables.fleet_registry(spark, path))
-    cards = intake.card_index(tables.fuel_card_list(spark, path), tables.toll_card_list(spark, path))
-    cols = ["car_id", "plate_clean", "fuel_card", "toll_card"]
-    direct = intake.attach_cards(latest, cards).select(*cols)
-    flagged = intake.flag_fleet(latest, cards, dt.date(2024, 7, 1)).select(*cols)
-    assert direct.exceptAll(flagged).count() == 0 and flagged.exceptAll(direct).count() == 0
-
-
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.one_of(st.none(), st.sampled_from(["x", "y", "z"]))), min_size=1, max_size=40))
 def test_order_dependent_steps_match_brute_force(spark, rows):

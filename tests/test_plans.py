@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from fleetlens.jobs import history, monthly, weekly
 
@@ -31,6 +32,28 @@ def test_no_python_rows_and_no_cartesian_product(spark, data_root, module, name)
         assert bad not in plan, f"{name} plan contains {bad}"
 
 
+@pytest.mark.parametrize("module,name,table,most", [
+    (history, "fleet_ledger", "fleet_registry", 1),
+    (history, "fleet_ledger_all_months", "fleet_registry", 1),
+    (history, "segment_reconciliation", "fleet_registry", 1),
+    (weekly, "weekly_movement_history", "weekly_units", 2),
+    (weekly, "weekly_list_counts_history", "weekly_units", 2),
+    (weekly, "weekly_channel_trend", "weekly_units", 2),
+])
+def test_large_tables_are_scanned_no_more_than_needed(spark, data_root, module, name, table, most):
+    plan = _plan(getattr(module, name)(spark, f"{data_root}/sf0.001"))
+    assert 0 < sum("FileScan parquet" in line and f"{table}.parquet" in line for line in plan.splitlines()) <= most
+
+
+@pytest.mark.parametrize("name", ["intake_per_channel", "intake_per_customer", "monthly_audit_counts", "intake_cohort"])
+def test_intake_counts_write_one_narrow_checkpoint(spark, data_root, monkeypatch, name):
+    written = []
+    keep = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *args: written.append(df.columns) or keep(df, *args))
+    getattr(monthly, name)(spark, f"{data_root}/sf0.001")
+    assert len(written) == 1 and len(written[0]) <= 11
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     df = monthly.registry_preview(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
