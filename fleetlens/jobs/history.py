@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from fleetlens.rules import INTERNAL_KEYWORDS, TEMPORARY_KEYWORDS, TEMPORARY_NAM
 from fleetlens.session import dataset_store
 from fleetlens.sources import tables
 from fleetlens.sources.stored import (
+    NothingStored,
     read_churned,
     read_ledger,
     write_churned,
@@ -42,6 +42,15 @@ def _lifecycle(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFr
     return LC.vehicle_lifecycle(tables.fleet_registry(spark, path), as_of)
 
 
+def _brand_rules(internal: tuple[str, ...], temporary: tuple[str, ...], names: tuple[str, ...]) -> dict[str, tuple[str, ...]]:
+    """The segment rules with an operator's own brand names added."""
+    return {
+        "internal_keywords": (*INTERNAL_KEYWORDS, *internal),
+        "temporary_keywords": (*TEMPORARY_KEYWORDS, *temporary),
+        "temporary_names": (*TEMPORARY_NAMES, *names),
+    }
+
+
 def own_brand_history(
     spark: SparkSession,
     path: str,
@@ -51,12 +60,7 @@ def own_brand_history(
     store: str | None = None,
 ) -> DataFrame:
     """Ledgers of all segments, and the stored churn list, with an operator's own brand names in the segment rules."""
-    rule = partial(
-        customer_segment,
-        internal_keywords=(*INTERNAL_KEYWORDS, *internal_brands),
-        temporary_keywords=(*TEMPORARY_KEYWORDS, *temporary_brands),
-        temporary_names=(*TEMPORARY_NAMES, *temporary_names),
-    )
+    rule = partial(customer_segment, **_brand_rules(internal_brands, temporary_brands, temporary_names))
     lifecycle = LC.vehicle_lifecycle(tables.fleet_registry(spark, path), AS_OF, segment_of=rule)
     out = f"{dataset_store(spark, path, store)}/own-brands"
     write_churned(C.churned_customers(lifecycle), f"{out}/churned")
@@ -98,14 +102,20 @@ def vehicle_end_date(spark: SparkSession, path: str) -> DataFrame:
 
 def vehicle_lifecycle(spark: SparkSession, path: str, as_of: dt.date = AS_OF, store: str | None = None) -> DataFrame:
     """Derive the vehicle history table, store it and return it."""
-    out = f"{dataset_store(spark, path, store)}/lifecycle"
-    write_table(_lifecycle(spark, path, as_of), out)
-    return spark.read.parquet(out)
+    return write_table(_lifecycle(spark, path, as_of), f"{dataset_store(spark, path, store)}/lifecycle")
 
 
-def customer_segments(spark: SparkSession, path: str, placeholder: str = PLACEHOLDER_COMPANY) -> DataFrame:
-    """Every registry customer name (placeholder applied) with its segment."""
-    return LC.customer_segments(tables.fleet_registry(spark, path), placeholder)
+def customer_segments(
+    spark: SparkSession,
+    path: str,
+    placeholder: str = PLACEHOLDER_COMPANY,
+    internal_brands: tuple[str, ...] = (),
+    temporary_brands: tuple[str, ...] = (),
+    temporary_names: tuple[str, ...] = (),
+) -> DataFrame:
+    """Every registry customer name (placeholder applied) with its segment; an operator's own brand names can be added."""
+    rules = _brand_rules(internal_brands, temporary_brands, temporary_names)
+    return LC.customer_segments(tables.fleet_registry(spark, path), placeholder, **rules)
 
 
 def not_installed_vehicles(spark: SparkSession, path: str) -> DataFrame:
@@ -158,7 +168,7 @@ def churned_list_reload(spark: SparkSession, path: str, store: str | None = None
     """Reload the stored churned-customer list; it is built only when this input has none yet."""
     try:
         return read_churned(spark, _churned_path(spark, path, store))
-    except AnalysisException:
+    except NothingStored:
         return churned_customers_build(spark, path, store)
 
 
@@ -216,7 +226,7 @@ def ledger_trend_slice(
     out = _ledger_path(spark, path, store)
     try:
         ledger = read_ledger(spark, out, segment)
-    except AnalysisException:
+    except NothingStored:
         fleet_ledger_build(spark, path, store)
         ledger = read_ledger(spark, out, segment)
     return L.trend_slice(ledger, from_year, to_year, metric)

@@ -45,9 +45,7 @@ def _run(spark: SparkSession, path: str, start: dt.date, keep: Sequence[str] = (
 
 def registry_ingest(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     """Typed registry (parsed contract dates, device flag), stored and returned."""
-    out = f"{dataset_store(spark, path, store)}/registry_typed"
-    write_table(typed_registry(tables.fleet_registry(spark, path)), out)
-    return spark.read.parquet(out)
+    return write_table(typed_registry(tables.fleet_registry(spark, path)), f"{dataset_store(spark, path, store)}/registry_typed")
 
 
 def registry_latest(spark: SparkSession, path: str) -> DataFrame:
@@ -135,8 +133,7 @@ def store_intake(run: I.MonthlyIntake, out: str) -> DataFrame:
     """Store the intake list and its two audit lists under ``out``; returns the stored intake list."""
     write_table(run.to_review.select("car_id", "row_no", "company", "biz_no", "created_at"), f"{out}/to_review")
     write_table(run.plate_conflicts.select("car_id", "row_no", "plate", "plate_clean"), f"{out}/plate_conflicts")
-    write_table(run.report, f"{out}/report")
-    return run.report.sparkSession.read.parquet(f"{out}/report")
+    return write_table(run.report, f"{out}/report")
 
 
 def intake_missing_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:

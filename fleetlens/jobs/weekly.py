@@ -47,9 +47,7 @@ def _report(spark: SparkSession, path: str, prev_week: dt.date, curr_week: dt.da
 
 def weekly_export_ingest(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
     """Clean the weekly exports (edge lines dropped, columns bound) and store the table."""
-    out = f"{dataset_store(spark, path, store)}/weekly_clean"
-    write_table(_ingested(spark, path), out)
-    return spark.read.parquet(out)
+    return write_table(_ingested(spark, path), f"{dataset_store(spark, path, store)}/weekly_clean")
 
 
 def weekly_compare(
@@ -90,9 +88,7 @@ def weekly_movement_report(
     store: str | None = None,
 ) -> DataFrame:
     """Weekly report with sales channel, owner and lead source; stored and returned."""
-    out = f"{dataset_store(spark, path, store)}/weekly_report"
-    write_table(_report(spark, path, prev_week, curr_week), out)
-    return spark.read.parquet(out)
+    return write_table(_report(spark, path, prev_week, curr_week), f"{dataset_store(spark, path, store)}/weekly_report")
 
 
 def weekly_new_customers(

@@ -1,6 +1,6 @@
 """Sources and sinks: Parquet tables, export workbooks, stored results."""
 
-from fleetlens.sources.stored import read_churned, read_ledger, write_churned, write_ledger, write_table
+from fleetlens.sources.stored import read_churned, read_ledger, read_stored, write_churned, write_ledger, write_table
 from fleetlens.sources.tables import read_table, table_path
 from fleetlens.sources.uploads import bound_lines, sheet_lines, weekly_export_files, workbook_folder
 
@@ -8,6 +8,7 @@ __all__ = [
     "bound_lines",
     "read_churned",
     "read_ledger",
+    "read_stored",
     "read_table",
     "sheet_lines",
     "table_path",

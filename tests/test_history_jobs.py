@@ -12,6 +12,7 @@ from fleetlens.plans.ledger import ledger_from_flows
 from fleetlens.plans.lifecycle import retention
 from fleetlens.plans.renewals import ending_soon
 from fleetlens.schemas import FLEET_REGISTRY
+from fleetlens.sources import read_stored
 from fleetlens.sources.workbooks import typed_cell
 
 
@@ -49,9 +50,9 @@ def test_reload_leaves_stored_files_alone(spark, data_root, store):
     before = sorted(history.churned_list_reload(spark, path, store).inputFiles())
     assert sorted(history.churned_list_reload(spark, path, store).inputFiles()) == before
     history.fleet_ledger_build(spark, path, store)
-    files = sorted(spark.read.parquet(history._ledger_path(spark, path, store)).inputFiles())
+    files = sorted(read_stored(spark, history._ledger_path(spark, path, store)).inputFiles())
     history.ledger_trend_slice(spark, path, store=store).collect()
-    assert sorted(spark.read.parquet(history._ledger_path(spark, path, store)).inputFiles()) == files
+    assert sorted(read_stored(spark, history._ledger_path(spark, path, store)).inputFiles()) == files
 
 
 def test_own_brands_move_customers_between_segments(spark, data_root, store):
@@ -64,6 +65,14 @@ def test_own_brands_move_customers_between_segments(spark, data_root, store):
     assert {r for r in own if r[0] == "all"} == {r for r in plain if r[0] == "all"}
 
 
+def test_customer_segments_take_own_brands(spark, data_root):
+    path = f"{data_root}/odd"
+    plain = {r.company: r.segment for r in history.customer_segments(spark, path).collect()}
+    assert "Unassigned PoC" in plain and any("(주)" in c and s == "external" for c, s in plain.items())
+    own = {r.company: r.segment for r in history.customer_segments(spark, path, internal_brands=("(주)",)).collect()}
+    assert own == {c: "internal" if "(주)" in c else s for c, s in plain.items()}
+
+
 def test_cells_that_are_no_date_serials(spark):
     cells = spark.createDataFrame([("20240501",), ("202405010930",), ("45413",)], "x string")
     got = [r[0] for r in cells.select(typed_cell(F.col("x"), T.TimestampNTZType())).collect()]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.jobs import history
 from fleetlens.sources import read_churned, read_ledger, write_churned, write_ledger
+from fleetlens.sources.stored import NothingStored
 
 LEDGER_DDL = "segment string, month string, installs long, removals long, net long, cumulative long, is_total boolean"
 
@@ -36,6 +38,22 @@ def test_churned_list_keeps_text_months_and_order(spark, tmp_path):
     assert [(r.company, r.end_month) for r in back] == [("B", "202305"), ("A", None)]
 
 
+def test_a_job_stopped_while_writing_leaves_the_result(spark, tmp_path):
+    path, names = str(tmp_path / "list"), "company string, vehicles long, segment string, end_month string"
+    with pytest.raises(NothingStored):
+        read_churned(spark, path)
+    write_churned(spark.createDataFrame([("A", 1, "external", "202305")], names), path)
+    reader = read_churned(spark, path)
+    rows = spark.createDataFrame([(f"B{i}", 1, "external", None) for i in range(100)], names).repartition(4)
+    stop = F.when(F.col("company") == "B99", F.raise_error(F.lit("made-up stop"))).otherwise(F.col("segment"))
+    with pytest.raises(Exception, match="made-up stop"):
+        write_churned(rows.withColumn("segment", stop), path)
+    assert [r.company for r in read_churned(spark, path).collect()] == ["A"]
+    write_churned(rows.limit(1), path)
+    assert [r.company[0] for r in read_churned(spark, path).collect()] == ["B"]
+    assert [r.company for r in reader.collect()] == ["A"]  # opened before the new list
+
+
 def test_churn_build_then_reload(spark, data_root, store):
     path = f"{data_root}/sf0.001"
     built = history.churned_customers_build(spark, path, store=store).collect()
