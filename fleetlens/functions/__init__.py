@@ -12,6 +12,7 @@ from fleetlens.functions.fleet import (
     not_installed,
     split_delta,
     start_month,
+    start_time,
 )
 from fleetlens.functions.plates import clean_plate
 from fleetlens.functions.segments import customer_segment, default_company
@@ -30,4 +31,5 @@ __all__ = [
     "parse_contract_date",
     "split_delta",
     "start_month",
+    "start_time",
 ]

@@ -51,24 +51,21 @@ def not_installed(
     return F.coalesce(cond, F.lit(False))
 
 
-def start_month(
-    created_at: Column | str,
-    installed_at: Column | str,
-    not_installed_flag: Column | str,
-    plausible_after: str = PLAUSIBLE_INSTALL_AFTER,
+def start_time(
+    created_at: Column | str, installed_at: Column | str, plausible_after: str = PLAUSIBLE_INSTALL_AFTER
 ) -> Column:
-    """``yyyyMM`` in which a vehicle entered service.
+    """Time a vehicle entered service.
 
-    Null for a vehicle not installed yet.  The install month when the device
-    was fitted before the vehicle record was created (and after
-    ``plausible_after``); otherwise the creation month.
+    The install time when the device was fitted before the vehicle record was
+    created (and after ``plausible_after``); otherwise the creation time.
     """
     created, installed = _c(created_at), _c(installed_at)
-    return (
-        F.when(_c(not_installed_flag), F.lit(None).cast("string"))
-        .when((created > installed) & (installed > ntz(plausible_after)), month_key(installed))
-        .otherwise(month_key(created))
-    )
+    return F.when((created > installed) & (installed > ntz(plausible_after)), installed).otherwise(created)
+
+
+def start_month(created_at: Column | str, installed_at: Column | str, not_installed_flag: Column | str) -> Column:
+    """``yyyyMM`` of :func:`start_time`; null for a vehicle not installed yet."""
+    return F.when(~_c(not_installed_flag), month_key(start_time(created_at, installed_at)))
 
 
 def end_date(

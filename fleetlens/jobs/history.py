@@ -18,7 +18,9 @@ from fleetlens.plans import churn as C
 from fleetlens.plans import customers as CU
 from fleetlens.plans import ledger as L
 from fleetlens.plans import lifecycle as LC
+from fleetlens.plans import upkeep
 from fleetlens.plans import weekly as W
+from fleetlens.plans.billing import service_days
 from fleetlens.functions import customer_segment, parse_contract_date
 from fleetlens.rules import PLACEHOLDER_COMPANY, SEGMENT_ALL
 from fleetlens.plans.renewals import ending_soon
@@ -264,3 +266,30 @@ def snapshot_registry_gap(spark: SparkSession, path: str, curr_week: dt.date = G
     week = W.week_rows(W.ingest_exports(lines), curr_week)
     return CU.snapshot_registry_gap(week, _lifecycle(spark, path))
 
+
+
+def silent_devices(spark: SparkSession, path: str, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
+    """Active vehicles whose device has given no sign for ``days`` days, for the field service to check."""
+    return upkeep.silent_devices(tables.fleet_registry(spark, path), as_of, days)
+
+
+def idle_cards(spark: SparkSession, path: str) -> DataFrame:
+    """Fuel and toll cards still issued for plates without an active vehicle, to be cancelled."""
+    return upkeep.idle_cards(
+        tables.fleet_registry(spark, path), tables.fuel_card_list(spark, path), tables.toll_card_list(spark, path)
+    )
+
+
+def vehicle_handovers(spark: SparkSession, path: str) -> DataFrame:
+    """Vehicles that passed from one customer to another."""
+    return upkeep.handovers(tables.fleet_registry(spark, path))
+
+
+def contract_service_days(spark: SparkSession, path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Days that the vehicles of each customer contract were in service, per month."""
+    return service_days(tables.fleet_registry(spark, path), as_of)
+
+
+def channel_match_candidates(spark: SparkSession, path: str) -> DataFrame:
+    """Sales channel entries probably meant for weekly customers that the list lacks."""
+    return CU.channel_candidates(W.ingest_exports(tables.weekly_units(spark, path)), tables.sales_channels(spark, path))

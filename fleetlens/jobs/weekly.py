@@ -161,3 +161,8 @@ def weekly_units_by_service(spark: SparkSession, path: str) -> DataFrame:
 def channel_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """Customers listed more than once in the sales channel list."""
     return W.channel_duplicates(tables.sales_channels(spark, path))
+
+
+def weekly_total_check(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each weekly export's total line agrees with its customer lines."""
+    return W.total_check(tables.weekly_units(spark, path))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import split_delta
-from fleetlens.operators import bind_columns, trim_edge_rows, with_total
+from fleetlens.operators import bind_columns, fill_defaults, trim_edge_rows, with_total
 from fleetlens.rules import (
     ADJUSTMENT_BIZ_NO,
     ADJUSTMENT_RP_CODE,
@@ -25,6 +25,7 @@ from fleetlens.rules import (
     MISSING_TEXT,
     WEEKLY_REPORT_COLUMNS,
     WEEKLY_SERVICE_COLUMNS,
+    WEEKLY_TOTAL_LABEL,
 )
 
 EXPORT_META = ("row_no", "source_file", "week_start", "exported_at")
@@ -148,13 +149,8 @@ def report_with_channels(adjusted: DataFrame, channels: DataFrame) -> DataFrame:
 
 def apply_report_defaults(rows: DataFrame) -> DataFrame:
     """Defaults for customers without a channel: seq 0, channel "일반", "-" elsewhere."""
-    return rows.select(
-        *COMPARE_COLUMNS,
-        F.coalesce("seq_no", F.lit(0)).cast("long").alias("seq_no"),
-        F.coalesce("channel", F.lit(DEFAULT_CHANNEL)).alias("channel"),
-        F.coalesce("owner", F.lit(MISSING_TEXT)).alias("owner"),
-        F.coalesce("lead_source", F.lit(MISSING_TEXT)).alias("lead_source"),
-    )
+    defaults = {"seq_no": 0, "channel": DEFAULT_CHANNEL, "owner": MISSING_TEXT, "lead_source": MISSING_TEXT}
+    return fill_defaults(rows.select(*REPORT_COLUMNS), defaults)
 
 
 def movement_report(adjusted: DataFrame, channels: DataFrame) -> DataFrame:
@@ -304,3 +300,32 @@ def channel_duplicates(channels: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("channel").alias("channels"))
         .filter(F.col("rows") > 1)
     )
+
+
+def total_check(exported: DataFrame) -> DataFrame:
+    """Per export file, whether its total line agrees with its customer lines.
+
+    The total line is the last one, the first is blank; what lies between are
+    customer lines.  Their sums are those of the whole file less its first and
+    last line, so one aggregate reads every line once.  Null counts are 0.
+    """
+    counts = ("units", *WEEKLY_SERVICE_COLUMNS)
+    lines = bind_columns(exported, WEEKLY_REPORT_COLUMNS, keep=EXPORT_META)
+    line = F.struct("week_start", "company", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    files = lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by(line, "row_no").alias("first"),
+        F.max_by(line, "row_no").alias("last"),
+        *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in counts],
+    )
+    inner = {c: F.when(F.col("n") > 2, F.col(c) - F.col(f"first.{c}") - F.col(f"last.{c}")).otherwise(0) for c in counts}
+    wrong = sum((F.when(inner[c] != F.col(f"last.{c}"), 1).otherwise(0) for c in counts), F.lit(0))
+    return files.select(
+        "source_file",
+        F.col("last.week_start").alias("week_start"),
+        F.greatest(F.col("n") - 2, F.lit(0)).cast("long").alias("customer_lines"),
+        F.coalesce(F.col("last.company") == WEEKLY_TOTAL_LABEL, F.lit(False)).alias("labelled"),
+        F.col("last.units").alias("total_units"),
+        inner["units"].cast("long").alias("sum_units"),
+        wrong.cast("int").alias("wrong_columns"),
+    ).withColumn("trusted", F.col("labelled") & (F.col("wrong_columns") == 0))

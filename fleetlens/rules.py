@@ -121,6 +121,8 @@ WEEKLY_REPORT_COLUMNS = (
     "toll",
 )
 WEEKLY_SERVICE_COLUMNS = WEEKLY_REPORT_COLUMNS[4:]
+# Customer name on the total line that closes a weekly export.
+WEEKLY_TOTAL_LABEL = "합계"
 
 # Header texts of the registry export and the names the library gives them.
 REGISTRY_HEADERS = {
