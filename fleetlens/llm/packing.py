@@ -5,7 +5,8 @@ windows of the longest size are cut off first.  What is left goes to the
 smallest context size that holds it.  Leftovers of the longest size open a
 window whose gap is filled with pieces waiting in the shorter sizes, the
 longest that fit first; the last gap takes a part of a waiting piece.  Pieces
-that no gap needs are packed in sequences of their own size.  Each task packs
+that find no partner of another size are packed in sequences of their own
+size, the longest size included.  Each task packs
 what it reads, so texts are never shuffled and at most one sequence per task
 is not full.
 
@@ -18,6 +19,7 @@ import json
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from fleetlens.llm.common import arrow_schema, byte_alphabet
 WINDOW = 1024
 SIZES = (1024, 512, 256, 128)
 STEP_TOKENS = 8 * WINDOW
-#: Tokens that may wait in each shorter size for gaps of later documents.
+#: Tokens that may wait in each size for later documents.
 WAITING = 64 * WINDOW
 _REMEMBERED = 400_000
 
@@ -94,76 +96,92 @@ def _loaded(definition: str) -> ByteBpe:
     return ByteBpe(definition)
 
 
+class Piece(NamedTuple):
+    """Consecutive ids of one document."""
+
+    doc_id: object
+    doc_tokens: int
+    start: int
+    ids: bytes
+
+    @property
+    def length(self) -> int:
+        return len(self.ids) // 4
+
+    def cut(self, length: int) -> tuple[Piece, Piece]:
+        """The first ``length`` ids, and the rest."""
+        return self._replace(ids=self.ids[: 4 * length]), self._replace(start=self.start + length, ids=self.ids[4 * length :])
+
+
 class Packer:
-    """Packs the documents of one task; a piece is (document, start, length)."""
+    """Packs the documents of one task.
+
+    A piece waits in the smallest context size that holds it; no ids are held
+    but those that wait, at most ``WAITING`` tokens in each size.
+    """
 
     def __init__(self, first_id: int = 0) -> None:
         self.next_id = first_id
         self.made = dict.fromkeys(SIZES, 0)
         self.first_id = first_id
-        self.gaps: list[list[tuple]] = []
-        self.waiting: dict[int, deque] = {size: deque() for size in SIZES[1:]}
-        self.tokens = dict.fromkeys(SIZES[1:], 0)
+        self.waiting: dict[int, deque[Piece]] = {size: deque() for size in SIZES}
+        self.tokens = dict.fromkeys(SIZES, 0)
         self.out: list[tuple] = []
 
-    def _emit(self, pieces: list[tuple], size: int) -> None:
+    def _emit(self, pieces: list[Piece], size: int) -> None:
         group = self.first_id + self.made[size] // (STEP_TOKENS // size) * len(SIZES) + SIZES.index(size)
         self.made[size] += 1
         offset = 0
-        for doc, start, length in pieces:
-            self.out.append((doc, start, length, self.next_id, offset, size, group))
-            offset += length
+        for piece in pieces:
+            self.out.append((piece.doc_id, piece.start, piece.length, piece.ids, piece.doc_tokens, self.next_id, offset, size, group))
+            offset += piece.length
         self.next_id += 1
 
-    def _wait(self, piece: tuple) -> None:
-        size = min(s for s in SIZES[1:] if s >= piece[2])
+    def _wait(self, piece: Piece) -> None:
+        size = min(s for s in SIZES if s >= piece.length)
         self.waiting[size].append(piece)
-        self.tokens[size] += piece[2]
+        self.tokens[size] += piece.length
 
-    def _take(self, size: int, most: int) -> tuple:
+    def _take(self, size: int, most: int) -> Piece:
         """The oldest piece waiting in ``size``, or its first ``most`` tokens."""
-        doc, start, length = self.waiting[size].popleft()
-        self.tokens[size] -= length
-        if length > most:
-            self._wait((doc, start + most, length - most))
-            length = most
-        return doc, start, length
-
-    def add(self, doc: object, tokens: int) -> None:
-        """Route one document of ``tokens`` ids."""
-        start = 0
-        while tokens - start >= WINDOW:
-            self._emit([(doc, start, WINDOW)], WINDOW)
-            start += WINDOW
-        if tokens - start > SIZES[1]:
-            self.gaps.append([(doc, start, tokens - start)])
-        elif tokens > start:
-            self._wait((doc, start, tokens - start))
+        piece = self.waiting[size].popleft()
+        self.tokens[size] -= piece.length
+        if piece.length > most:
+            piece, rest = piece.cut(most)
+            self._wait(rest)
+        return piece
+
+    def add(self, doc_id: object, ids: bytes) -> None:
+        """Route one document: whole windows at once, the rest to the size that holds it."""
+        rest = Piece(doc_id, len(ids) // 4, 0, ids)
+        for start in range(0, rest.length - WINDOW + 1, WINDOW):
+            self._emit([rest._replace(start=start, ids=ids[4 * start : 4 * (start + WINDOW)])], WINDOW)
+        rest = rest.cut(rest.length // WINDOW * WINDOW)[1]
+        if rest.ids:
+            self._wait(rest)
 
     def fill_gaps(self) -> None:
-        """Close open windows with waiting pieces, as far as these reach."""
-        while self.gaps and sum(self.tokens.values()) >= WINDOW:
-            window = self.gaps.pop()
-            gap = WINDOW - sum(p[2] for p in window)
+        """Close windows that lack less than half with pieces of the shorter sizes, as far as these reach."""
+        while self.waiting[WINDOW] and sum(self.tokens[s] for s in SIZES[1:]) >= WINDOW:
+            window = [self._take(WINDOW, WINDOW)]
+            gap = WINDOW - window[0].length
             for size in SIZES[1:]:
-                while self.waiting[size] and self.waiting[size][0][2] <= gap:
+                while self.waiting[size] and self.waiting[size][0].length <= gap:
                     window.append(self._take(size, gap))
-                    gap -= window[-1][2]
+                    gap -= window[-1].length
             if gap:
                 window.append(self._take(next(s for s in SIZES[1:] if self.waiting[s]), gap))
             self._emit(window, WINDOW)
 
     def pack_waiting(self, leave: int = WAITING) -> None:
-        """Pack each shorter size until at most ``leave`` tokens wait in it."""
-        for size in SIZES[1:]:
+        """Pack each size with its own pieces until at most ``leave`` tokens wait in it; the last of a sequence is cut."""
+        for size in SIZES:
             while self.tokens[size] >= max(size, leave):
                 room, sequence = size, []
-                while room:
-                    if not self.waiting[size]:  # what was cut off waits in a smaller size
-                        break
+                while room and self.waiting[size]:
                     sequence.append(self._take(size, room))
-                    room -= sequence[-1][2]
-                if room:
+                    room -= sequence[-1].length
+                if room:  # what was cut off waits in a smaller size
                     for piece in sequence:
                         self._wait(piece)
                     break
@@ -173,19 +191,19 @@ class Packer:
         """Pack everything that is left; only the very last sequence may be short."""
         self.fill_gaps()
         self.pack_waiting(0)
-        rest = [p for w in self.gaps for p in w] + [p for s in SIZES[1:] for p in self.waiting[s]]
-        self.gaps = []
+        rest = [piece for size in SIZES for piece in self.waiting[size]]
+        left = sum(self.tokens.values())
         while rest:
-            left = sum(p[2] for p in rest)
             size = next((s for s in SIZES if s <= left), SIZES[-1])
             room, sequence = size, []
             while room and rest:
-                doc, start, length = rest.pop()
-                if length > room:
-                    rest.append((doc, start + room, length - room))
-                    length = room
-                sequence.append((doc, start, length))
-                room -= length
+                piece = rest.pop()
+                if piece.length > room:
+                    piece, more = piece.cut(room)
+                    rest.append(more)
+                sequence.append(piece)
+                room -= piece.length
+            left -= size - room
             self._emit(sequence, size)
 
 
@@ -207,29 +225,18 @@ def pack(docs: DataFrame, definition: str, separator: int = 0) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(shared.value)
         packer = Packer(TaskContext.get().partitionId() << 40)
-        held: dict[int, tuple[object, bytes]] = {}  # documents with pieces that still wait
-        number = 0
 
         def packed() -> pa.RecordBatch:
-            rows = []
-            for doc, start, length, *place in packer.out:
-                doc_id, ids = held[doc]
-                rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, *place))
+            columns = zip(*packer.out) if packer.out else [[] for _ in schema]
             packer.out = []
-            columns = zip(*rows) if rows else [[] for _ in schema]
             return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = bpe.encode(text or "") + end
-                held[number] = (doc_id, ids)
-                packer.add(number, len(ids) // 4)
-                number += 1
-            packer.fill_gaps()
-            packer.pack_waiting()
+                packer.add(doc_id, bpe.encode(text or "") + end)
+                packer.fill_gaps()
+                packer.pack_waiting()
             yield packed()
-            open_docs = {p[0] for w in packer.gaps for p in w} | {p[0] for q in packer.waiting.values() for p in q}
-            held = {doc: held[doc] for doc in open_docs}
         packer.finish()
         yield packed()
 

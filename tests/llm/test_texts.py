@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from fleetlens.llm.common import tokenizer_file
 from fleetlens.llm.exact_dedup import directory, drop_exact_copies, exact_copies
 from fleetlens.llm.near_dedup import drop_near_copies, near_copies
-from fleetlens.llm.packing import pack
+from fleetlens.llm.packing import SIZES, WAITING, WINDOW, Packer, pack
 from fleetlens.llm.quality_rules import MEASURES, judge, measure, thresholds
 from fleetlens.llm.repeated_text import without_repeats
 from fleetlens.llm.word_bpe import encode_and_decode
@@ -56,6 +57,25 @@ def test_packing_places_every_token_once(documents):
     assert short <= 8  # one for each task
 
 
+def test_packing_takes_linear_time_and_little_memory():
+    # Documents of 700 ids find no shorter ones to fill their windows.
+    ids, seconds = b"abcd" * 700, []
+    for n in (20_000, 80_000):
+        packer, most, began, placed = Packer(), 0, time.process_time(), 0
+        for i in range(n):
+            packer.add(i, ids)
+            packer.fill_gaps()
+            packer.pack_waiting()
+            most = max(most, sum(packer.tokens.values()))
+            placed += sum(row[2] for row in packer.out)
+            packer.out = []
+        packer.finish()
+        assert placed + sum(row[2] for row in packer.out) == 700 * n
+        assert most <= (WAITING + WINDOW) * len(SIZES)
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 8 * seconds[0]
+
+
 def test_exact_copies(documents):
     rows = exact_copies(documents([*ODD, (11, "one \n two"), (12, "one")])).collect()
     keep = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows}
