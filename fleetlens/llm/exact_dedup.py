@@ -1,11 +1,11 @@
-"""Exact duplicates, and an extendible-hash index of them kept on shared files.
+"""Exact duplicates, found in an extendible-hash index kept on shared files.
 
 Every text, with runs of white space made one space, gets a 64-bit hash.  The
-index holds one entry per distinct text.  Entries lie in buckets named by the
-leading bits of the hash; a bucket with more entries than its capacity is
-split by one more bit, and the directory doubles whenever a bucket needs more
-bits than it has.  Texts that share a hash are chained: they are separate
-entries, told apart by comparing their bytes.
+directory sends a hash to a bucket by its leading bits: a bucket with more
+texts than its capacity is split by one more bit, and the directory doubles
+whenever a bucket needs more bits than it has.  Tasks own ranges of the keys of
+a bucket.  There, equal texts become one entry; texts that only share a hash
+are chained as separate entries, told apart by comparing their bytes.
 
 Everything is a built-in DataFrame operation.  Equal texts are combined where
 they are read, so a text that fills a third of the table crosses the network
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import drop_rejected, stored
 
 BUCKET_CAPACITY = 1_000_000
-MAX_DEPTH = 12  # at most 2**12 directory slots; deeper buckets only grow
+#: Each slot's keys are dealt to 2**OWNER_BITS tasks, by the bits that follow the slot's own.
+OWNER_BITS = 4
 
 # A run of white space other than one plain space.
 _LONG_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -33,10 +34,10 @@ def normalised(text: str) -> Column:
 
 def _slot(depth: int) -> Column:
     """Leading ``depth`` bits of the column ``hash``."""
-    return F.shiftrightunsigned("hash", 64 - depth).cast("int") if depth else F.lit(0)
+    return F.shiftrightunsigned("hash", 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def directory(entries_per_slot: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH) -> tuple[int, list[int]]:
+def directory(entries_per_slot: dict[int, int], capacity: int, max_depth: int) -> tuple[int, list[int]]:
     """Global depth and the bucket number of every directory slot.
 
     ``entries_per_slot`` counts index entries by the first ``max_depth`` bits
@@ -62,24 +63,49 @@ def directory(entries_per_slot: dict[int, int], capacity: int, max_depth: int =
     return depth, slots
 
 
-def build_index(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """The index of ``docs`` (``doc_id``, ``text``): one row per distinct text.
+def _hashed(docs: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", normalised("text").alias("norm"))
+    return texts.withColumn("hash", F.xxhash64("norm"))
+
+
+def bucket_directory(hashes: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+    """The directory for the distinct values of ``hash``: one row per slot with its ``bucket``; ``depth`` bits name a slot.
+
+    Texts are counted by four more bits than evenly filled buckets would
+    need.  So the counts that reach the driver, and the directory, have at
+    most 32 rows per bucket's worth of texts.
+    """
+    distinct = stored(hashes.select("hash").distinct(), "text-hashes")
+    most = (distinct.count() // capacity).bit_length() + 4
+    slots = distinct.groupBy(_slot(most).alias("slot")).agg(F.count("*").alias("n"))
+    depth, buckets = directory({r["slot"]: r["n"] for r in slots.collect()}, capacity, most)
+    rows = [(depth, slot, bucket) for slot, bucket in enumerate(buckets)]
+    return hashes.sparkSession.createDataFrame(rows, "depth int, slot long, bucket int")
+
+
+def _depth(places: DataFrame) -> int:
+    return places.first()["depth"]
+
+
+def _in_buckets(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` with the ``bucket`` that the directory names for their ``hash``."""
+    return rows.withColumn("slot", _slot(_depth(places))).join(places.select("slot", "bucket"), "slot").drop("slot")
+
+
+def build_index(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The index of ``docs`` (``doc_id``, ``text``) under the directory ``places``: one row per distinct text.
 
     Columns: ``bucket``, ``hash``, ``text_sha256``, ``keep_id`` (smallest
     doc_id with that text) and ``group_size``.  The table lies in one folder
     per bucket, so a later lookup reads only the buckets it needs.
     """
-    texts = docs.select("doc_id", normalised("text").alias("norm")).withColumn("hash", F.xxhash64("norm"))
-    entries = stored(
-        texts.groupBy("hash", "norm")
+    entries = (
+        _in_buckets(_hashed(docs), places)
+        .groupBy("bucket", "hash", "norm")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("hash", F.sha2("norm", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "text-entries",
+        .select("bucket", "hash", F.sha2("norm", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    counts = {r["slot"]: r["n"] for r in entries.groupBy(_slot(MAX_DEPTH).alias("slot")).agg(F.count("*").alias("n")).collect()}
-    depth, slots = directory(counts, capacity)
-    bucket = F.get(F.expr(f"array({','.join(map(str, slots))})"), _slot(depth))
-    owned = entries.withColumn("bucket", bucket).repartition("bucket", "hash")
+    owned = entries.repartition(_slot(_depth(places) + OWNER_BITS))
     return stored(owned, "text-index", partition_by=["bucket"])
 
 
@@ -92,11 +118,10 @@ def exact_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
     doc_id count in ``group_size`` but never stand for a text.  Other columns
     are ignored; an empty table gives an empty result.
     """
-    index = build_index(docs, capacity)
-    rows = docs.select("doc_id", normalised("text").alias("norm")).select(
-        "doc_id", F.xxhash64("norm").alias("hash"), F.sha2("norm", 256).alias("text_sha256")
-    )
-    return rows.join(index, ["hash", "text_sha256"]).select(
+    rows = stored(_hashed(docs).select("doc_id", "hash", F.sha2("norm", 256).alias("text_sha256")), "text-keys")
+    places = bucket_directory(rows, capacity)
+    index = build_index(docs, places)
+    return _in_buckets(rows, places).join(index, ["bucket", "hash", "text_sha256"]).select(
         "doc_id",
         "keep_id",
         "group_size",

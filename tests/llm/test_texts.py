@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import random
 import re
 import time
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm.common import tokenizer_file
-from fleetlens.llm.exact_dedup import directory, drop_exact_copies, exact_copies
+from fleetlens.llm.exact_dedup import bucket_directory, directory, drop_exact_copies, exact_copies
 from fleetlens.llm.near_dedup import drop_near_copies, near_copies
 from fleetlens.llm.packing import SIZES, WAITING, WINDOW, Packer, pack
 from fleetlens.llm.quality_rules import MEASURES, judge, measure, thresholds
@@ -85,6 +88,22 @@ def test_exact_copies(documents):
     assert drop_exact_copies(docs).collect() == docs.filter("doc_id = 1").collect()
 
 
+def test_exact_copies_equal_plain_python_over_many_buckets(documents):
+    dice = random.Random(9)
+    rows = [*ODD, (None, "one"), (None, "a b"), *[(i, dice.choice(" \t\n") .join(dice.choices("ab", k=dice.randrange(7)))) for i in range(100, 900)]]
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    want = Counter()
+    for text, ids in groups.items():
+        keep = min((i for i in ids if i is not None), default=None)
+        want.update((i, keep, len(ids), i is not None and i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids)
+    for capacity in (1_000_000, 5):
+        assert Counter(map(tuple, exact_copies(documents(rows), capacity).collect())) == want
+    keys = documents(rows).select(F.xxhash64("text").alias("hash"))
+    assert bucket_directory(keys, 5).select("bucket").distinct().count() > 16
+
+
 def test_directory_doubles_where_buckets_are_full():
     depth, slots = directory({0: 5, 1: 5, 7: 1}, capacity=5, max_depth=3)
     assert depth == 3
