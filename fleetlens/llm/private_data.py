@@ -5,12 +5,14 @@ their form.  Removing them is not enough when the words around them point to
 the same person: a nickname that only ever stands beside one address reveals
 it.  Co-occurrence over the whole corpus tells how much a word discloses about
 an entity: the information the two share, as a part of what the entity itself
-carries.  Words over the threshold are removed from all texts, wherever they
-stand.
+carries.  Words over the threshold are generalised in all texts, wherever they
+stand: their digits become zeros.  A word without digits, or one whose general
+form discloses as much, is removed.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -27,10 +29,10 @@ from fleetlens.llm.common import map_documents, stored
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of an entity that count as near it.
 REACH = 5
-#: A word reveals an entity from this part of the entity's information on ...
+#: A word reveals an entity from this part of the entity's information on.
 DISCLOSURE = 0.9
-#: ... when they stand together in so many different passages.
-LEAST_PASSAGES = 3
+#: A word that narrows an entity down by fewer bits reveals nothing; any word would in a handful of texts.
+LEAST_BITS = 8
 #: Numbers of 64 bits in the filter that spares most words the join with the revealing ones.
 FILTER = 2**20
 
@@ -41,10 +43,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 SPANS = "array<struct<start:int,end:int,kind:string,entity:long>>"
-NEAR = "array<struct<entity:long,term:long,start:int,passage:long>>"
+NEAR = "array<struct<entity:long,term:long,passage:long>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -69,7 +72,7 @@ def find(text: str) -> list[tuple[int, int, str]]:
     """Personal data of ``text`` by its form: (start, end, kind), in order of start, then kind."""
     found = [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part) < 20 and int(part) <= 255 or not part.strip("0") for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             found.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
@@ -99,6 +102,15 @@ def _term(word: str) -> int | None:
     return xxhash.xxh3_64_intdigest(bare) - 2**63 if bare else None
 
 
+def general(word: str) -> str | None:
+    """``word`` with zeros for its digits; None for a word without other digits."""
+    return form if (form := _DIGIT.sub("0", word)) != word else None
+
+
+def _general_term(word: str) -> int | None:
+    return None if (form := general(word)) is None else _term(form)
+
+
 def _nearby(text: str, spans: list[tuple[int, int, str]]) -> tuple[list[dict], list[dict]]:
     """The spans with the key of their entity, and the words near them."""
     own, near = [], []
@@ -112,8 +124,9 @@ def _nearby(text: str, spans: list[tuple[int, int, str]]) -> tuple[list[dict], l
         around = words[max(0, before - REACH) : before] + words[after : after + REACH]
         passage = xxhash.xxh3_64_intdigest(" ".join(text[a:b] for a, b in around)) - 2**63
         for a, b in around:
-            if (term := _term(text[a:b])) is not None:
-                near.append({"entity": entity, "term": term, "start": a, "passage": passage})
+            for term in (_term(text[a:b]), _general_term(text[a:b])):
+                if term is not None:
+                    near.append({"entity": entity, "term": term, "passage": passage})
     return own, near
 
 
@@ -128,14 +141,15 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def _word_counts(texts: list) -> list:
-    """Terms of a batch with their counts, and the number of all words under null."""
+    """Terms and general forms of a batch with their counts, and the number of all words under null."""
     raw: Counter[bytes] = Counter()
     for text in texts:
         raw.update(_words(text))
     counts: Counter[int | None] = Counter()
     for word, n in raw.items():
-        if (term := _term(word.decode())) is not None:
-            counts[term] += n
+        for term in (_term(word.decode()), _general_term(word.decode())):
+            if term is not None:
+                counts[term] += n
     counts[None] = sum(raw.values())
     return [list(counts), list(counts.values())]
 
@@ -153,10 +167,12 @@ class _Passing(dict):
 
 
 def _uses(terms: DataFrame, docs: DataFrame) -> DataFrame:
-    """Every place in ``docs`` where one of ``terms`` (one column ``term``, distinct) stands: ``doc_id``, ``start``, ``end``.
+    """Every place in ``docs`` where one of ``terms`` (one column ``term``, distinct) stands.
 
-    A filter of fixed size goes to the tasks.  The few other words that pass
-    it are dropped by the join.
+    Columns: ``doc_id``, ``start``, ``end`` and ``removed``, true where the
+    word's general form is one of ``terms`` too, or has none.  A filter of fixed
+    size goes to the tasks.  The few other words that pass it are dropped by
+    the join.
     """
     place = F.pmod("term", F.lit(FILTER)).alias("place")
     found = terms.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(term, 58) as int)))").alias("bits")).toPandas()
@@ -171,38 +187,43 @@ def _uses(terms: DataFrame, docs: DataFrame) -> DataFrame:
             if any(map(passing.__getitem__, set(_words(text)))):
                 for m in _WORD.finditer(_blanked(text, find(text))):
                     if passing[m[0].encode()]:
-                        out.append((doc_id, _term(m[0]), *m.span()))
-        return list(zip(*out)) if out else [[]] * 4
+                        out.append((doc_id, _term(m[0]), _general_term(m[0]), *m.span()))
+        return list(zip(*out)) if out else [[]] * 5
 
     known = docs.filter("doc_id is not null")
-    return map_documents(known, ["doc_id", "text"], work, "doc_id long, term long, start int, end int").join(terms, "term").drop("term")
+    found = map_documents(known, ["doc_id", "text"], work, "doc_id long, term long, general long, start int, end int")
+    forms = terms.select(F.col("term").alias("_form"))
+    return found.join(terms, "term").join(forms, F.col("general") == F.col("_form"), "left").select(
+        "doc_id", "start", "end", (F.col("general").isNull() | F.col("_form").isNotNull()).alias("removed")
+    )
 
 
 def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     """Pairs (``entity``, ``term``) over the disclosure threshold.
 
     ``near`` has one row per word near an entity.  Copies of one passage count
-    once, so a document repeated a thousand times proves nothing.  The part
-    disclosed is log(p(entity, term) / (p(entity) p(term))) / -log p(entity).
+    once, so a document repeated a thousand times proves no more than one.  The
+    part disclosed is log(p(entity, term) / (p(entity) p(term))) / -log p(entity).
+    A term must also share ``LEAST_BITS`` with the entity and stand beside it
+    more often than elsewhere, so one meeting says nothing about a word that
+    others use.
     """
-    passages = near.select("entity", "term", "passage").distinct()
-    together = passages.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("passages")).filter(
-        F.col("passages") >= LEAST_PASSAGES
+    together = near.groupBy("entity", "term", "passage").agg(F.count(F.lit(1)).alias("uses")).groupBy("entity", "term").agg(
+        F.count(F.lit(1)).alias("both"), F.sum("uses").alias("uses")
     )
-    uses = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    mentions = near.groupBy("entity").agg(F.count_distinct("start", "doc_id").alias("near_entity"))
+    mentions = near.select("entity", "passage").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("passages"))
     counts = map_documents(docs, ["text"], _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "word-counts")
     total = counts.filter("word is null").select(F.col("n").alias("total"))
     words = counts.filter("word is not null").toDF("term", "everywhere")
-    p_entity = F.col("near_entity") / F.col("total")
-    shared = F.log(F.col("both") * F.col("total") / (F.col("near_entity") * F.col("everywhere")))
+    elsewhere = F.greatest(F.col("everywhere") - F.col("uses"), F.lit(0))
+    shared = F.log(F.col("both") * F.col("total") / (F.col("passages") * (F.col("both") + elsewhere)))
     return (
-        together.join(uses, ["entity", "term"])
-        .join(mentions, "entity")
+        together.join(mentions, "entity")
         .join(words, "term")
+        .filter(elsewhere < F.col("both"))
         .join(F.broadcast(total))  # one row
-        .filter(shared >= DISCLOSURE * -F.log(p_entity))
+        .filter(shared >= F.greatest(DISCLOSURE * F.log(F.col("total") / F.col("passages")), F.lit(LEAST_BITS * math.log(2))))
         .select("entity", "term")
     )
 
@@ -212,10 +233,10 @@ def _found(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = stored(
         map_documents(docs, ["doc_id", "text"], _located, f"doc_id long, spans {SPANS}, near {NEAR}"), "private-spans"
     )
-    near = found.select("doc_id", F.explode("near").alias("x")).select("doc_id", "x.*")
+    near = found.select(F.explode("near").alias("x")).select("x.*")
     revealing = stored(revealing_terms(docs, near).select("term").distinct(), "revealing-terms")
     terms = _uses(revealing, docs).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"))).alias("_terms")
+        F.collect_set(F.struct("start", "end", F.lit("term").alias("kind"), "removed")).alias("_terms")
     )
     return found, terms
 
@@ -229,9 +250,11 @@ def private_spans(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result.
     """
     found, terms = _found(docs)
-    base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    def places(spans: str) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+
     return found.join(terms, F.col("doc_id") == F.col("_id"), "left").select(
-        "doc_id", in_order(F.concat(base, F.coalesce("_terms", F.array()))).alias("spans")
+        "doc_id", in_order(F.concat(places("spans"), F.coalesce(places("_terms"), F.array()))).alias("spans")
     )
 
 
@@ -245,14 +268,18 @@ def in_order(spans: Column) -> Column:
 
 
 def _without(text: str | None, terms: Sequence[dict] | None) -> str | None:
-    """``text`` with personal data and ``terms`` replaced by their kinds; the first of overlapping spans names them."""
+    """``text`` with personal data replaced by its kind, ``terms`` by their general forms or removed; the first of overlapping spans names them."""
     if not text:
         return text
-    spans = find(text) + [(t["start"], t["end"], t["kind"]) for t in (terms if terms is not None else ())]
+    spans, forms = find(text), {}
+    for t in terms if terms is not None else ():
+        spans.append((t["start"], t["end"], t["kind"]))
+        if not t["removed"]:
+            forms[t["start"], t["end"], t["kind"]] = general(text[t["start"] : t["end"]])
     out, at = [], 0
     for start, end, kind in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))):
         if start >= at:
-            out += [text[at:start], f"[{kind.upper()}]"]
+            out += [text[at:start], forms.get((start, end, kind)) or f"[{kind.upper()}]"]
         at = max(at, end)
     return "".join([*out, text[at:]])
 

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import masked_lm
 from fleetlens.llm.archives import arc_records, iso_date, read_arc, read_warc, write_warc
-from fleetlens.llm.private_data import find, private_spans, sanitised
+from fleetlens.llm.private_data import DISCLOSURE, LEAST_BITS, find, private_spans, sanitised
 from fleetlens.llm.quality_classifier import drop_bad, quality_scores
 from tests.llm.conftest import ODD
 
@@ -92,6 +96,59 @@ def test_long_and_joined_words_reveal_an_entity_too(documents):
     assert all(clean[i] == f"{filler[i]} [TERM] [TERM] [EMAIL] [TERM] {filler[i + 1]}" for i in range(20))
 
 
+def test_address_parts_of_any_length():
+    for text, held in (("10.0.0." + "0" * 20 + "7", True), ("1.2.3.0256", False), ("0.00.000.255", True), ("1.2.3.4444", False)):
+        assert [kind for _, _, kind in find(text) if kind == "ip"] == ["ip"] * held
+
+
+def test_revealing_terms_equal_a_plain_count(documents):
+    # Made-up people: ids that only one of them has, a nickname, and words that others use too.
+    dice = random.Random(12)
+    common = [f"w{'x' * i}" for i in range(60)]
+    rows = []
+    for i in range(400):
+        words = dice.choices(common, k=40)
+        if i % 8 == 0:
+            who = i // 8 % 10
+            words[20:20] = [f"nick{'abcdefghij'[who]}", f"Id-{who}77", f"p{who}@ex.org", f"(no{i})", "often"]
+        elif i % 100 == 1:
+            words[3:3] = ["nicka", "often", "often"]
+        rows.append((i, " ".join(words)))
+    rows += [(1000 + i, rows[8][1]) for i in range(30)]
+
+    bare = [(i, [w.strip("()").lower() for w in t.split()]) for i, t in rows]
+    forms = [(i, [{w, re.sub("[0-9]", "0", w)} if "@" not in w else w for w in words]) for i, words in bare]
+    everywhere = Counter(term for _, words in forms for w in words if isinstance(w, set) for term in w)
+    total = sum(isinstance(w, set) for _, words in forms for w in words)
+    passages, uses = defaultdict(Counter), Counter()
+    for _, words in forms:
+        for at, entity in enumerate(words):
+            if isinstance(entity, str):
+                near = words[at - 5 : at] + words[at + 1 : at + 6]
+                passages[entity][repr([sorted(w) for w in near])] += 1
+                for term in {(j, t) for j, w in enumerate(near) for t in w}:
+                    uses[entity, term[1], repr([sorted(w) for w in near])] += 1
+    revealing = set()
+    for entity, found in passages.items():
+        for term in {t for e, t, _ in uses if e == entity}:
+            own = {p: n for (e, t, p), n in uses.items() if (e, t) == (entity, term)}
+            other = everywhere[term] - sum(own.values())
+            share = math.log(len(own) * total / (len(found) * (len(own) + other)))
+            if other < len(own) and share >= max(DISCLOSURE * math.log(total / len(found)), LEAST_BITS * math.log(2)):
+                revealing.add(term)
+    want = {i: [at for at, w in enumerate(words) if w in revealing] for i, words in bare}
+    assert {"nicka", "nickb", "id-177"} <= revealing and not revealing & {"often", *common}
+
+    got = {}
+    for r in private_spans(documents(rows)).collect():
+        text = dict(rows)[r.doc_id]
+        got[r.doc_id] = [text[: s.start].count(" ") for s in r.spans if s.kind == "term"]
+    assert got == want
+    clean = {r.doc_id: r.text for r in sanitised(documents(rows)).collect()}
+    assert "[TERM] Id-000 [EMAIL]" in clean[0] or "[TERM] [TERM] [EMAIL]" in clean[0]
+    assert clean[3] == rows[3][1]
+
+
 def test_sanitised_rows_stay_one_row_each(documents):
     rows = [(None, "write to jo@ex.org"), (1, "call +49 30 1234 5678"), (1, "call +49 30 1234 5678"), (2, None), (3, "")]
     got = [(r.doc_id, r.text) for r in sanitised(documents(rows)).collect()]
