@@ -190,6 +190,17 @@ def test_classifier_on_held_out_documents(spark, documents):
     assert [r.text for r in drop_bad(documents([(None, text(False)), *rows]), labels).filter("doc_id is null").collect()]
 
 
+def test_junk_that_differs_only_in_its_words(spark, documents):
+    rng = np.random.default_rng(10)
+    # Made-up words of equal lengths and letters; good and bad texts share most of them.
+    words = ["".join(rng.permutation(list("abcdef"))) for _ in range(400)]
+    good = rng.random(1000) < 0.5
+    rows = [(i, " ".join(rng.choice(words[:300] if g else words[100:], 60)) + ".") for i, g in enumerate(good)]
+    labels = spark.createDataFrame([(i, int(good[i])) for i in range(400)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_scores(documents(rows), labels).collect()}
+    assert np.mean([kept[i] == good[i] for i in range(400, 1000)]) > 0.95
+
+
 def test_sources_with_similar_names_are_told_apart(spark, documents):
     rng = np.random.default_rng(8)
     rows = [(i, " ".join(f"word{rng.integers(3000)}" for _ in range(50))) for i in range(800)]
