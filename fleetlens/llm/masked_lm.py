@@ -1,15 +1,18 @@
 """Document scores from a masked language model over windows of words.
 
 A small network reads the two words before and the two after a masked word and
-predicts the word between them.  Words are hashed into buckets, and buckets
-into classes of about equal use; the network predicts the class, and the
-corpus counts the word within its class.  A document's score is the sum of the
-log-probabilities of all its words, each seen from both sides.
-
-Counts and training cover every document.  Each task trains its own copy of
-the network on the documents it reads, and the copies are averaged by the
-words they saw.  Only the averaged network, whose size is fixed, reaches the
-driver.
+predicts the word between them.  Common words lie in bands of about equal use
+and have a place in their band; the network predicts the band, then the place,
+and exact counts the word among the few that share a place.  Of all other words
+it predicts that one of them stands here; which one, tells a table with the
+exact count of every word, which grows with the corpus and is joined to the
+words of the documents.  A document's score is the sum of the log-probabilities
+of all its words, each seen from both sides.
+
+Every word of every document is counted and trained on.  Each task trains its
+own copy of the network on the documents it reads, and the copies are averaged
+by the words they saw.  Only the averaged network and the counts of the common
+words, both of fixed size, reach the driver.
 """
 
 from __future__ import annotations
@@ -23,184 +26,219 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import map_documents
+from fleetlens.llm.common import map_documents, stored
 
-BUCKETS = 2**18
-CLASSES = 128
-HIDDEN = 32
+#: Words that the network itself predicts; the others are counted in a joined table.
+COMMON = 2**17
+BANDS = 32
+PLACES = 64
+#: Words are heard by hashed numbers, so that words of one place are still told apart as neighbours.
+HEARD = 2048
+EMBEDDED = 16
+HIDDEN = 16
 SIDES = (-2, -1, 1, 2)
-MASKED = 0.15  # part of the words predicted in training; scoring predicts all
-ROUNDS = 2  # every document trains in one of them
-_BATCH = 1024
+_BATCH = 4096
 _REMEMBERED = 400_000
 
 
-class _Buckets(dict):
-    """Bucket of every word met so far, up to a limit."""
+class _Hashes(dict):
+    """64-bit hash of every word met so far, up to a limit."""
 
     def __missing__(self, word: bytes) -> int:
-        bucket = xxhash.xxh3_64_intdigest(word) % BUCKETS
+        number = xxhash.xxh3_64_intdigest(word) - 2**63
         if len(word) <= 64:
             if len(self) >= _REMEMBERED:
                 self.clear()
-            self[word] = bucket
-        return bucket
+            self[word] = number
+        return number
 
 
-_buckets = _Buckets()
+_hashes = _Hashes()
 
 
 def words(text: str | None) -> np.ndarray:
-    """Buckets of the lower-cased words of a text."""
+    """Hashes of the lower-cased words of a text."""
     found = (text or "").lower().encode().split()
-    return np.fromiter(map(_buckets.__getitem__, found), np.int32, len(found))
+    return np.fromiter(map(_hashes.__getitem__, found), np.int64, len(found))
 
 
 @dataclass
-class Network:
-    """Tables of the classes on each side, a hidden layer, and the output layer."""
+class Vocabulary:
+    """Band, place and share of the common words; the last band stands for all others."""
 
-    sides: np.ndarray  # one table per side: class, or none, to hidden
-    bias: np.ndarray
-    out: np.ndarray
-    out_bias: np.ndarray
+    word: np.ndarray  # ascending
+    band: np.ndarray
+    place: np.ndarray
+    share: np.ndarray  # log-probability of the word among those of its place
+    band_share: np.ndarray
+    place_share: np.ndarray
+    others: float  # how often words that are not common stand in the corpus
 
     @classmethod
-    def fresh(cls, share: np.ndarray) -> Network:
-        """Small random weights; without context it predicts ``share``."""
-        rng = np.random.default_rng(7)
+    def from_counts(cls, word: np.ndarray, n: np.ndarray, others: float) -> Vocabulary:
+        """Bands of about equal use, from the most common words down."""
+        order = np.lexsort((word, -n))
+        before = np.cumsum(n[order]) - n[order]
+        band = np.minimum(before / max(n.sum(), 1) * BANDS, BANDS - 1).astype(np.int64)
+        first = np.searchsorted(band, np.arange(BANDS))
+        place = (np.arange(len(order)) - first[band]) % PLACES
+        uses = np.bincount(band * PLACES + place, n[order], BANDS * PLACES)
+        share = np.log(n[order] / uses[band * PLACES + place])
+        by_band = uses.reshape(BANDS, PLACES)
+        back = np.argsort(word[order])
         return cls(
-            rng.normal(0, 0.3, (len(SIDES), CLASSES + 1, HIDDEN)).astype(np.float32),
-            np.zeros(HIDDEN, np.float32),
-            rng.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32),
-            np.log(share + 1e-6).astype(np.float32),
+            word[order][back], band[back], place[back], share[back],
+            np.log(np.append(by_band.sum(1), others) + 0.5) - np.log(n.sum() + others + (BANDS + 1) / 2),
+            np.log(by_band + 1e-3) - np.log(by_band.sum(1, keepdims=True) + PLACES * 1e-3),
+            others,
         )
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in (self.sides, self.bias, self.out, self.out_bias)])
+    def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Band, place and share of words."""
+        if not len(self.word):
+            return np.full(len(found), BANDS), np.zeros(len(found), np.int64), np.zeros(len(found))
+        at = np.minimum(np.searchsorted(self.word, found), len(self.word) - 1)
+        known = self.word[at] == found
+        return np.where(known, self.band[at], BANDS), np.where(known, self.place[at], 0), np.where(known, self.share[at], 0.0)
+
+
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+class Network:
+    """Embeddings of heard words, a hidden layer, and the output layers of bands and places."""
+
+    def __init__(self, parts: list[np.ndarray]) -> None:
+        self.embedded, self.into, self.bias, self.band, self.band_bias, self.place, self.place_bias = self.parts = parts
 
     @classmethod
-    def from_flat(cls, values: np.ndarray) -> Network:
-        shapes = [(len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
-        cuts = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-        return cls(*[x.reshape(s).astype(np.float32) for x, s in zip(np.split(values, cuts), shapes)])
-
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and class log-probabilities for rows of the classes around a word."""
-        hidden = self.bias + self.sides[0][around[:, 0]]
-        for i in range(1, len(SIDES)):
-            hidden += self.sides[i][around[:, i]]
-        np.tanh(hidden, out=hidden)
-        scores = hidden @ self.out
-        scores += self.out_bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return hidden, scores
-
-    def train(self, around: np.ndarray, target: np.ndarray, rate: float = 0.1) -> None:
-        """One pass of adaptive gradient steps."""
-        parts = (self.sides, self.bias, self.out, self.out_bias)
-        past = [np.full_like(x, 0.01) for x in parts]
-        for at in range(0, len(target), _BATCH):
-            near, word = around[at : at + _BATCH], target[at : at + _BATCH]
-            hidden, scores = self.forward(near)
-            off = np.exp(scores)
-            off[np.arange(len(word)), word] -= 1
-            off /= len(word)
-            back = (off @ self.out.T) * (1 - hidden * hidden)
-            sides = np.zeros_like(self.sides)
-            for i in range(len(SIDES)):
-                hot = np.zeros((len(word), CLASSES + 1), np.float32)
-                hot[np.arange(len(word)), near[:, i]] = 1
-                sides[i] = hot.T @ back
-            for weights, slope, seen in zip(parts, (sides, back.sum(0), hidden.T @ off, off.sum(0)), past):
-                seen += slope * slope
-                weights -= rate * slope / np.sqrt(seen)
+    def fresh(cls, vocabulary: Vocabulary) -> Network:
+        """Small random weights; without context it predicts how common words are."""
+        rng = np.random.default_rng(7)
+        sizes = [(HEARD + 1, EMBEDDED), (len(SIDES) * EMBEDDED, HIDDEN), (HIDDEN,), (HIDDEN, BANDS + 1), (BANDS, HIDDEN, PLACES)]
+        embedded, into, bias, band, place = (rng.normal(0, scale, size) for scale, size in zip((0.5, 0.2, 0, 0.1, 0.1), sizes))
+        parts = [embedded, into, bias, band, vocabulary.band_share, place, vocabulary.place_share]
+        return cls([x.astype(np.float32) for x in parts])
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for x in self.parts])
+
+    def from_flat(self, values: np.ndarray) -> Network:
+        """A network of this one's shape with other weights."""
+        cuts = np.cumsum([x.size for x in self.parts])[:-1]
+        return Network([v.reshape(x.shape).astype(np.float32) for v, x in zip(np.split(values, cuts), self.parts)])
+
+    def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        heard = self.embedded[around].reshape(len(around), -1)
+        return heard, np.tanh(heard @ self.into + self.bias)
+
+    def likelihood(self, around: np.ndarray, band: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Log-probability of each word's band and place, given the words heard around it."""
+        _, hidden = self.hidden(around)
+        value = _log_softmax(hidden @ self.band + self.band_bias)[np.arange(len(band)), band]
+        order = np.argsort(band, kind="stable")
+        edges = np.searchsorted(band[order], np.arange(BANDS + 1))
+        for b in range(BANDS):
+            if len(rows := order[edges[b] : edges[b + 1]]):
+                value[rows] += _log_softmax(hidden[rows] @ self.place[b] + self.place_bias[b])[np.arange(len(rows)), place[rows]]
+        return value
+
+    def learn(self, around: np.ndarray, band: np.ndarray, place: np.ndarray, past: list[np.ndarray], rate: float = 0.1) -> None:
+        """One adaptive gradient step on a batch of words."""
+        n = len(band)
+        heard, hidden = self.hidden(around)
+        off = np.exp(_log_softmax(hidden @ self.band + self.band_bias))
+        off[np.arange(n), band] -= 1
+        back = off @ self.band.T
+        slopes = [None, None, None, hidden.T @ off, off.sum(0), np.zeros_like(self.place), np.zeros_like(self.place_bias)]
+        order = np.argsort(band, kind="stable")
+        edges = np.searchsorted(band[order], np.arange(BANDS + 1))
+        for b in range(BANDS):
+            if len(rows := order[edges[b] : edges[b + 1]]):
+                own = hidden[rows]
+                wrong = np.exp(_log_softmax(own @ self.place[b] + self.place_bias[b]))
+                wrong[np.arange(len(rows)), place[rows]] -= 1
+                slopes[5][b], slopes[6][b] = own.T @ wrong, wrong.sum(0)
+                back[rows] += wrong @ self.place[b].T
+        back *= 1 - hidden * hidden
+        slopes[1], slopes[2] = heard.T @ back, back.sum(0)
+        # Each heard word gets the sum over all places where it was heard.
+        order = np.argsort(around.ravel(), kind="stable")
+        numbers = around.ravel()[order]
+        first = np.flatnonzero(np.diff(numbers, prepend=-1))
+        rows = numbers[first]
+        slope = np.add.reduceat((back @ self.into.T).reshape(-1, EMBEDDED)[order], first) / n
+        past[0][rows] += slope * slope
+        self.embedded[rows] -= rate * slope / np.sqrt(past[0][rows])
+        for weights, slope, seen in zip(self.parts[1:], slopes[1:], past[1:]):
+            slope /= n
+            seen += slope * slope
+            weights -= rate * slope / np.sqrt(seen)
 
 
 @dataclass
 class MaskedModel:
-    """The class of every bucket, its log-probability within the class, and the network."""
+    """The common words, the network, and the stored count of every word (``word``, ``n``)."""
 
-    classes: np.ndarray
-    within: np.ndarray
+    vocabulary: Vocabulary
     network: Network
+    counts: DataFrame
 
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> MaskedModel:
-        """Classes of about equal use: common words have their own, rare ones share."""
-        counts = counts + 0.5  # a word never counted keeps some probability
-        order = np.argsort(-counts, kind="stable")
-        before = np.cumsum(counts[order]) - counts[order]
-        classes = np.empty(len(counts), np.int64)
-        classes[order] = np.minimum(before / counts.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-        share = np.bincount(classes, counts, CLASSES)
-        within = np.log(counts / share[classes]).astype(np.float32)
-        return cls(classes.astype(np.int16), within, Network.fresh(share / share.sum()))
-
-    def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Classes of all words of a batch with gaps between texts, and where the words are."""
-        gap = max(SIDES)
-        length = np.array([len(t) for t in texts], np.int64)
-        start = np.cumsum(length + gap) - length
-        at = np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
-        line = np.full(int((length + gap).sum()) + gap, CLASSES, np.int16)
-        line[at] = self.classes[np.concatenate(texts)]
-        return line, at
-
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Summed log-probability of the words of each text."""
-        line, at = self.windows(texts)
-        value = self.within[np.concatenate(texts)].astype(np.float64)
-        for i in range(0, len(at), 4 * _BATCH):
-            here = at[i : i + 4 * _BATCH]
-            _, scores = self.network.forward(line[here[:, None] + SIDES])
-            value[i : i + len(here)] += scores[np.arange(len(here)), line[here]]
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        return np.bincount(owner, value, len(texts))
-
-
-def _bucket_counts(texts: list) -> list:
-    counts = np.bincount(np.concatenate([words(t) for t in texts]), minlength=BUCKETS)
-    used = np.flatnonzero(counts)
-    return [used, counts[used]]
-
-
-def _averaged(docs: DataFrame, model: MaskedModel) -> Network:
+
+def _windows(texts: list[np.ndarray]) -> np.ndarray:
+    """Numbers of the words heard around every word of a batch; there is silence between texts."""
+    gap = max(SIDES)
+    length = np.array([len(t) for t in texts], np.int64)
+    start = np.cumsum(length + gap) - length
+    at = np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+    line = np.full(int((length + gap).sum()) + gap, HEARD, np.int16)
+    line[at] = np.concatenate(texts) & (HEARD - 1)
+    return line[at[:, None] + SIDES]
+
+
+def _word_counts(texts: list) -> list:
+    return list(np.unique(np.concatenate([words(t) for t in texts]), return_counts=True))
+
+
+def _trained(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Network:
     """The network after each task's training on its part of ``docs``, averaged by words trained on."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.parts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = shared.value, 0
-        network = Network.from_flat(own.network.flat())
+        vocabulary, parts = shared.value
+        own, seen = Network([x.copy() for x in parts]), 0
+        past = [np.full_like(x, 0.01) for x in parts]
         for batch in batches:
             texts = [words(t) for t in batch.column(0).to_pylist()]
-            line, at = own.windows(texts)
-            # Which words are masked depends on the text alone, so a repeated task does the same.
-            masked = np.random.default_rng(len(at)).permutation(at)[: int(np.ceil(MASKED * len(at)))]
-            network.train(line[masked[:, None] + SIDES], line[masked])
-            seen += len(masked)
+            around = _windows(texts)
+            band, place, _ = vocabulary.look_up(np.concatenate(texts))
+            # A fixed order that mixes texts, so a repeated task learns the same.
+            mixed = np.random.default_rng(len(band)).permutation(len(band))
+            for at in range(0, len(mixed), _BATCH):
+                rows = mixed[at : at + _BATCH]
+                own.learn(around[rows], band[rows], place[rows], past)
+            seen += len(band)
         if seen:
-            values = network.flat().astype(float) * seen
-            yield pa.RecordBatch.from_pydict(
-                {"place": np.arange(len(values) + 1), "value": np.append(values, float(seen))}
-            )
+            values = own.flat().astype(float) * seen
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(values) + 1), "value": np.append(values, float(seen))})
 
     sums = docs.select("text").mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
     found = sums.toPandas().sort_values("place").value.to_numpy()
-    return Network.from_flat(found[:-1] / found[-1]) if len(found) else model.network
+    return network.from_flat(found[:-1] / found[-1]) if len(found) else network
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS) -> MaskedModel:
-    """A model of all texts of ``docs`` (``doc_id``, ``text``)."""
-    counts = np.zeros(BUCKETS)
-    found = map_documents(docs, ["text"], _bucket_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts[found.bucket.to_numpy(np.int64)] = found.n
-    model = MaskedModel.from_counts(counts)
-    for i in range(rounds):
-        part = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == i)
-        model.network = _averaged(part, model)
-    return model
+def train(docs: DataFrame) -> MaskedModel:
+    """A model of all texts of ``docs`` (``text``)."""
+    counts = map_documents(docs, ["text"], _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "word-counts")
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    n = common.n.to_numpy(float)
+    vocabulary = Vocabulary.from_counts(common.word.to_numpy(np.int64), n, total - n.sum())
+    return MaskedModel(vocabulary, _trained(docs, vocabulary, Network.fresh(vocabulary)), counts)
 
 
 def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -208,14 +246,31 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``log_likelihood`` (sum over all words)
     and ``per_word``.  A text without words, null included, has likelihood 0
-    and no ``per_word``.  Repeated rows are scored each; an empty table gives
-    an empty result.
+    and no ``per_word``.  A word that the model never met counts as half a
+    one.  Repeated rows are scored each; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network.parts))
 
     def work(doc_ids: list, texts: list) -> list:
-        found = [words(t) for t in texts]
-        sums = shared.value.score(found)
-        return [doc_ids, [len(t) for t in found], sums, [s / len(t) if len(t) else None for s, t in zip(sums, found)]]
-
-    return map_documents(docs, ["doc_id", "text"], work, "doc_id long, n_words long, log_likelihood double, per_word double")
+        vocabulary, parts = shared.value
+        network, found = Network(parts), [words(t) for t in texts]
+        around, every = _windows(found), np.concatenate(found)
+        band, place, value = vocabulary.look_up(every)
+        for at in range(0, len(band), 4 * _BATCH):
+            rows = slice(at, at + 4 * _BATCH)
+            value[rows] += network.likelihood(around[rows], band[rows], place[rows])
+        length = [len(t) for t in found]
+        edges = np.cumsum(length)[:-1]
+        sums = np.bincount(np.repeat(np.arange(len(found)), length), value, len(found))
+        others = [w[b == BANDS] for w, b in zip(np.split(every, edges), np.split(band, edges))]
+        return [doc_ids, length, sums, others]
+
+    rows = map_documents(docs, ["doc_id", "text"], work, "doc_id long, n_words long, value double, others array<long>")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
+    uses = rows.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("uses"))
+    share = F.log(F.coalesce("n", F.lit(0.5)) / F.lit(max(model.vocabulary.others, 1.0)))
+    rare = uses.join(model.counts, "word", "left").groupBy("row").agg(F.sum(F.col("uses") * share).alias("rare"))
+    total = F.col("value") + F.coalesce("rare", F.lit(0.0))
+    return rows.join(rare, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word")
+    )

@@ -171,6 +171,42 @@ def test_ordered_text_is_likelier_than_shuffled(documents):
     assert masked_lm.score(documents([]), masked_lm.train(documents([]))).count() == 0
 
 
+def test_likelihood_equals_plain_python_and_feels_every_swap(documents):
+    dice = random.Random(4)
+    names = [f"n{i}" for i in range(3000)]
+    rows = [(i, " ".join(dice.choices(names, [1 / (k + 1) for k in range(3000)], k=30))) for i in range(300)]
+    old, masked_lm.COMMON = masked_lm.COMMON, 500  # the other words are counted in the table
+    try:
+        model = masked_lm.train(documents(rows))
+    finally:
+        masked_lm.COMMON = old
+    counts = Counter(w for _, t in rows for w in t.split())
+    v, net = model.vocabulary, model.network
+    assert sum(counts.values()) == v.others + sum(sorted(counts.values())[-500:])
+
+    def plain(text: str) -> float:
+        total, found = 0.0, text.split()
+        heard = [masked_lm.HEARD] * 2 + [int(h) % masked_lm.HEARD for h in masked_lm.words(text)] + [masked_lm.HEARD] * 2
+        for i, word in enumerate(found):
+            x = np.concatenate([net.embedded[heard[i + 2 + side]] for side in masked_lm.SIDES])
+            hidden = np.tanh(x @ net.into + net.bias)
+            bands = hidden @ net.band + net.band_bias
+            at = np.flatnonzero(v.word == masked_lm.words(word)[0])
+            band = v.band[at[0]] if len(at) else masked_lm.BANDS
+            total += bands[band] - np.log(np.exp(bands).sum())
+            if len(at):
+                places = hidden @ net.place[band] + net.place_bias[band]
+                total += places[v.place[at[0]]] - np.log(np.exp(places).sum()) + v.share[at[0]]
+            else:
+                total += np.log((counts[word] or 0.5) / v.others)
+        return total
+
+    texts = [t for _, t in rows[:40]] + ["n1 never n2 met", "n0 n1 n2 n3 n4 n5", "n0 n4 n2 n3 n1 n5"]
+    got = {r.doc_id: r.log_likelihood for r in masked_lm.score(documents(list(enumerate(texts))), model).collect()}
+    assert np.allclose([got[i] for i in range(len(texts))], [plain(t) for t in texts], rtol=1e-4)
+    assert abs(got[len(texts) - 1] - got[len(texts) - 2]) > 1e-3
+
+
 def test_classifier_on_held_out_documents(spark, documents):
     rng = np.random.default_rng(3)
 
