@@ -31,13 +31,13 @@ from fleetlens.llm.common import map_documents, stored
 #: Words that the network itself predicts; the others are counted in a joined table.
 COMMON = 2**17
 BANDS = 32
-PLACES = 64
+PLACES = 32
 #: Words are heard by hashed numbers, so that words of one place are still told apart as neighbours.
 HEARD = 2048
 EMBEDDED = 16
 HIDDEN = 16
 SIDES = (-2, -1, 1, 2)
-_BATCH = 4096
+_BATCH = 16_384
 _REMEMBERED = 400_000
 
 
@@ -108,6 +108,12 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
+
+
 class Network:
     """Embeddings of heard words, a hidden layer, and the output layers of bands and places."""
 
@@ -150,7 +156,7 @@ class Network:
         """One adaptive gradient step on a batch of words."""
         n = len(band)
         heard, hidden = self.hidden(around)
-        off = np.exp(_log_softmax(hidden @ self.band + self.band_bias))
+        off = _softmax(hidden @ self.band + self.band_bias)
         off[np.arange(n), band] -= 1
         back = off @ self.band.T
         slopes = [None, None, None, hidden.T @ off, off.sum(0), np.zeros_like(self.place), np.zeros_like(self.place_bias)]
@@ -159,7 +165,7 @@ class Network:
         for b in range(BANDS):
             if len(rows := order[edges[b] : edges[b + 1]]):
                 own = hidden[rows]
-                wrong = np.exp(_log_softmax(own @ self.place[b] + self.place_bias[b]))
+                wrong = _softmax(own @ self.place[b] + self.place_bias[b])
                 wrong[np.arange(len(rows)), place[rows]] -= 1
                 slopes[5][b], slopes[6][b] = own.T @ wrong, wrong.sum(0)
                 back[rows] += wrong @ self.place[b].T
@@ -256,8 +262,8 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
         network, found = Network(parts), [words(t) for t in texts]
         around, every = _windows(found), np.concatenate(found)
         band, place, value = vocabulary.look_up(every)
-        for at in range(0, len(band), 4 * _BATCH):
-            rows = slice(at, at + 4 * _BATCH)
+        for at in range(0, len(band), _BATCH):
+            rows = slice(at, at + _BATCH)
             value[rows] += network.likelihood(around[rows], band[rows], place[rows])
         length = [len(t) for t in found]
         edges = np.cumsum(length)[:-1]
