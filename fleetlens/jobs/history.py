@@ -18,7 +18,7 @@ from fleetlens.plans import churn as C
 from fleetlens.plans import customers as CU
 from fleetlens.plans import ledger as L
 from fleetlens.plans import lifecycle as LC
-from fleetlens.plans import upkeep
+from fleetlens.plans import outlook, upkeep
 from fleetlens.plans import weekly as W
 from fleetlens.plans.billing import service_days
 from fleetlens.functions import customer_segment, parse_contract_date
@@ -293,3 +293,16 @@ def contract_service_days(spark: SparkSession, path: str, as_of: dt.date = AS_OF
 def channel_match_candidates(spark: SparkSession, path: str) -> DataFrame:
     """Sales channel entries probably meant for weekly customers that the list lacks."""
     return CU.channel_candidates(W.ingest_exports(tables.weekly_units(spark, path)), tables.sales_channels(spark, path))
+
+
+def fleet_forecast(spark: SparkSession, path: str, origins: tuple[str, ...] = ("202212", "202407")) -> DataFrame:
+    """Expected installs, removals and fleet of every segment in the twelve months after each origin.
+
+    The first origin lies in the past, so its forecast can be held against what came.
+    """
+    return outlook.fleet_forecast(L.all_ledgers(_lifecycle(spark, path), all_months=True), origins)
+
+
+def churn_risk(spark: SparkSession, path: str, dates: tuple[dt.date, ...] = (dt.date(2023, 8, 1), AS_OF)) -> DataFrame:
+    """Risk of every external customer to have no vehicle left in six months, for a past date and for today."""
+    return outlook.churn_risk(tables.fleet_registry(spark, path), dates)
