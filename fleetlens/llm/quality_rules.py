@@ -149,8 +149,9 @@ def judge(docs: DataFrame) -> DataFrame:
     own; repeated rows are judged each; an empty table gives an empty result.
     """
     measured = stored(measures(docs), "text-measures")
+    # Sketches are randomised, so the limits are stored once: repeated tasks and later actions judge alike.
     joined = measured.join(
-        thresholds(measured),
+        stored(thresholds(measured), "quality-limits"),
         F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
         "left",
     )
