@@ -34,7 +34,7 @@ BANDS = 32
 PLACES = 32
 #: Words are heard by hashed numbers, so that words of one place are still told apart as neighbours.
 HEARD = 2048
-EMBEDDED = 16
+EMBEDDED = 8
 HIDDEN = 16
 SIDES = (-2, -1, 1, 2)
 _BATCH = 16_384
@@ -57,8 +57,8 @@ _hashes = _Hashes()
 
 
 def words(text: str | None) -> np.ndarray:
-    """Hashes of the lower-cased words of a text."""
-    found = (text or "").lower().encode().split()
+    """Hashes of the words of a text, A-Z in lower case."""
+    found = (text or "").encode().lower().split()
     return np.fromiter(map(_hashes.__getitem__, found), np.int64, len(found))
 
 
@@ -66,7 +66,7 @@ def words(text: str | None) -> np.ndarray:
 class Vocabulary:
     """Band, place and share of the common words; the last band stands for all others."""
 
-    word: np.ndarray  # ascending
+    word: np.ndarray  # ascending, then one more entry for all others
     band: np.ndarray
     place: np.ndarray
     share: np.ndarray  # log-probability of the word among those of its place
@@ -86,8 +86,10 @@ class Vocabulary:
         share = np.log(n[order] / uses[band * PLACES + place])
         by_band = uses.reshape(BANDS, PLACES)
         back = np.argsort(word[order])
+        # One more entry stands for every word that is not common.
         return cls(
-            word[order][back], band[back], place[back], share[back],
+            np.append(word[order][back], np.int64(2**63 - 1)),
+            *[np.append(x[back], other).astype(kind) for x, other, kind in ((band, BANDS, np.int16), (place, 0, np.int16), (share, 0, np.float32))],
             np.log(np.append(by_band.sum(1), others) + 0.5) - np.log(n.sum() + others + (BANDS + 1) / 2),
             np.log(by_band + 1e-3) - np.log(by_band.sum(1, keepdims=True) + PLACES * 1e-3),
             others,
@@ -95,22 +97,23 @@ class Vocabulary:
 
     def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Band, place and share of words."""
-        if not len(self.word):
-            return np.full(len(found), BANDS), np.zeros(len(found), np.int64), np.zeros(len(found))
-        at = np.minimum(np.searchsorted(self.word, found), len(self.word) - 1)
-        known = self.word[at] == found
-        return np.where(known, self.band[at], BANDS), np.where(known, self.place[at], 0), np.where(known, self.share[at], 0.0)
+        at = np.searchsorted(self.word, found)
+        at[self.word[at] != found] = len(self.word) - 1
+        return self.band[at], self.place[at], self.share[at]
 
 
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
+def _chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Log-probability of one choice in each column of ``scores``."""
+    scores -= scores.max(axis=0)
+    picked = scores[choice, np.arange(len(choice))]
+    return picked - np.log(np.exp(scores, out=scores).sum(axis=0))
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    np.exp(scores - scores.max(axis=1, keepdims=True), out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+def _surprise(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Probabilities in each column of ``scores``, less one for the word that stands there."""
+    np.exp(scores - scores.max(axis=0), out=scores)
+    scores /= scores.sum(axis=0)
+    scores[choice, np.arange(len(choice))] -= 1
     return scores
 
 
@@ -144,31 +147,29 @@ class Network:
     def likelihood(self, around: np.ndarray, band: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Log-probability of each word's band and place, given the words heard around it."""
         _, hidden = self.hidden(around)
-        value = _log_softmax(hidden @ self.band + self.band_bias)[np.arange(len(band)), band]
+        value = _chosen(self.band.T @ hidden.T + self.band_bias[:, None], band)
         order = np.argsort(band, kind="stable")
         edges = np.searchsorted(band[order], np.arange(BANDS + 1))
         for b in range(BANDS):
             if len(rows := order[edges[b] : edges[b + 1]]):
-                value[rows] += _log_softmax(hidden[rows] @ self.place[b] + self.place_bias[b])[np.arange(len(rows)), place[rows]]
+                value[rows] += _chosen(self.place[b].T @ hidden[rows].T + self.place_bias[b][:, None], place[rows])
         return value
 
     def learn(self, around: np.ndarray, band: np.ndarray, place: np.ndarray, past: list[np.ndarray], rate: float = 0.1) -> None:
         """One adaptive gradient step on a batch of words."""
         n = len(band)
         heard, hidden = self.hidden(around)
-        off = _softmax(hidden @ self.band + self.band_bias)
-        off[np.arange(n), band] -= 1
-        back = off @ self.band.T
-        slopes = [None, None, None, hidden.T @ off, off.sum(0), np.zeros_like(self.place), np.zeros_like(self.place_bias)]
+        off = _surprise(self.band.T @ hidden.T + self.band_bias[:, None], band)
+        back = off.T @ self.band.T
+        slopes = [None, None, None, (off @ hidden).T, off.sum(1), np.zeros_like(self.place), np.zeros_like(self.place_bias)]
         order = np.argsort(band, kind="stable")
         edges = np.searchsorted(band[order], np.arange(BANDS + 1))
         for b in range(BANDS):
             if len(rows := order[edges[b] : edges[b + 1]]):
                 own = hidden[rows]
-                wrong = _softmax(own @ self.place[b] + self.place_bias[b])
-                wrong[np.arange(len(rows)), place[rows]] -= 1
-                slopes[5][b], slopes[6][b] = own.T @ wrong, wrong.sum(0)
-                back[rows] += wrong @ self.place[b].T
+                wrong = _surprise(self.place[b].T @ own.T + self.place_bias[b][:, None], place[rows])
+                slopes[5][b], slopes[6][b] = (wrong @ own).T, wrong.sum(1)
+                back[rows] += wrong.T @ self.place[b].T
         back *= 1 - hidden * hidden
         slopes[1], slopes[2] = heard.T @ back, back.sum(0)
         # Each heard word gets the sum over all places where it was heard.
@@ -236,11 +237,22 @@ def _trained(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Netwo
     return network.from_flat(found[:-1] / found[-1]) if len(found) else network
 
 
+def common_words(counts: DataFrame) -> DataFrame:
+    """The most frequent words, at most ``COMMON``: all from some frequency on, found without sorting the words."""
+    level = F.floor(F.log2("n") * 16)
+    left, least = COMMON, None
+    for at, n in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        if (left := left - n) < 0:
+            break
+        least = at
+    return counts.filter(F.lit(False) if least is None else level >= least)
+
+
 def train(docs: DataFrame) -> MaskedModel:
     """A model of all texts of ``docs`` (``text``)."""
     counts = map_documents(docs, ["text"], _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "word-counts")
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = common_words(counts).toPandas()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     n = common.n.to_numpy(float)
     vocabulary = Vocabulary.from_counts(common.word.to_numpy(np.int64), n, total - n.sum())

@@ -182,7 +182,8 @@ def test_likelihood_equals_plain_python_and_feels_every_swap(documents):
         masked_lm.COMMON = old
     counts = Counter(w for _, t in rows for w in t.split())
     v, net = model.vocabulary, model.network
-    assert sum(counts.values()) == v.others + sum(sorted(counts.values())[-500:])
+    assert 300 < len(v.word) - 1 <= 500
+    assert sum(counts.values()) == v.others + sum(sorted(counts.values())[1 - len(v.word) :])
 
     def plain(text: str) -> float:
         total, found = 0.0, text.split()
