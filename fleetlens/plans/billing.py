@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import end_date, month_key, not_installed, parse_contract_date, start_time
@@ -16,8 +16,9 @@ def service_days(registry: DataFrame, as_of: dt.date) -> DataFrame:
 
     A vehicle is in service from its start up to, but not including, its end
     (``as_of`` while active).  Vehicles not installed yet, of unknown status
-    or without a start or end are left out.  Vehicles of a contract with the
-    same first and last day are counted before their months are listed.
+    or without a start or end are left out.  Only the months in which vehicles
+    of a contract enter or leave service are grouped; the months between them
+    are listed last, from the vehicles still in service.
     """
     ended = end_date("in_use", "updated_at", "last_ignition_at", parse_contract_date("contract_end_raw"), "removed_at")
     first = start_time("created_at", "installed_at").cast("date")
@@ -27,12 +28,27 @@ def service_days(registry: DataFrame, as_of: dt.date) -> DataFrame:
         .filter(~not_installed("device_id", "service_type", "created_at"))
         .select("company", "contract_no", first.alias("first"), last.alias("end"))
         .filter(F.col("first") < F.col("end"))
-        .groupBy("company", "contract_no", "first", "end")
-        .agg(F.count(F.lit(1)).alias("vehicles"))
     )
-    months = F.sequence(F.trunc("first", "month"), F.date_sub("end", 1), F.expr("interval 1 month"))
-    dated = spans.withColumn("month", F.explode(months))
-    days = F.datediff(F.least("end", F.add_months("month", 1)), F.greatest("first", "month"))
-    return dated.groupBy("company", "contract_no", month_key("month").alias("month")).agg(
-        F.sum("vehicles").alias("vehicles"), F.sum(F.col("vehicles") * days).alias("vehicle_days")
+    final_day = F.date_sub("end", 1)
+    # idle: days of the month before the start, or from the end on
+    entry = F.struct(
+        F.trunc("first", "month").alias("month"), F.lit(1).alias("entered"), F.lit(0).alias("left"), (F.dayofmonth("first") - 1).alias("idle")
     )
+    leaving = F.struct(
+        F.trunc(final_day, "month").alias("month"), F.lit(0).alias("entered"), F.lit(1).alias("left"), F.datediff(F.last_day(final_day), final_day).alias("idle")
+    )
+    changes = (
+        spans.select("company", "contract_no", F.inline(F.array(entry, leaving)))
+        .groupBy("company", "contract_no", "month")
+        .agg(*[F.sum(c).alias(c) for c in ("entered", "left", "idle")])
+    )
+    contract = Window.partitionBy("company", "contract_no").orderBy("month")
+    staying = changes.withColumns(
+        {"stay": F.sum(F.col("entered") - F.col("left")).over(contract), "next": F.lead("month").over(contract)}
+    )
+    months = F.when(F.col("stay") > 0, F.sequence("month", F.add_months("next", -1), F.expr("interval 1 month"))).otherwise(F.array("month"))
+    listed = staying.withColumn("listed", F.explode(months))
+    changed = F.col("listed") == F.col("month")
+    vehicles = F.col("stay") + F.when(changed, F.col("left")).otherwise(0)
+    days = vehicles * F.dayofmonth(F.last_day("listed")) - F.when(changed, F.col("idle")).otherwise(0)
+    return listed.select("company", "contract_no", month_key("listed").alias("month"), vehicles.alias("vehicles"), days.alias("vehicle_days"))
