@@ -22,11 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import map_documents, stored
+from fleetlens.llm.common import stored
 
 #: Words that the network itself predicts; the others are counted in a joined table.
 COMMON = 2**17
@@ -38,28 +39,35 @@ EMBEDDED = 8
 HIDDEN = 16
 SIDES = (-2, -1, 1, 2)
 _BATCH = 16_384
-_REMEMBERED = 400_000
 
 
-class _Hashes(dict):
-    """64-bit hash of every word met so far, up to a limit."""
-
-    def __missing__(self, word: bytes) -> int:
-        number = xxhash.xxh3_64_intdigest(word) - 2**63
-        if len(word) <= 64:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[word] = number
-        return number
+@dataclass
+class Words:
+    """The words of a batch of texts, A-Z in lower case, each different one hashed once."""
 
+    distinct: np.ndarray  # 64-bit hashes
+    code: np.ndarray  # for every word in order, its place in ``distinct``
+    length: np.ndarray  # words of each text
 
-_hashes = _Hashes()
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        """Words between white space; a null text has none."""
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        found = parts.flatten()
+        # White space at an edge of a text leaves an empty part.
+        filled = pc.greater(pc.binary_length(found), 0)
+        before = np.append(0, np.cumsum(filled.to_numpy(zero_copy_only=False)))
+        ends = np.append(0, np.cumsum(pc.list_value_length(parts).to_numpy()))
+        coded = found.filter(filled).dictionary_encode()
+        each = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, each), np.uint64, len(each))
+        return cls((hashes ^ np.uint64(2**63)).view(np.int64), coded.indices.to_numpy(), np.diff(before[ends]))
 
 
 def words(text: str | None) -> np.ndarray:
     """Hashes of the words of a text, A-Z in lower case."""
-    found = (text or "").encode().lower().split()
-    return np.fromiter(map(_hashes.__getitem__, found), np.int64, len(found))
+    found = Words.of(pa.array([text], pa.string()))
+    return found.distinct[found.code]
 
 
 @dataclass
@@ -102,21 +110,35 @@ class Vocabulary:
         return self.band[at], self.place[at], self.share[at]
 
 
+def _scores(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """One column of scores for each row of ``hidden``, less the column's largest."""
+    scores = weights.T @ hidden.T
+    scores += bias[:, None]
+    scores -= scores.max(axis=0)
+    return scores
+
+
 def _chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
     """Log-probability of one choice in each column of ``scores``."""
-    scores -= scores.max(axis=0)
     picked = scores[choice, np.arange(len(choice))]
     return picked - np.log(np.exp(scores, out=scores).sum(axis=0))
 
 
 def _surprise(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
     """Probabilities in each column of ``scores``, less one for the word that stands there."""
-    np.exp(scores - scores.max(axis=0), out=scores)
+    np.exp(scores, out=scores)
     scores /= scores.sum(axis=0)
     scores[choice, np.arange(len(choice))] -= 1
     return scores
 
 
+def _by_band(band: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts the words of each band together, and where each band's words then are."""
+    order = np.argsort(band, kind="stable")
+    edges = np.searchsorted(band[order], np.arange(BANDS + 1))
+    return order, [(b, slice(edges[b], edges[b + 1])) for b in range(BANDS) if edges[b] < edges[b + 1]]
+
+
 class Network:
     """Embeddings of heard words, a hidden layer, and the output layers of bands and places."""
 
@@ -141,46 +163,41 @@ class Network:
         return Network([v.reshape(x.shape).astype(np.float32) for v, x in zip(np.split(values, cuts), self.parts)])
 
     def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        heard = self.embedded[around].reshape(len(around), -1)
+        heard = self.embedded.take(around, axis=0).reshape(len(around), -1)
         return heard, np.tanh(heard @ self.into + self.bias)
 
     def likelihood(self, around: np.ndarray, band: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Log-probability of each word's band and place, given the words heard around it."""
-        _, hidden = self.hidden(around)
-        value = _chosen(self.band.T @ hidden.T + self.band_bias[:, None], band)
-        order = np.argsort(band, kind="stable")
-        edges = np.searchsorted(band[order], np.arange(BANDS + 1))
-        for b in range(BANDS):
-            if len(rows := order[edges[b] : edges[b + 1]]):
-                value[rows] += _chosen(self.place[b].T @ hidden[rows].T + self.place_bias[b][:, None], place[rows])
-        return value
+        order, bands = _by_band(band)
+        place = place[order]
+        _, hidden = self.hidden(around[order])
+        value = _chosen(_scores(self.band, self.band_bias, hidden), band[order])
+        for b, rows in bands:
+            value[rows] += _chosen(_scores(self.place[b], self.place_bias[b], hidden[rows]), place[rows])
+        back = np.empty_like(value)
+        back[order] = value
+        return back
 
     def learn(self, around: np.ndarray, band: np.ndarray, place: np.ndarray, past: list[np.ndarray], rate: float = 0.1) -> None:
         """One adaptive gradient step on a batch of words."""
         n = len(band)
+        order, bands = _by_band(band)
+        around, place = around[order], place[order]
         heard, hidden = self.hidden(around)
-        off = _surprise(self.band.T @ hidden.T + self.band_bias[:, None], band)
+        off = _surprise(_scores(self.band, self.band_bias, hidden), band[order])
         back = off.T @ self.band.T
-        slopes = [None, None, None, (off @ hidden).T, off.sum(1), np.zeros_like(self.place), np.zeros_like(self.place_bias)]
-        order = np.argsort(band, kind="stable")
-        edges = np.searchsorted(band[order], np.arange(BANDS + 1))
-        for b in range(BANDS):
-            if len(rows := order[edges[b] : edges[b + 1]]):
-                own = hidden[rows]
-                wrong = _surprise(self.place[b].T @ own.T + self.place_bias[b][:, None], place[rows])
-                slopes[5][b], slopes[6][b] = (wrong @ own).T, wrong.sum(1)
-                back[rows] += wrong.T @ self.place[b].T
+        places, place_biases = np.zeros_like(self.place), np.zeros_like(self.place_bias)
+        for b, rows in bands:
+            wrong = _surprise(_scores(self.place[b], self.place_bias[b], hidden[rows]), place[rows])
+            places[b], place_biases[b] = (wrong @ hidden[rows]).T, wrong.sum(1)
+            back[rows] += wrong.T @ self.place[b].T
         back *= 1 - hidden * hidden
-        slopes[1], slopes[2] = heard.T @ back, back.sum(0)
         # Each heard word gets the sum over all places where it was heard.
-        order = np.argsort(around.ravel(), kind="stable")
-        numbers = around.ravel()[order]
-        first = np.flatnonzero(np.diff(numbers, prepend=-1))
-        rows = numbers[first]
-        slope = np.add.reduceat((back @ self.into.T).reshape(-1, EMBEDDED)[order], first) / n
-        past[0][rows] += slope * slope
-        self.embedded[rows] -= rate * slope / np.sqrt(past[0][rows])
-        for weights, slope, seen in zip(self.parts[1:], slopes[1:], past[1:]):
+        numbers = around.T.ravel().astype(np.int64)
+        slope = (self.into @ back.T).reshape(len(SIDES), EMBEDDED, n)
+        embedded = np.stack([np.bincount(numbers, slope[:, i].ravel(), HEARD + 1) for i in range(EMBEDDED)], axis=1)
+        slopes = [embedded.astype(np.float32), heard.T @ back, back.sum(0), (off @ hidden).T, off.sum(1), places, place_biases]
+        for weights, slope, seen in zip(self.parts, slopes, past):
             slope /= n
             seen += slope * slope
             weights -= rate * slope / np.sqrt(seen)
@@ -195,19 +212,20 @@ class MaskedModel:
     counts: DataFrame
 
 
-def _windows(texts: list[np.ndarray]) -> np.ndarray:
+def _windows(found: Words) -> np.ndarray:
     """Numbers of the words heard around every word of a batch; there is silence between texts."""
-    gap = max(SIDES)
-    length = np.array([len(t) for t in texts], np.int64)
+    gap, length = max(SIDES), found.length
     start = np.cumsum(length + gap) - length
     at = np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
     line = np.full(int((length + gap).sum()) + gap, HEARD, np.int16)
-    line[at] = np.concatenate(texts) & (HEARD - 1)
+    line[at] = (found.distinct & (HEARD - 1)).astype(np.int16)[found.code]
     return line[at[:, None] + SIDES]
 
 
-def _word_counts(texts: list) -> list:
-    return list(np.unique(np.concatenate([words(t) for t in texts]), return_counts=True))
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = Words.of(batch.column(0))
+        yield pa.RecordBatch.from_pydict({"word": found.distinct, "n": np.bincount(found.code, minlength=len(found.distinct))})
 
 
 def _trained(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Network:
@@ -219,9 +237,9 @@ def _trained(docs: DataFrame, vocabulary: Vocabulary, network: Network) -> Netwo
         own, seen = Network([x.copy() for x in parts]), 0
         past = [np.full_like(x, 0.01) for x in parts]
         for batch in batches:
-            texts = [words(t) for t in batch.column(0).to_pylist()]
-            around = _windows(texts)
-            band, place, _ = vocabulary.look_up(np.concatenate(texts))
+            found = Words.of(batch.column(0))
+            around = _windows(found)
+            band, place, _ = (x[found.code] for x in vocabulary.look_up(found.distinct))
             # A fixed order that mixes texts, so a repeated task learns the same.
             mixed = np.random.default_rng(len(band)).permutation(len(band))
             for at in range(0, len(mixed), _BATCH):
@@ -250,7 +268,7 @@ def common_words(counts: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame) -> MaskedModel:
     """A model of all texts of ``docs`` (``text``)."""
-    counts = map_documents(docs, ["text"], _word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts, "word-counts")
     common = common_words(counts).toPandas()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -269,21 +287,25 @@ def score(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network.parts))
 
-    def work(doc_ids: list, texts: list) -> list:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, parts = shared.value
-        network, found = Network(parts), [words(t) for t in texts]
-        around, every = _windows(found), np.concatenate(found)
-        band, place, value = vocabulary.look_up(every)
-        for at in range(0, len(band), _BATCH):
-            rows = slice(at, at + _BATCH)
-            value[rows] += network.likelihood(around[rows], band[rows], place[rows])
-        length = [len(t) for t in found]
-        edges = np.cumsum(length)[:-1]
-        sums = np.bincount(np.repeat(np.arange(len(found)), length), value, len(found))
-        others = [w[b == BANDS] for w, b in zip(np.split(every, edges), np.split(band, edges))]
-        return [doc_ids, length, sums, others]
-
-    rows = map_documents(docs, ["doc_id", "text"], work, "doc_id long, n_words long, value double, others array<long>")
+        network = Network(parts)
+        for batch in batches:
+            found = Words.of(batch.column(1))
+            around = _windows(found)
+            band, place, value = (x[found.code] for x in vocabulary.look_up(found.distinct))
+            for at in range(0, len(band), _BATCH):
+                rows = slice(at, at + _BATCH)
+                value[rows] += network.likelihood(around[rows], band[rows], place[rows])
+            text = np.repeat(np.arange(len(found.length)), found.length)
+            other = band == BANDS
+            ends = np.append(0, np.cumsum(np.bincount(text[other], minlength=len(found.length))))
+            others = pa.ListArray.from_arrays(ends.astype(np.int32), found.distinct[found.code[other]])
+            # Without any word the sums would be whole numbers.
+            sums = np.bincount(text, value, len(found.length)).astype(float)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.length), pa.array(sums), others], names=["doc_id", "n_words", "value", "others"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_words long, value double, others array<long>")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
     uses = rows.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("uses"))
     share = F.log(F.coalesce("n", F.lit(0.5)) / F.lit(max(model.vocabulary.others, 1.0)))

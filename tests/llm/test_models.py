@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +248,17 @@ def test_sources_with_similar_names_are_told_apart(spark, documents):
     scores = {r.doc_id: r.score for r in quality_scores(docs, labels).collect()}
     assert np.mean([(scores[i] > 0.5) == (i % 2 == 0) for i in range(300, 790)]) > 0.97
     assert all(scores[1] < scores[i] < scores[0] for i in range(790, 800))
+
+
+def test_each_different_word_is_hashed_once_for_a_batch(monkeypatch):
+    rng, hashed = np.random.default_rng(5), []
+    plain = masked_lm.xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(masked_lm.xxhash, "xxh3_64_intdigest", lambda word: hashed.append(word) or plain(word))
+    # Made-up texts with every kind of white space, and characters that only look like it.
+    signs = list("aBÄb가") + ["x" * 80] + list(" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\0")
+    texts = [None, "", " ", *["".join(rng.choice(signs, rng.integers(1, 30))) for _ in range(300)]]
+    expected = [(t or "").encode().lower().split() for t in texts]
+    found = masked_lm.Words.of(pa.array(texts, pa.string()))
+    assert sorted(hashed) == sorted({word for text in expected for word in text})
+    assert found.length.tolist() == [len(text) for text in expected]
+    assert found.distinct[found.code].tolist() == [plain(word) - 2**63 for text in expected for word in text]
