intake_per_channel: move less of the fleet to flag its vehicles

Symptom: intake_per_channel shuffled almost four times the bytes it read.
Evidence: the registry was shuffled by vehicle id three times and the vehicles per plate were counted twice, because the join that brings cards back to the vehicles counted its hot keys in separate branches. Device serials and business numbers moved along with every vehicle.
Fix: the join marks hot keys on the counted rows themselves, and gets only plates that have a card or several vehicles. The flags use a mark instead of the device serial, and business numbers are read afterwards, for vehicles at or above the anchor id only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 965 -> 591 s, shuffle 3.57 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.77 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2363 -> 2071 s, shuffle 21.41 -> 12.10 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 4.63 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 730 -> 617 s, shuffle 3.57 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.77 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -28,19 +28,24 @@ INTAKE_STARTS_2024 = tuple(dt.date(2024, m, 1) for m in range(1, 8))
 _COHORT = ("car_id", "row_no", "created_at", "installed_at")
 
 
-def _run(spark: SparkSession, path: str, start: dt.date, keep: Sequence[str] = ()) -> I.MonthlyIntake:
+def _run(
+    spark: SparkSession, path: str, start: dt.date, keep: Sequence[str] = (), later: Sequence[str] = ()
+) -> I.MonthlyIntake:
     """The lists of one intake run.
 
     Jobs that read the flagged vehicles more than once name the columns they
     ``keep``: the vehicles are then flagged once, and only those columns go to
-    a reliable checkpoint in the session's shared folder.
+    a reliable checkpoint in the session's shared folder.  Columns needed
+    ``later``, of the month's intake alone, are not moved with the whole fleet.
     """
-    latest = I.latest_vehicles(tables.fleet_registry(spark, path).select(*I.INTAKE_COLUMNS))
+    registry = tables.fleet_registry(spark, path).select(*I.INTAKE_COLUMNS)
+    latest = I.latest_vehicles(registry if "device_id" in keep else I.link_marks(registry))
     cards = I.card_index(tables.fuel_card_list(spark, path), tables.toll_card_list(spark, path))
     flags = I.flag_fleet(latest, cards, start)
     if keep:
         flags = flags.select(*keep, *I.FLAG_COLUMNS).checkpoint()
-    return I.MonthlyIntake(flags, tables.sales_channels(spark, path), start)
+    details = registry.select("car_id", "row_no", *later) if later else None
+    return I.MonthlyIntake(flags, tables.sales_channels(spark, path), start, details)
 
 
 def registry_ingest(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
@@ -143,7 +148,7 @@ def intake_missing_channel(spark: SparkSession, path: str, start: dt.date = STAR
 
 def intake_per_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Intake vehicles per sales channel, with a total."""
-    run = _run(spark, path, start, (*_COHORT, "biz_no", "plate_clean"))
+    run = _run(spark, path, start, ("car_id", "created_at", "installed_at", "plate_clean"), later=["biz_no"])
     return I.intake_per_channel(run.cohort, run.channels)
 
 

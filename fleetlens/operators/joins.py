@@ -37,20 +37,19 @@ def join_unique(
     ``left`` / ``inner``, but balanced when a key holds a large share of the
     left rows (many vehicles without a plate, a heavily repeated id):
 
-    1. the left keys that hold more than one in ``max_hot_keys`` of the rows
-       are found from a map-side-combined count per key, so their right rows
-       form a table of less than ``max_hot_keys`` rows;
+    1. the left rows of every key are counted (combined before they move), so
+       the keys that hold more than one in ``max_hot_keys`` of the rows are
+       known and their right rows form a table of less than ``max_hot_keys`` rows;
     2. that table is broadcast and attached to the hot left rows where they
        are, without moving them to one task;
     3. one shuffle join attaches the other rows; hot rows take part with a
        spread key derived from ``spread_by`` (default: all left columns),
-       so they are scattered evenly and match nothing there, and right rows
-       of hot keys are kept out of it the same way.
+       so they are scattered evenly and match nothing there.
 
     ``right`` must not share column names with ``left``.  When ``right``
     already holds, in column ``left_counts``, the number of left rows of its
-    key and has a row for every left key (it was aggregated from ``left``),
-    those counts are used instead of counting again.
+    key and has a row for every key that ``left`` repeats (it was aggregated
+    from ``left``), those counts are used instead of counting again.
     """
     lk = [left_keys] if isinstance(left_keys, str) else list(left_keys)
     rk = [right_keys] if isinstance(right_keys, str) else list(right_keys)
@@ -61,44 +60,34 @@ def join_unique(
         raise ValueError(f"left and right share columns {sorted(overlap)}")
     spread_cols = left.columns if spread_by is None else ([spread_by] if isinstance(spread_by, str) else list(spread_by))
 
-    hot_keys = [f"_hot{i}" for i in range(len(lk))]
+    found = right.withColumn("_found", F.lit(True))
     if left_counts is None:
-        counts = left.groupBy(*[F.col(c).alias(n) for c, n in zip(lk, hot_keys)]).agg(
-            F.count(F.lit(1)).alias("_rows")
-        )
+        keys, left_counts = [f"_k{i}" for i in range(len(lk))], "_left_rows"
+        counts = left.groupBy(*[F.col(c).alias(k) for c, k in zip(lk, keys)]).agg(F.count(F.lit(1)).alias("_left_rows"))
+        counted = counts.join(found, _cond(counts, found, keys, rk), "left")
     else:
-        counts = right.select(*[F.col(c).alias(n) for c, n in zip(rk, hot_keys)], F.col(left_counts).alias("_rows"))
-    all_rows = counts.agg(F.sum("_rows")).scalar()
-    hot = counts.filter((F.col("_rows") > 1) & (F.col("_rows") * max_hot_keys > all_rows)).select(
-        *hot_keys, F.lit(True).alias("_is_hot")
-    )
-
-    hot_right = right.join(F.broadcast(hot), _cond(right, hot, rk, hot_keys), "left_semi").select(
-        *[F.col(c).alias(f"_b_{c}") for c in right.columns], F.lit(True).alias("_b_matched")
-    )
-    marked = left.join(F.broadcast(hot), _cond(left, hot, lk, hot_keys), "left").drop(*hot_keys)
-    attached = marked.join(F.broadcast(hot_right), _cond(marked, hot_right, lk, [f"_b_{c}" for c in rk]), "left")
+        keys, counted = rk, found
+    rows, all_rows = F.col(left_counts), left.agg(F.count(F.lit(1))).scalar()
+    is_hot = F.coalesce((rows > 1) & (rows * max_hot_keys > all_rows), F.lit(False))
 
+    # Both uses of the right side keep the same columns, so Spark computes it once.
+    hot = counted.filter(is_hot).select(*[F.col(c).alias(f"_b_{c}") for c in counted.columns], F.lit(True).alias("_is_hot"))
+    attached = left.join(F.broadcast(hot), _cond(left, hot, lk, [f"_b_{k}" for k in keys]), "left")
     spread = F.when(
         F.col("_is_hot").isNotNull(), F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.lit(2**31))
     ).otherwise(F.lit(0))
+    with_spread = attached.withColumn("_spread_l", spread.cast("long"))
     # Right rows of hot keys were attached by broadcast; they get spread -1 so
     # the shuffle join never matches them.  (Derived from data rather than a
     # literal, so the spread stays a shuffle key instead of being folded away.)
-    right_marked = right.join(F.broadcast(hot), _cond(right, hot, rk, hot_keys), "left")
-    cold_right = right_marked.select(
-        *right.columns,
-        F.when(F.col("_is_hot").isNotNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long").alias("_spread_r"),
-        F.lit(True).alias("_s_matched"),
-    )
-    with_spread = attached.withColumn("_spread_l", spread.cast("long"))
-    cond = _cond(with_spread, cold_right, lk, rk) & (with_spread["_spread_l"] == cold_right["_spread_r"])
-    joined = with_spread.join(cold_right, cond, "left")
+    cold = counted.withColumn("_spread_r", F.when(is_hot, F.lit(-1)).otherwise(F.lit(0)).cast("long"))
+    cond = _cond(with_spread, cold, lk, keys) & (with_spread["_spread_l"] == cold["_spread_r"])
+    joined = with_spread.join(cold, cond, "left")
 
     out = joined.select(
         *[F.col(c) for c in left.columns],
         *[F.coalesce(F.col(f"_b_{c}"), F.col(c)).alias(c) for c in right.columns],
-        F.coalesce(F.col("_b_matched"), F.col("_s_matched"), F.lit(False)).alias("_matched"),
+        F.coalesce(F.col("_b__found"), F.col("_found"), F.lit(False)).alias("_matched"),
     )
     if how == "inner":
         out = out.filter(F.col("_matched"))

@@ -60,6 +60,17 @@ def latest_vehicles(registry: DataFrame) -> DataFrame:
     return keep_last(registry, "car_id", "row_no")
 
 
+def link_marks(registry: DataFrame) -> DataFrame:
+    """Registry rows that only tell whether a device ("1") and an API link are recorded, else null.
+
+    The flags need no more, and serials hardly compress when the rows are moved.
+    """
+    return registry.withColumns({
+        "device_id": F.when(has_device("device_id"), F.lit("1")),
+        "service_type": F.when(F.col("service_type") == API_SERVICE_TYPE, F.col("service_type")),
+    })
+
+
 def duplicate_ids(registry: DataFrame) -> DataFrame:
     """Registry rows superseded by a later row with the same vehicle id."""
     return superseded_rows(registry.select("car_id", "row_no"), "car_id", "row_no")
@@ -140,6 +151,7 @@ def flag_fleet(
     that join, so a hot plate value (vehicles without a plate) is spread.
     """
     v = vehicles.withColumn("plate_clean", clean_plate("plate", tokens))
+    v = v.withColumn("_noted", ~F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False)))
     active = F.coalesce(F.col("in_use") == 1, F.lit(False))
     self_linked = has_device("device_id") | F.coalesce(F.col("service_type") == API_SERVICE_TYPE, F.lit(False))
     per_plate = v.groupBy(F.col("plate_clean").alias("_pk")).agg(
@@ -153,15 +165,14 @@ def flag_fleet(
     keyed = keyed.select(
         "_pk", "_rows", "fuel_card", "toll_card",
         F.when(card_ok, F.col("_active")).otherwise(F.col("_active_linked")).alias("_shared"),
-    )
-    joined = join_unique(v, keyed, "plate_clean", "_pk", "left", spread_by="row_no", left_counts="_rows")
+    ).filter((F.col("_rows") > 1) | F.col("fuel_card").isNotNull() | F.col("toll_card").isNotNull())
+    joined = join_unique(v, keyed, "plate_clean", "_pk", "left", spread_by="car_id", left_counts="_rows")
     with_flags = joined.withColumns({"valid": is_valid(fuel_values, toll_values), "to_review": needs_review(start)})
-    already_clean = F.coalesce(F.col("plate") == F.col("plate_clean"), F.lit(False))
-    conflict = F.col("valid") & (F.col("_shared") > 1) & ~already_clean
+    conflict = F.col("valid") & F.coalesce(F.col("_shared") > 1, F.lit(False)) & F.col("_noted")
     return (
         with_flags.withColumn("plate_conflict", conflict)
         .withColumn("clean", F.col("valid") & ~F.col("plate_conflict"))
-        .drop("_pk", "_rows", "_shared")
+        .drop("_noted", "_pk", "_rows", "_shared")
     )
 
 
@@ -182,6 +193,13 @@ def intake_cohort(clean: DataFrame, start: dt.date) -> DataFrame:
     return clean.filter(F.col("car_id") >= cohort_anchor(clean, start).scalar())
 
 
+def with_registry_columns(vehicles: DataFrame, registry: DataFrame) -> DataFrame:
+    """Vehicles with the columns of their last row in ``registry`` that they lack (null ids match each other)."""
+    lacking = [c for c in registry.columns if c not in vehicles.columns]
+    rows = latest_vehicles(registry).select(F.col("car_id").alias("_row_id"), *lacking)
+    return vehicles.join(rows, vehicles["car_id"].eqNullSafe(rows["_row_id"])).drop("_row_id")
+
+
 def attach_channel_by_biz_no(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Left-join every sales channel row with an equal business number (null matches null)."""
     ch = channels.select(F.col("biz_no").alias("_ch_biz_no"), "channel", "owner", "lead_source")
@@ -226,12 +244,14 @@ class MonthlyIntake:
     ``flags`` comes from :func:`flag_fleet` with the same ``start``.  It needs
     only the columns of the lists that are used.  Callers that read it more
     than once (several lists, or the anchor and the vehicles from it on)
-    checkpoint it first.
+    checkpoint it first.  Columns that only the intake needs can be left out
+    of ``flags`` and come from the rows of ``registry`` instead.
     """
 
     flags: DataFrame
     channels: DataFrame
     start: dt.date = DEFAULT_START
+    registry: DataFrame | None = None
 
     def _flagged(self, flag: str) -> DataFrame:
         return self.flags.filter(F.col(flag)).drop(*FLAG_COLUMNS)
@@ -258,7 +278,11 @@ class MonthlyIntake:
 
     @property
     def cohort(self) -> DataFrame:
-        return intake_cohort(self.clean, self.start)
+        found = intake_cohort(self.clean, self.start)
+        if self.registry is None:
+            return found
+        # Rows below the anchor belong to older vehicles and stay where they are.
+        return with_registry_columns(found, self.registry.filter(F.col("car_id") >= self.anchor.scalar()))
 
     @property
     def with_channel(self) -> DataFrame:

@@ -183,6 +183,32 @@ def test_ledger_running_size_and_total(spark):
     assert [r.cumulative for r in full.orderBy("month").collect()] == [3, 2, 3]
 
 
+def test_columns_taken_from_the_registry_are_those_of_the_last_row(spark):
+    # Made-up registry rows: repeated ids, a row that comes twice, null ids and a null business number.
+    rows = [(1, 5, "a"), (2, 5, None), (3, 6, "c"), (3, 6, "c"), (4, None, "d"), (5, None, "e"), (6, 7, "f")]
+    registry = spark.createDataFrame(rows, "row_no long, car_id long, biz_no string")
+    vehicles = spark.createDataFrame([(5, "p"), (6, None), (None, "q")], "car_id long, plate_clean string")
+    got = intake.with_registry_columns(vehicles, registry).select("car_id", "plate_clean", "row_no", "biz_no")
+    assert sorted(map(tuple, got.collect()), key=repr) == [(5, "p", 2, None), (6, None, 3, "c"), (None, "q", 5, "e")]
+
+
+def test_flags_of_shared_missing_and_unknown_plates(spark):
+    # Made-up vehicles: id, plate, in use, device, API link; the removal note "(삭제)" makes a plate clash.
+    vehicles = spark.createDataFrame(
+        [(1, "A", 1, "x", None), (2, "A(삭제)", 1, "y", None), (3, "B(삭제)", 1, "z", 1), (4, None, 1, "0", 8), (5, None, 1, None, 8),
+         (6, "C", 1, None, 2), (7, "D", 1, "0", None), (8, "D(삭제)", 0, "w", 8), (9, "E", None, "v", None)],
+        "car_id long, plate string, in_use int, device_id string, service_type int",
+    ).withColumn("created_at", F.lit("2020-01-01").cast("timestamp_ntz"))
+    cards = spark.createDataFrame([("C", None, "R하이패스(일반)"), (None, "other", None)], "plate string, fuel_card string, toll_card string")
+    for rows in (vehicles, intake.link_marks(vehicles)):
+        flags = {r.car_id: r for r in intake.flag_fleet(rows, cards, intake.DEFAULT_START).collect()}
+        assert {f: [i for i in sorted(flags) if flags[i][f]] for f in intake.FLAG_COLUMNS} == {
+            "valid": [1, 2, 3, 4, 5, 6], "to_review": [7], "plate_conflict": [2, 4, 5], "clean": [1, 3, 6],
+        }
+        assert all(r[f] is not None for r in flags.values() for f in intake.FLAG_COLUMNS)
+        assert {i: r.fuel_card for i, r in flags.items() if r.fuel_card} == {4: "other", 5: "other"}
+
+
 def test_intake_counts_equal_the_joined_rows(spark):
     # Business numbers are made up for the test; null is on both sides.
     cohort = [("A", "1", "p"), ("A", "1", None), ("B", None, "q"), ("B", "9", "r"), (None, None, "s"), ("C", "2", None), ("A", "2", "t")]
@@ -310,6 +336,18 @@ def test_join_unique_equals_plain_join(spark, how):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("max_hot", [1, 4, 1000])
+def test_join_unique_with_given_counts_equals_plain_join(spark, how, max_hot):
+    left, right = _skewed(spark, 700)
+    counts = left.groupBy(F.col("k").alias("_k")).count()
+    # Only keys that the left side repeats have to be there.
+    right = right.join(counts, right["rk"].eqNullSafe(counts["_k"])).drop("_k").filter((F.col("count") > 1) | (F.col("rk") < "3"))
+    got = join_unique(left, right, "k", "rk", how, spread_by="row_no", max_hot_keys=max_hot, left_counts="count")
+    want = left.join(right, left["k"].eqNullSafe(right["rk"]), how)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_join_unique_spreads_hot_keys(spark):
     left, right = _skewed(spark)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
