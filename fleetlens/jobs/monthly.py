monthly_intake_report: read wide columns for the listed vehicles only

Symptom: monthly_intake_report shuffled almost five times the bytes it read.
Evidence: all sixteen registry columns of every vehicle were moved twice, by vehicle id (160 MB) and by plate (175 MB), although few vehicles end up on a list.
Fix: vehicles are flagged with the columns that the flags need. Those of the intake and those to review then take the others from their registry rows; rows below the anchor id, or with a device, are filtered out before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1090 -> 918 s, shuffle 5.32 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.13 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 243 MB; at 6 GB of input CPU 7718 -> 6200 s, shuffle 32.14 -> 14.18 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 7.48 GB, longest task 2004 -> 1938 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1268 -> 907 s, shuffle 5.31 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.12 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 336 -> 243 MB.

@@ -29,23 +29,23 @@ _COHORT = ("car_id", "row_no", "created_at", "installed_at")
 
 
 def _run(
-    spark: SparkSession, path: str, start: dt.date, keep: Sequence[str] = (), later: Sequence[str] = ()
+    spark: SparkSession, path: str, start: dt.date, keep: Sequence[str] = (), complete: bool = False
 ) -> I.MonthlyIntake:
     """The lists of one intake run.
 
     Jobs that read the flagged vehicles more than once name the columns they
     ``keep``: the vehicles are then flagged once, and only those columns go to
-    a reliable checkpoint in the session's shared folder.  Columns needed
-    ``later``, of the month's intake alone, are not moved with the whole fleet.
+    a reliable checkpoint in the session's shared folder.  With ``complete``,
+    the listed vehicles get their other columns from the registry afterwards,
+    so that these are not moved with the whole fleet.
     """
     registry = tables.fleet_registry(spark, path).select(*I.INTAKE_COLUMNS)
-    latest = I.latest_vehicles(registry if "device_id" in keep else I.link_marks(registry))
+    latest = I.latest_vehicles(I.link_marks(registry))
     cards = I.card_index(tables.fuel_card_list(spark, path), tables.toll_card_list(spark, path))
     flags = I.flag_fleet(latest, cards, start)
     if keep:
         flags = flags.select(*keep, *I.FLAG_COLUMNS).checkpoint()
-    details = registry.select("car_id", "row_no", *later) if later else None
-    return I.MonthlyIntake(flags, tables.sales_channels(spark, path), start, details)
+    return I.MonthlyIntake(flags, tables.sales_channels(spark, path), start, registry if complete else None)
 
 
 def registry_ingest(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
@@ -130,7 +130,7 @@ def monthly_intake_report(
     spark: SparkSession, path: str, start: dt.date = START, store: str | None = None
 ) -> DataFrame:
     """Run the monthly intake: store the intake list and its audit lists, return the list."""
-    run = _run(spark, path, start, (*I.INTAKE_COLUMNS, "plate_clean"))
+    run = _run(spark, path, start, (*_COHORT, "plate", "plate_clean"), complete=True)
     return store_intake(run, f"{dataset_store(spark, path, store)}/intake/{start.isoformat()}")
 
 
@@ -148,7 +148,7 @@ def intake_missing_channel(spark: SparkSession, path: str, start: dt.date = STAR
 
 def intake_per_channel(spark: SparkSession, path: str, start: dt.date = START) -> DataFrame:
     """Intake vehicles per sales channel, with a total."""
-    run = _run(spark, path, start, ("car_id", "created_at", "installed_at", "plate_clean"), later=["biz_no"])
+    run = _run(spark, path, start, ("car_id", "created_at", "installed_at", "plate_clean"), complete=True)
     return I.intake_per_channel(run.cohort, run.channels)
 
 

@@ -244,8 +244,8 @@ class MonthlyIntake:
     ``flags`` comes from :func:`flag_fleet` with the same ``start``.  It needs
     only the columns of the lists that are used.  Callers that read it more
     than once (several lists, or the anchor and the vehicles from it on)
-    checkpoint it first.  Columns that only the intake needs can be left out
-    of ``flags`` and come from the rows of ``registry`` instead.
+    checkpoint it first.  With ``registry``, the vehicles of the intake and
+    those to review take the columns that ``flags`` lacks from its rows.
     """
 
     flags: DataFrame
@@ -262,7 +262,11 @@ class MonthlyIntake:
 
     @property
     def to_review(self) -> DataFrame:
-        return self._flagged("to_review")
+        found = self._flagged("to_review")
+        if self.registry is None:
+            return found
+        # All that a card does is to excuse a vehicle, so the other tests hold for the registry rows too.
+        return with_registry_columns(found, self.registry.filter(needs_review(self.start, exempt_fuel=(), exempt_toll=())))
 
     @property
     def plate_conflicts(self) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlens.operators import (
     bind_columns,
@@ -21,7 +23,7 @@ from fleetlens.operators import (
 )
 from fleetlens.plans import churn, intake, ledger, weekly
 from fleetlens.plans.customers import identity_groups
-from fleetlens.schemas import WEEKLY_UNITS
+from fleetlens.schemas import TABLES, WEEKLY_UNITS
 
 
 def test_compare_weeks_and_lists(spark):
@@ -192,6 +194,30 @@ def test_columns_taken_from_the_registry_are_those_of_the_last_row(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == [(5, "p", 2, None), (6, None, 3, "c"), (None, "q", 5, "e")]
 
 
+def test_lists_are_the_same_with_columns_taken_afterwards(spark):
+    # Made-up registry rows: ids repeat or are null, and so may be any other value.
+    rng = random.Random(5)
+    schema = StructType([f for f in TABLES["fleet_registry"] if f.name in intake.INTAKE_COLUMNS])
+    values = {
+        "car_id": [None, *range(60)], "plate": [None, "A", "A(삭제)", *map(str, range(40))], "in_use": [1, 1, 1, 0, None],
+        "device_id": [None, "0", "0", "x"], "service_type": [None, 1, 2, 8],
+        "created_at": [None, dt.datetime(2020, 1, 1), dt.datetime(2024, 7, 2)], "installed_at": [None, dt.datetime(2024, 7, 3)],
+    }
+    rows = [tuple(n if f.name == "row_no" else rng.choice(values.get(f.name, [None, "1", "2"])) for f in schema) for n in range(150)]
+    registry = spark.createDataFrame(rows + rows[-20:], schema)
+    cards = spark.createDataFrame([("1", None, "R하이패스(일반)"), ("A", None, "R하이패스(SIM)")], "plate string, fuel_card string, toll_card string")
+    channels = spark.createDataFrame([("1", "web", "o", None), (None, "direct", None, "l")], "biz_no string, channel string, owner string, lead_source string")
+    whole = intake.MonthlyIntake(intake.flag_fleet(intake.latest_vehicles(registry), cards, intake.DEFAULT_START), channels)
+    narrow = intake.flag_fleet(intake.latest_vehicles(intake.link_marks(registry)), cards, intake.DEFAULT_START)
+    kept = narrow.select("car_id", "row_no", "created_at", "installed_at", "plate", "plate_clean", *intake.FLAG_COLUMNS)
+    later = intake.MonthlyIntake(kept, channels, registry=registry)
+    lists = [(run.report, run.to_review.select("car_id", "row_no", "company", "biz_no", "created_at")) for run in (whole, later)]
+    for want, got in zip(*lists):
+        assert got.columns == want.columns and want.count() > 3
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert None in {r.car_id for r in lists[1][1].collect()}
+
+
 def test_flags_of_shared_missing_and_unknown_plates(spark):
     # Made-up vehicles: id, plate, in use, device, API link; the removal note "(삭제)" makes a plate clash.
     vehicles = spark.createDataFrame(
@@ -421,8 +447,6 @@ def test_report_helpers(spark):
 
 
 def test_connected_components_follow_long_chains_in_any_order(spark):
-    import random
-
     falling = [1, *range(200, 1, -1)]
     shuffled = random.Random(3).sample(range(1, 201), 200)
     for chain in (falling, shuffled):

@@ -54,14 +54,15 @@ def test_intake_counts_write_one_narrow_checkpoint(spark, data_root, monkeypatch
     assert len(written) == 1 and len(written[0]) <= 11
 
 
-def test_vehicles_are_flagged_without_columns_of_the_intake_alone(spark, data_root, monkeypatch):
+@pytest.mark.parametrize("name", ["intake_per_channel", "monthly_intake_report"])
+def test_vehicles_are_flagged_without_columns_of_the_lists_alone(spark, data_root, monkeypatch, name):
     plans = []
     keep = DataFrame.checkpoint
     monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *args: plans.append(_plan(df)) or keep(df, *args))
-    monthly.intake_per_channel(spark, f"{data_root}/sf0.001")
+    getattr(monthly, name)(spark, f"{data_root}/sf0.001")
     scans = [line for line in plans[0].splitlines() if "FileScan parquet" in line and "fleet_registry.parquet" in line]
     assert 0 < len(scans) <= 5
-    assert not any("biz_no" in scan for scan in scans)
+    assert not any(column in scan for scan in scans for column in ("biz_no", "company", "model"))
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
